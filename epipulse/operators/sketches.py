@@ -6,14 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, by, col: str, name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of non-NULL ``col`` per group, as a double.
-
-    ``rsd`` is the relative standard deviation; 0.01 keeps estimates well
-    inside a 5% bound.  Registers are merged map-side, so hot groups cost one
-    sketch per task, not one row per value.
+def approx_distinct(df: DataFrame, by, col: str, name: str, rsd: float = 0.01,
+                    exact_below: int = 2000) -> DataFrame:
+    """Distinct non-NULL ``col`` values per group: a sketch for large groups, exact for small.
+
+    HyperLogLog++ registers are merged map-side, so a hot group costs one
+    sketch per task.  In a tiny group one register collision is already a
+    large relative error (7 for 8 values), so groups whose estimate is below
+    ``exact_below`` are counted again exactly: a distinct on (group, value)
+    restricted to those groups, whose size is bounded by
+    ``exact_below`` values per group.  Above it the sketch's standard error
+    (``rsd``) is far inside a 5% bound.
     """
-    return df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+    by = list(by)
+    est = df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).alias("_est"))
+    small = est.filter(F.col("_est") < exact_below).select(*by)
+    exact = (
+        df.join(small, by, "left_semi").select(*by, col).distinct()
+        .groupBy(*by).agg(F.count(col).alias("_exact"))
+    )
+    out = est.join(exact, by, "left")
+    return out.select(*by, F.coalesce("_exact", "_est").cast("double").alias(name))
 
 
 def heavy_hitters(tokens: DataFrame, by, token: str, share: float = 0.01) -> DataFrame:

@@ -158,10 +158,9 @@ def approx_distinct_posts_daily(spark: SparkSession, root: str) -> DataFrame:
     """Exact tagged line counts and approximate distinct post ids per (date, country)."""
     posts = parsed(spark, root)
     kept = posts.filter(F.col("hashtags").isNotNull() & ~F.col("hashtags").contains(NO_TAGS_MARKER))
-    return kept.groupBy("date", "country").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("id", 0.01).cast("double").alias("distinct_posts"),
-    )
+    lines = kept.groupBy("date", "country").agg(F.count(F.lit(1)).alias("lines"))
+    ids = sketches.approx_distinct(kept, ["date", "country"], "id", "distinct_posts")
+    return lines.join(ids, ["date", "country"]).select("date", "country", "lines", "distinct_posts")
 
 
 def approx_distinct_words_daily(spark: SparkSession, root: str) -> DataFrame:
