@@ -163,3 +163,6 @@ EXACT_HASHTAG_SHARES_SQL = "WITH " + PARSED_CTE + """
 SELECT country, hashtag, CAST(count(*) AS BIGINT) AS n,
        CAST(sum(count(*)) OVER (PARTITION BY country) AS BIGINT) AS total
 FROM tags GROUP BY country, hashtag"""
+
+POST_COUNTS_SQL = "WITH " + PARSED_CTE + """
+SELECT date, country, CAST(count(*) AS BIGINT) AS post_count FROM tagged GROUP BY date, country"""

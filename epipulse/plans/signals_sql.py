@@ -59,3 +59,12 @@ SELECT as_of, date, rank, country, confirmed, deaths, post_count FROM (
                                     post_count DESC NULLS LAST, country) AS INTEGER) AS rank
   FROM hist
 ) WHERE rank <= 10"""
+
+WEEKLY_HISTORY_SQL = _BOTH + """,
+wednesdays AS (
+  SELECT CAST(d AS DATE) AS as_of FROM generate_series(DATE '2020-01-22', DATE '2021-03-31', INTERVAL 7 DAY) t(d)
+)
+SELECT w.as_of, d.country, d.date, g.post_count, d.confirmed, d.deaths, d.recovered
+FROM wednesdays w
+JOIN daily d ON d.date BETWEEN w.as_of - 7 AND w.as_of - 1
+JOIN digest g ON d.country = g.country AND d.date = g.date AND g.country <> ''"""

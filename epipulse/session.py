@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Read from ``SparkContext.getCheckpointDir()`` or the
-    ``spark.checkpoint.dir`` setting; a job that needs durable scratch space
-    fails clearly when neither is set.
+    ``spark.checkpoint.dir`` setting.  Only a local-mode session without one
+    gets a fresh local folder; on a cluster a job that needs durable scratch
+    space fails clearly when neither is set.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not d and sc.master.startswith("local"):
+        # A single-machine session (tests, a laptop) may use a fresh local
+        # folder; a cluster must name a shared one.
+        d = tempfile.mkdtemp(prefix="epipulse-checkpoints-")
+        sc.setCheckpointDir(d)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running this job")
     return d
@@ -50,3 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run: ``<checkpoint root>/epipulse/<name>/<unique id>``."""
     return os.path.join(checkpoint_root(spark), "epipulse", name, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

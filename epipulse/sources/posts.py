@@ -44,11 +44,14 @@ def parse_fields(line: Column) -> list[Column]:
     ]
 
 
-def parse_post_lines(lines: DataFrame) -> DataFrame:
-    """One parsed row per landed line (path, line_no, line), keyed by its folder date."""
+def parse_post_lines(lines: DataFrame, keep=()) -> DataFrame:
+    """One parsed row per landed line (path, line_no, line), keyed by its folder date.
+
+    Columns named in ``keep`` (such as ``landed_at``) are carried along at the end.
+    """
     line = F.col("line")
     return lines.select(
-        "path", "line_no", folder_date(F.col("path")).alias("date"), *parse_fields(line)
+        "path", "line_no", folder_date(F.col("path")).alias("date"), *parse_fields(line), *keep
     )
 
 
