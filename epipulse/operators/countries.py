@@ -80,6 +80,17 @@ def lookup_size_bound(codes: DataFrame) -> int:
 # the joins fall back to shuffled hash or sort-merge joins.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Size checks already made in this process, keyed by the plans of the two
+# dimension tables, so repeated jobs over the same tables check once.
+_checked: dict[tuple[int, int], bool] = {}
+
+
+def _bounded(codes: DataFrame, aliases: DataFrame) -> bool:
+    key = (codes.semanticHash(), aliases.semanticHash())
+    if key not in _checked:
+        _checked[key] = lookup_size_bound(codes) + aliases.count() <= BROADCAST_ROW_LIMIT
+    return _checked[key]
+
 
 class CountryLookups:
     """Alias, exact and substring lookup tables derived from the country dimension.
@@ -91,7 +102,7 @@ class CountryLookups:
 
     def __init__(self, codes: DataFrame, aliases: DataFrame, broadcast: bool | None = None):
         if broadcast is None:
-            broadcast = lookup_size_bound(codes) + aliases.count() <= BROADCAST_ROW_LIMIT
+            broadcast = _bounded(codes, aliases)
         wrap = F.broadcast if broadcast else (lambda d: d)
         self.alias = wrap(aliases.select(F.col("name").alias("_alias"), F.col("code").alias("alias_code"))
                           .dropDuplicates(["_alias"]))

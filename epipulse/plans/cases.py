@@ -55,7 +55,7 @@ def report_lines(spark: SparkSession, root: str, start: str | None = None,
             lines = lines.filter(d >= F.lit(start).cast("date"))
         if end:
             lines = lines.filter(d <= F.lit(end).cast("date"))
-    return lines
+    return tables.spread(lines)
 
 
 def country_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,9 @@ from epipulse.operators import sketches
 from epipulse.operators.signals import valid_country
 from epipulse.session import job_folder
 from epipulse.sources import tables
-from epipulse.sources.posts import NO_TAGS_MARKER, in_folder_range, parse_fields, parse_post_lines
+from epipulse.sources.posts import (
+    NO_TAGS_MARKER, in_folder_range, parse_fields, parse_post_lines, with_parts,
+)
 from epipulse.sources.posts import tagged_posts as keep_tagged
 from epipulse.sources.sinks import read_partitioned, with_date_parts, write_partitioned
 
@@ -37,7 +39,7 @@ def post_lines(spark: SparkSession, root: str, start: str | None = None,
     lines = tables.read_table(spark, root, tables.POST_LINES).select(*cols)
     if start and end:
         lines = in_folder_range(lines, start, end)
-    return lines
+    return tables.spread(lines)
 
 
 def parsed(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -122,8 +124,10 @@ def post_volume_daily(spark: SparkSession, root: str, quarantine: str | None = N
     a line that did not match the post pattern.
     """
     lines = post_lines(spark, root)
-    full = lines.select(
-        "path", "line_no", "line", folder_date(F.col("path")).alias("date"), *parse_fields(F.col("line"))
+    staged = with_parts(lines.select("path", "line_no", "line"))
+    full = staged.select(
+        "path", "line_no", "line", folder_date(F.col("path")).alias("date"),
+        *parse_fields(F.col("line"), F.col("_parts")),
     )
     unmatched = F.col("tweet").isNull()
     quarantine = quarantine or os.path.join(job_folder(spark, "post_volume_daily"), "quarantine")

@@ -147,7 +147,9 @@ def conform_rows(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     accepted = files.filter(F.col("layout").isNotNull()).select("path", "date", "layout")
     data = lines.filter(F.col("line_no") > 0).select("path", "line_no", "line")
     joined = data.join(accepted, "path")
-    fields = split_fields(F.col("line"))
-    return joined.select(
-        "path", "line_no", "date", "layout", *conform_columns(fields, F.col("layout"))
+    # The CSV split runs once per line in its own projection; the per-layout
+    # column choice then only reads struct fields.
+    staged = joined.select("path", "line_no", "date", "layout", split_fields(F.col("line")).alias("_f"))
+    return staged.select(
+        "path", "line_no", "date", "layout", *conform_columns(F.col("_f"), F.col("layout"))
     )

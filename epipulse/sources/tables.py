@@ -26,3 +26,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``root/<name>.parquet`` (a file or a folder of part files)."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a tiny scan at least one partition per core.
+
+    A Parquet file is split by row groups, so a small table written as one
+    row group is read by a single task however many cores there are.  When
+    the scan has fewer partitions than the default parallelism, rows are
+    dealt round-robin to that many partitions; a large input, with many more
+    partitions than cores, is left untouched and never shuffled for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
