@@ -16,6 +16,7 @@ from epipulse.operators.signals import week_bounds
 from epipulse.plans import cases, posts, signals
 from epipulse.session import job_folder, path_exists
 from epipulse.sources import tables
+from epipulse.sources.sinks import read_partitioned
 
 SPAN_START, SPAN_END = "2020-01-22", "2021-03-31"
 
@@ -34,7 +35,7 @@ def write_weekly(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Store weekly rows by ``as_of``, replacing the weeks present; returns the stored rows."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
     weeks = rows.select("as_of").distinct()
-    return spark.read.schema(WEEKLY_SCHEMA).parquet(path).join(weeks, "as_of", "left_semi")
+    return read_partitioned(spark, path, WEEKLY_SCHEMA).join(weeks, "as_of", "left_semi")
 
 
 def backfill_range(spark: SparkSession, root: str, start: str = SPAN_START, end: str = SPAN_END,

@@ -40,13 +40,14 @@ def weekly_signals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     The table is partitioned by ``as_of`` and written with dynamic overwrite,
     so rerunning a week replaces its rows instead of appending them twice.
     """
+    from epipulse.plans.backfill import write_weekly
+
     out = out or os.path.join(job_folder(spark, "weekly_signals"), "weekly")
-    rows = weekly_rows(spark, root, as_of)
-    rows.withColumn("as_of", F.lit(as_of).cast("date")).coalesce(1).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("as_of").parquet(out)
-    stored = spark.read.parquet(out).filter(F.col("as_of") == F.lit(as_of).cast("date"))
-    return stored.select("country", "date", "post_count", "confirmed", "deaths", "recovered")
+    rows = weekly_rows(spark, root, as_of).withColumn("as_of", F.lit(as_of).cast("date"))
+    stored = write_weekly(spark, rows.coalesce(1), out)
+    return stored.filter(F.col("as_of") == F.lit(as_of).cast("date")).select(
+        "country", "date", "post_count", "confirmed", "deaths", "recovered"
+    )
 
 
 def leaderboard_confirmed(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

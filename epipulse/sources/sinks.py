@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from epipulse.session import path_exists
+
 
 def with_date_parts(df: DataFrame, date: str = "date") -> DataFrame:
     """Adds ``month`` (yyyy-MM) and ``day`` (dd) storage columns from the report date."""
@@ -42,7 +44,13 @@ def write_compact(df: DataFrame, path: str, files: int = 1, mode: str = "append"
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a partitioned output with an explicit schema, so ``day='05'`` stays text."""
+    """Read a stored output with an explicit schema, so ``day='05'`` stays text.
+
+    A table that was never written (an empty result writes no files) reads as
+    no rows of the same schema.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 

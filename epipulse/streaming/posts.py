@@ -51,7 +51,7 @@ class PostIngest:
 
 def read_posts(spark: SparkSession, out: str) -> DataFrame:
     """The posts table written by :func:`ingest_new_posts` (only committed files)."""
-    return spark.read.schema(POSTS_SCHEMA).parquet(out)
+    return read_partitioned(spark, out, POSTS_SCHEMA)
 
 
 def late_dates(posts: DataFrame) -> DataFrame:

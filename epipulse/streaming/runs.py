@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipulse.operators.runs import KEY, run_state, status_messages
+from epipulse.sources.sinks import read_partitioned
 from epipulse.streaming.common import latest_per_key, read_batches, run_available, write_batch
 
 CHANGE_SCHEMA = T.StructType([
@@ -55,6 +56,14 @@ STATE_SCHEMA = T.StructType([
     T.StructField("updates", T.LongType()),
 ])
 STATE_COLUMNS = [f.name for f in STATE_SCHEMA.fields]
+MESSAGE_SCHEMA = T.StructType([
+    T.StructField("event_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("etl", T.StringType()),
+    T.StructField("date", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("message", T.StringType()),
+])
 
 
 def status_messages_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -74,7 +83,7 @@ def status_messages_stream(spark: SparkSession, source: str, out: str, checkpoin
         .trigger(availableNow=True).start(out)
     )
     run_available(query)
-    return spark.read.parquet(out)
+    return read_partitioned(spark, out, MESSAGE_SCHEMA)
 
 
 def read_run_state(spark: SparkSession, out: str) -> DataFrame:
