@@ -10,7 +10,8 @@ resolved are never shuffled:
 3. ``substring``: the normalised text occurs inside a normalised name or
    official name; the earliest start, then the shorter name, then the lower
    code wins.  Instead of a theta join, every substring of every country name
-   is listed once with its best (position, length, code), so this too is an
+   is listed with its (position, length, code) and merged with the exact keys
+   into one table holding the best country per text, so this too is an
    equi-join.
 4. ``none``: the raw text is kept.
 """
@@ -24,7 +25,7 @@ from epipulse.functions.text import normalize_name
 
 
 def exact_keys(codes: DataFrame) -> DataFrame:
-    """(key, code): normalised code, alpha3, name and official name; lowest code per key."""
+    """(key, code): normalised code, alpha3, name and official name of each country."""
     keys = codes.select(
         "code",
         F.explode(
@@ -35,16 +36,15 @@ def exact_keys(codes: DataFrame) -> DataFrame:
                 normalize_name(F.col("official_name")),
             )
         ).alias("key"),
-    ).filter(F.col("key").isNotNull() & (F.col("key") != ""))
-    return keys.groupBy("key").agg(F.min("code").alias("exact_code"))
+    )
+    return keys.filter(F.col("key").isNotNull() & (F.col("key") != ""))
 
 
 def substring_keys(codes: DataFrame) -> DataFrame:
-    """(sub, best code): every substring of every normalised name and official name.
+    """(key, pos, len, code): every substring of every normalised name and official name.
 
-    For each substring the winner is the smallest (start position, name
-    length, code).  A name of length n has n(n+1)/2 substrings, so the table
-    stays in the hundreds of thousands of rows for a full country list.
+    A name of length n has n(n+1)/2 substrings, so the table stays in the
+    hundreds of thousands of rows for a full country list.
     """
     names = codes.select(
         "code",
@@ -57,11 +57,25 @@ def substring_keys(codes: DataFrame) -> DataFrame:
         "code", "norm", "len", "pos",
         F.explode(F.sequence(F.col("pos"), F.col("len"))).alias("stop"),
     )
-    subs = spans.select(
-        F.expr("substring(norm, pos, stop - pos + 1)").alias("sub"), "pos", "len", "code"
+    return spans.select(
+        F.expr("substring(norm, pos, stop - pos + 1)").alias("key"), "pos", "len", "code"
+    )
+
+
+def name_keys(codes: DataFrame) -> DataFrame:
+    """(key, tier, code): the best country for each normalised text.
+
+    Exact keys (tier 1) beat substrings (tier 2); among substrings the
+    earliest start, then the shorter name, then the lower code wins; among
+    exact keys the lower code.  One row per key, so the join never fans out.
+    """
+    exact = exact_keys(codes).select(
+        "key", F.lit(1).alias("tier"), F.lit(0).alias("pos"), F.lit(0).alias("len"), "code"
     )
-    return subs.groupBy("sub").agg(
-        F.min(F.struct("pos", "len", "code")).getField("code").alias("substring_code")
+    subs = substring_keys(codes).select("key", F.lit(2).alias("tier"), "pos", "len", "code")
+    best = F.min(F.struct("tier", "pos", "len", "code"))
+    return exact.unionByName(subs).groupBy("key").agg(best.alias("b")).select(
+        "key", F.col("b.tier").alias("tier"), F.col("b.code").alias("key_code")
     )
 
 
@@ -106,27 +120,25 @@ class CountryLookups:
         wrap = F.broadcast if broadcast else (lambda d: d)
         self.alias = wrap(aliases.select(F.col("name").alias("_alias"), F.col("code").alias("alias_code"))
                           .dropDuplicates(["_alias"]))
-        self.exact = wrap(exact_keys(codes))
-        self.substring = wrap(substring_keys(codes))
+        self.names = wrap(name_keys(codes))
 
     def resolve(self, df: DataFrame, col: str) -> DataFrame:
         """Adds ``_code`` and ``_match`` for the text in ``col`` (NULL text gives NULL)."""
         normed = df.withColumn("_norm", normalize_name(F.col(col)))
         joined = (
             normed.join(self.alias, F.col(col) == F.col("_alias"), "left")
-            .join(self.exact, F.col("_norm") == F.col("key"), "left")
-            .join(self.substring, F.col("_norm") == F.col("sub"), "left")
+            .join(self.names, F.col("_norm") == F.col("key"), "left")
         )
         match = (
             F.when(F.col(col).isNull(), F.lit(None).cast("string"))
             .when(F.col("alias_code").isNotNull(), F.lit("alias"))
-            .when(F.col("exact_code").isNotNull(), F.lit("exact"))
-            .when(F.col("substring_code").isNotNull(), F.lit("substring"))
+            .when(F.col("tier") == 1, F.lit("exact"))
+            .when(F.col("tier") == 2, F.lit("substring"))
             .otherwise(F.lit("none"))
         )
-        code = F.coalesce("alias_code", "exact_code", "substring_code", col)
+        code = F.coalesce("alias_code", "key_code", col)
         return joined.withColumn("_code", code).withColumn("_match", match).drop(
-            "_norm", "_alias", "alias_code", "key", "exact_code", "sub", "substring_code"
+            "_norm", "_alias", "alias_code", "key", "tier", "key_code"
         )
 
 

@@ -40,5 +40,5 @@ def test_day_range_reaches_the_post_scan(spark, sf001):
 
 def test_country_lookups_are_broadcast(spark, sf001):
     text = optimized(cases.case_detail(spark, sf001))
-    assert text.count("BroadcastHashJoin") >= 3
+    assert text.count("BroadcastHashJoin") >= 2
     assert "ReadSchema: struct<path:string,line_no:int,line:string>" in text
