@@ -182,3 +182,27 @@ def map_snapshot(detail: DataFrame, as_of: str) -> DataFrame:
     """Coordinate totals of the day before ``as_of``; the wall clock is never read."""
     day = F.date_sub(F.lit(as_of).cast("date"), 1)
     return coordinate_totals(detail.filter(F.col("date") == day))
+
+
+def daily_totals(stored: DataFrame, by=("country",)) -> DataFrame:
+    """Sums per key and date rebuilt from stored ``month`` (yyyy-MM) and ``day`` (dd).
+
+    Works on stored country or state totals alike: summing again per
+    (country, date) turns state rows into country rows.
+    """
+    date = F.to_date(F.concat(F.col("month"), F.lit("-"), F.col("day")), "yyyy-MM-dd")
+    return stored.groupBy(*by, date.alias("date")).agg(*sum_measures())
+
+
+def union_batches(frames) -> DataFrame:
+    """Bag union of conformed batches by column name; columns a batch lacks are NULL."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def distinct_keys(df: DataFrame, cols=("country",)) -> DataFrame:
+    """The distinct values of ``cols`` (for example, the countries that have posts)."""
+    return df.select(*cols).distinct()
