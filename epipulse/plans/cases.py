@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from epipulse.functions.dates import due_at, report_date
 from epipulse.operators import cases as ops
-from epipulse.operators.countries import name_resolution, resolve_column
+from epipulse.operators.countries import CountryLookups, name_resolution, resolve_column
 from epipulse.sources import tables
 from epipulse.sources.reports import clean_line, conform_rows, report_files
 from epipulse.sources.sinks import read_partitioned, with_date_parts, write_partitioned
@@ -249,3 +249,46 @@ def case_report_load(spark: SparkSession, root: str, out: str | None = None,
     out = out or job_folder(spark, "case_report_load")
     codes, aliases = country_tables(spark, root)
     return load_case_reports(spark, report_lines(spark, root, start, end), codes, aliases, out).detail
+
+
+def country_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each raw country spelling was used, and what it resolves to.
+
+    One row per distinct non-NULL raw country text of the accepted report
+    rows: its code and match tier, the first and last report date carrying
+    it, the number of report dates and the number of rows.  Renamed
+    countries (an old spelling giving way to a new one) show as adjacent
+    date ranges with the same code.
+    """
+    codes, aliases = country_tables(spark, root)
+    conformed = conformed_rows(spark, root).filter(F.col("country").isNotNull())
+    usage = conformed.groupBy(F.col("country").alias("raw_name")).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count_distinct("date").alias("dates"), F.count(F.lit(1)).alias("rows"),
+    )
+    resolved = CountryLookups(codes, aliases).resolve(usage, "raw_name")
+    return resolved.select(
+        "raw_name", F.col("_code").alias("code"), F.col("_match").alias("match"),
+        "first_date", "last_date", "dates", "rows",
+    )
+
+
+def feed_overlap_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per report date: feeds, accepted files, data rows and rows removed as repeats.
+
+    Several feeds may report the same day; the case load keeps one of the
+    rows that are equal in every field, across all files of the date.
+    ``removed`` is how many data rows that dropped.
+    """
+    conformed = conformed_rows(spark, root)
+    per_date = conformed.groupBy("date").agg(
+        F.count_distinct(F.regexp_extract(F.col("path"), r"^(.*)/[^/]*$", 1)).alias("feeds"),
+        F.count_distinct("path").alias("files"),
+        F.count(F.lit(1)).alias("data_rows"),
+    )
+    kept = case_detail(spark, root).groupBy("date").agg(F.count(F.lit(1)).alias("detail_rows"))
+    return per_date.join(kept, "date", "left").select(
+        "date", "feeds", "files", "data_rows",
+        F.coalesce("detail_rows", F.lit(0)).alias("detail_rows"),
+        (F.col("data_rows") - F.coalesce("detail_rows", F.lit(0))).alias("removed"),
+    )

@@ -291,3 +291,20 @@ SELECT date, CAST(count(*) AS BIGINT) AS files, CAST(sum(data_lines) AS BIGINT)
                                              + INTERVAL 5 MINUTE), 0) AS BIGINT) AS late_data_lines,
        max(landed_at) AS last_landed
 FROM f GROUP BY date"""
+
+COUNTRY_NAME_HISTORY_SQL = "WITH " + RESOLUTION_CTE + """
+SELECT c.country AS raw_name, r.code, r.match, min(c.date) AS first_date, max(c.date) AS last_date,
+       CAST(count(DISTINCT c.date) AS BIGINT) AS dates, CAST(count(*) AS BIGINT) AS rows
+FROM conformed c JOIN resolution r ON r.raw_name = c.country
+GROUP BY c.country, r.code, r.match"""
+
+FEED_OVERLAP_DAILY_SQL = "WITH " + DETAIL_CTE + """,
+per_date AS (
+  SELECT date, CAST(count(DISTINCT regexp_extract(path, '^(.*)/[^/]*$', 1)) AS BIGINT) AS feeds,
+         CAST(count(DISTINCT path) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS data_rows
+  FROM conformed GROUP BY date
+),
+kept AS (SELECT date, CAST(count(*) AS BIGINT) AS n FROM detail GROUP BY date)
+SELECT p.date, p.feeds, p.files, p.data_rows, coalesce(k.n, 0) AS detail_rows,
+       p.data_rows - coalesce(k.n, 0) AS removed
+FROM per_date p LEFT JOIN kept k USING (date)"""

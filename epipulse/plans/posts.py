@@ -186,3 +186,34 @@ def followers_quantiles(spark: SparkSession, root: str) -> DataFrame:
     posts = parsed(spark, root).withColumn("month", month_start(F.col("date")))
     q = sketches.quantiles(posts, ["country", "month"], "followers")
     return q.select("country", "month", "posts", F.col("p50").cast("int"), F.col("p90").cast("int"))
+
+
+def post_country_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How post country texts relate to the known country codes.
+
+    One row per distinct country text of the parsed (matched) post lines:
+    ``kind`` is ``code`` when it equals a known code, ``lower_case_code``
+    when only its upper-cased form does, ``empty`` for '' and ``unknown``
+    otherwise; with line and tagged-line counts and the first and last
+    folder date.  The code list is joined after aggregation, so it meets one
+    row per distinct text.
+    """
+    codes = tables.read_table(spark, root, tables.COUNTRY_CODES).select("code").distinct()
+    p = parsed(spark, root).filter(F.col("tweet").isNotNull())
+    tagged_row = F.col("hashtags").isNotNull() & ~F.col("hashtags").contains(NO_TAGS_MARKER)
+    usage = p.groupBy("country").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(tagged_row).alias("tagged"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+    )
+    exact = codes.select(F.col("code").alias("_exact"))
+    upper = codes.select(F.col("code").alias("_upper"))
+    joined = usage.join(exact, F.col("country") == F.col("_exact"), "left").join(
+        upper, F.upper(F.col("country")) == F.col("_upper"), "left"
+    )
+    kind = (
+        F.when(F.col("country") == "", F.lit("empty"))
+        .when(F.col("_exact").isNotNull(), F.lit("code"))
+        .when(F.col("_upper").isNotNull(), F.lit("lower_case_code"))
+        .otherwise(F.lit("unknown"))
+    )
+    return joined.select("country", kind.alias("kind"), "lines", "tagged", "first_date", "last_date")

@@ -166,3 +166,18 @@ FROM tags GROUP BY country, hashtag"""
 
 POST_COUNTS_SQL = "WITH " + PARSED_CTE + """
 SELECT date, country, CAST(count(*) AS BIGINT) AS post_count FROM tagged GROUP BY date, country"""
+
+POST_COUNTRY_QUALITY_SQL = "WITH " + PARSED_CTE + """,
+usage AS (
+  SELECT country, CAST(count(*) AS BIGINT) AS lines,
+         CAST(count(*) FILTER (WHERE hashtags IS NOT NULL AND NOT contains(hashtags, 'None')) AS BIGINT) AS tagged,
+         min(date) AS first_date, max(date) AS last_date
+  FROM parsed WHERE tweet IS NOT NULL GROUP BY country
+)
+SELECT u.country,
+       CASE WHEN u.country = '' THEN 'empty'
+            WHEN u.country IN (SELECT code FROM country_codes) THEN 'code'
+            WHEN upper(u.country) IN (SELECT code FROM country_codes) THEN 'lower_case_code'
+            ELSE 'unknown' END AS kind,
+       u.lines, u.tagged, u.first_date, u.last_date
+FROM usage u"""

@@ -19,6 +19,7 @@ POSTS = [
     ("weekly_hashtags", posts.weekly_hashtags, posts_sql.WEEKLY_HASHTAGS_SQL),
     ("hashtag_days", posts.hashtag_days, posts_sql.HASHTAG_DAYS_SQL),
     ("late_post_audit", posts.late_post_audit, posts_sql.LATE_POST_AUDIT_SQL),
+    ("post_country_quality", posts.post_country_quality, posts_sql.POST_COUNTRY_QUALITY_SQL),
 ]
 
 
