@@ -92,7 +92,7 @@ def lookup_size_bound(codes: DataFrame) -> int:
 
 # Lookup tables up to this many rows are broadcast to every task; beyond it
 # the joins fall back to shuffled hash or sort-merge joins.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 # Size checks already made in this process, keyed by the plans of the two
 # dimension tables, so repeated jobs over the same tables check once.

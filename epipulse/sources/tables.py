@@ -28,16 +28,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# Inputs up to this size may be dealt out to all cores; larger ones keep
+# their scan partitioning.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a tiny scan at least one partition per core.
+    """Give a small scan at least one partition per core.
 
     A Parquet file is split by row groups, so a small table written as one
     row group is read by a single task however many cores there are.  When
-    the scan has fewer partitions than the default parallelism, rows are
-    dealt round-robin to that many partitions; a large input, with many more
-    partitions than cores, is left untouched and never shuffled for this.
+    the scan has fewer partitions than the default parallelism and the
+    optimizer's size estimate is at most :data:`SPREAD_MAX_BYTES`, rows are
+    dealt round-robin to that many partitions.  Anything larger keeps its
+    scan partitioning and is never shuffled for this.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) > SPREAD_MAX_BYTES:
+        return df
+    return df.repartition(target)

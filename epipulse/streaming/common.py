@@ -34,18 +34,25 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch under ``batch_id=<id>``, replacing a previous attempt of it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Store one micro-batch under ``<by...>/batch_id=<id>``, replacing a previous attempt of it.
+
+    ``by`` names leading partition columns (such as a date), so later reads of
+    a few dates prune the log to their folders.
+    """
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH).parquet(path)
+        .partitionBy(*by, BATCH).parquet(path)
     )
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 upto: int | None = None) -> DataFrame:
-    """Rows of a batch log (optionally of batches ``<= upto``); empty if nothing is stored yet."""
+                 upto: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of a batch log (optionally of batches ``<= upto``); empty if nothing is stored yet.
+
+    ``schema`` lists the stored columns, partition columns ``by`` included.
+    """
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)
@@ -53,6 +60,11 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
     return df if upto is None else df.filter(F.col(BATCH) <= upto)
 
 
+def touched_values(batch: DataFrame, col) -> list:
+    """The distinct values of a key column in one micro-batch (dates: bounded by the calendar)."""
+    return [r[0] for r in batch.select(col.alias("_v")).distinct().collect() if r[0] is not None]
+
+
 def latest_per_key(log: DataFrame, key, cols) -> DataFrame:
     """The row of the highest batch per key, from a log of absolute per-key values."""
     latest = F.max_by(F.struct(*cols), F.col(BATCH)).alias("_v")

@@ -14,9 +14,13 @@ from epipulse.operators.digest import post_digest
 from epipulse.sources.posts import parse_post_lines, tagged_posts
 from epipulse.sources.sinks import read_partitioned, with_date_parts, write_partitioned
 from epipulse.streaming.common import (
-    LINE_SCHEMA, latest_per_key, read_batches, read_lines_stream, run_available, write_batch,
+    LINE_SCHEMA, latest_per_key, read_batches, read_lines_stream, run_available, touched_values,
+    write_batch,
 )
 
+# The line log of the digest refresh, stored by folder date.
+LOG_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("log_date", T.DateType())])
+
 POSTS_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -126,20 +130,20 @@ def refresh_digests(spark: SparkSession, source: str, lines_log: str, digest_out
                     rebuilt_log: str, checkpoint: str, max_files: int | None = None) -> DigestRefresh:
     """Keep the daily post digest correct as post files land, late ones included.
 
-    Each micro-batch of landed files is kept in a line log; the folder dates
-    it touches are then rebuilt from all of their logged lines and their
-    digest partitions replaced.  Dates touched by a file that landed after the
+    Each micro-batch of landed files is kept in a line log stored by folder
+    date; the dates it touches are then rebuilt from all of their logged
+    lines (a pruned read of those date folders) and their digest partitions
+    replaced.  Dates touched by a file that landed after the
     date's digest was due are recorded as rebuilt.  Only touched dates are
     recomputed, and replaying a batch repeats the same replacement.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, lines_log, batch_id)
-        logged = read_batches(spark, lines_log, LINE_SCHEMA, upto=batch_id)
-        touched = batch.select(folder_date(F.col("path")).alias("date")).distinct()
-        day_lines = logged.withColumn("_date", folder_date(F.col("path"))).join(
-            touched.withColumnRenamed("date", "_date"), "_date", "left_semi"
-        ).drop("_date")
+        dated = batch.withColumn("log_date", folder_date(F.col("path")))
+        write_batch(dated, lines_log, batch_id, by=("log_date",))
+        touched = touched_values(dated, F.col("log_date"))
+        logged = read_batches(spark, lines_log, LOG_SCHEMA, upto=batch_id, by=("log_date",))
+        day_lines = logged.filter(F.col("log_date").isin(touched)).select(*LINE_SCHEMA.fieldNames())
         digest = post_digest(tagged_posts(parse_post_lines(day_lines)))
         write_partitioned(with_date_parts(digest), digest_out)
         late = batch.filter(F.col("landed_at") >= due_at(folder_date(F.col("path"))))

@@ -14,9 +14,12 @@ from epipulse.operators.cases import DETAIL_COLUMNS, MEASURES
 from epipulse.plans.cases import DAILY_SCHEMA, DETAIL_SCHEMA, load_case_reports
 from epipulse.sources.sinks import read_partitioned
 from epipulse.streaming.common import (
-    LINE_SCHEMA, read_batches, read_lines_stream, run_available, write_batch,
+    LINE_SCHEMA, read_batches, read_lines_stream, run_available, touched_values, write_batch,
 )
 
+# The line log, stored by report date so a batch reads only its dates' folders.
+LOG_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("log_date", T.DateType())])
+
 
 @dataclass
 class ReportIngest:
@@ -29,9 +32,9 @@ def ingest_new_reports(spark: SparkSession, source: str, codes: DataFrame, alias
                        out: str, checkpoint: str, max_files: int | None = None) -> ReportIngest:
     """Load newly landed report files, keeping case_detail and case_daily current.
 
-    A micro-batch holds whole report files.  It is kept in a line log, and
-    every report date it touches is reloaded from all logged lines of that
-    date, so duplicate rows are removed across all files of a date however
+    A micro-batch holds whole report files.  It is kept in a line log stored
+    by report date, and every report date it touches is reloaded from all
+    logged lines of that date (a pruned read of those folders), so duplicate rows are removed across all files of a date however
     they arrived.  The reload replaces those date partitions of both tables;
     replaying a batch after a failure repeats the same replacement.
     """
@@ -39,12 +42,11 @@ def ingest_new_reports(spark: SparkSession, source: str, codes: DataFrame, alias
     rejected_log = os.path.join(out, "rejected_log")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, lines_log, batch_id)
-        logged = read_batches(spark, lines_log, LINE_SCHEMA, upto=batch_id)
-        touched = batch.select(report_date(F.col("path")).alias("_date")).distinct()
-        day_lines = logged.withColumn("_date", report_date(F.col("path"))).join(
-            touched, "_date", "left_semi"
-        ).select("path", "line_no", "line")
+        dated = batch.withColumn("log_date", report_date(F.col("path")))
+        write_batch(dated, lines_log, batch_id, by=("log_date",))
+        touched = touched_values(dated, F.col("log_date"))
+        logged = read_batches(spark, lines_log, LOG_SCHEMA, upto=batch_id, by=("log_date",))
+        day_lines = logged.filter(F.col("log_date").isin(touched)).select("path", "line_no", "line")
         load = load_case_reports(spark, day_lines, codes, aliases, out)
         write_batch(load.rejected, rejected_log, batch_id)
 

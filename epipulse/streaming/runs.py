@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 
 from epipulse.operators.runs import KEY, run_state, status_messages
 from epipulse.sources.sinks import read_partitioned
-from epipulse.streaming.common import latest_per_key, read_batches, run_available, write_batch
+from epipulse.streaming.common import (
+    latest_per_key, read_batches, run_available, touched_values, write_batch,
+)
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -38,6 +40,8 @@ UPDATE_SCHEMA = T.StructType([
     T.StructField("app_runtime", T.LongType()),
     T.StructField("written_at", T.TimestampType()),
 ])
+# The update log, stored by data date so a batch reads only its dates' folders.
+LOG_SCHEMA = T.StructType(UPDATE_SCHEMA.fields + [T.StructField("log_date", T.StringType())])
 STATE_SCHEMA = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("etl", T.IntegerType()),
@@ -96,8 +100,9 @@ def run_state_stream(spark: SparkSession, source: str, out: str, checkpoint: str
                      max_files: int | None = None) -> DataFrame:
     """Merge arriving ledger updates into a run-state table keyed by (date, etl).
 
-    Each micro-batch is kept in an update log; the keys it touches are folded
-    again from all of their logged updates (so updates of one key may arrive
+    Each micro-batch is kept in an update log stored by data date; the keys
+    it touches are folded again from all of their logged updates (a pruned
+    read of their dates) (so updates of one key may arrive
     in any batch) and stored as that batch's new state rows.  Readers take
     the newest state per key.  A replayed batch rewrites its own partitions.
     """
@@ -105,10 +110,12 @@ def run_state_stream(spark: SparkSession, source: str, out: str, checkpoint: str
     state_log = os.path.join(out, "state_log")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates_log, batch_id)
-        logged = read_batches(spark, updates_log, UPDATE_SCHEMA, upto=batch_id)
+        write_batch(batch.withColumn("log_date", F.col("date")), updates_log, batch_id, by=("log_date",))
+        dates = touched_values(batch, F.col("date"))
+        logged = read_batches(spark, updates_log, LOG_SCHEMA, upto=batch_id, by=("log_date",))
         touched = batch.select(*KEY).distinct()
-        folded = run_state(logged.join(touched, KEY, "left_semi").drop("batch_id"))
+        day_updates = logged.filter(F.col("log_date").isin(dates)).select(*UPDATE_SCHEMA.fieldNames())
+        folded = run_state(day_updates.join(touched, KEY, "left_semi"))
         write_batch(folded, state_log, batch_id)
 
     reader = spark.readStream.schema(UPDATE_SCHEMA)
