@@ -40,11 +40,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = (
     ``by`` names leading partition columns (such as a date), so later reads of
     a few dates prune the log to their folders.
     """
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by, BATCH).parquet(path)
-    )
+    out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    if by:
+        # About one file per folder; adaptive execution splits a hot date.
+        out = out.hint("rebalance", *by)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, BATCH).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,
