@@ -308,3 +308,25 @@ kept AS (SELECT date, CAST(count(*) AS BIGINT) AS n FROM detail GROUP BY date)
 SELECT p.date, p.feeds, p.files, p.data_rows, coalesce(k.n, 0) AS detail_rows,
        p.data_rows - coalesce(k.n, 0) AS removed
 FROM per_date p LEFT JOIN kept k USING (date)"""
+
+REPORT_QUALITY_SQL = "WITH " + RESOLUTION_CTE + f""",
+bad AS (
+  SELECT path,
+    CAST(sum(
+      CASE WHEN confirmed IS NOT NULL AND ({_COUNT.format(x='confirmed')}) IS NULL THEN 1 ELSE 0 END +
+      CASE WHEN deaths IS NOT NULL AND ({_COUNT.format(x='deaths')}) IS NULL THEN 1 ELSE 0 END +
+      CASE WHEN recovered IS NOT NULL AND ({_COUNT.format(x='recovered')}) IS NULL THEN 1 ELSE 0 END +
+      CASE WHEN active IS NOT NULL AND ({_COUNT.format(x='active')}) IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS bad_counts,
+    CAST(count(*) FILTER (WHERE country IN (SELECT raw_name FROM resolution WHERE match = 'none')) AS BIGINT)
+      AS unresolved
+  FROM conformed GROUP BY path
+),
+dl AS (
+  SELECT path, CAST(count(DISTINCT {_NO_CR}) AS BIGINT) AS distinct_lines
+  FROM report_lines WHERE line_no > 0 GROUP BY path
+)
+SELECT f.path, f.date, f.layout IS NOT NULL AS accepted, f.data_lines,
+       CASE WHEN f.layout IS NOT NULL THEN f.data_lines - coalesce(dl.distinct_lines, 0) END AS duplicate_lines,
+       CASE WHEN f.layout IS NOT NULL THEN coalesce(b.bad_counts, 0) END AS bad_counts,
+       CASE WHEN f.layout IS NOT NULL THEN coalesce(b.unresolved, 0) END AS unresolved
+FROM files f LEFT JOIN bad b USING (path) LEFT JOIN dl USING (path)"""

@@ -42,3 +42,12 @@ def test_case_report_load_stores_detail_and_reruns_cleanly(spark, sf001, scratch
     assert n > 0
     again = cases.case_report_load(spark, sf001, out=scratch)
     assert again.count() == n
+
+
+def test_report_quality_matches_sql_and_quarantines(spark, sf001, scratch):
+    q = scratch + "/quarantine"
+    assert_same(cases.report_quality(spark, sf001, quarantine=q), sf001, cases_sql.REPORT_QUALITY_SQL)
+    stored = spark.read.parquet(q)
+    rejected = {r["path"] for r in cases.report_layouts(spark, sf001).filter("NOT accepted").collect()}
+    assert {r["path"] for r in stored.select("path").distinct().collect()} == rejected
+    assert set(stored.columns) >= {"path", "line_no", "line", "reason"}
