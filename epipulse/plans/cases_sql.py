@@ -285,10 +285,10 @@ WITH f AS (
   FROM report_lines GROUP BY path
 )
 SELECT date, CAST(count(*) AS BIGINT) AS files, CAST(sum(data_lines) AS BIGINT) AS data_lines,
-       CAST(count(*) FILTER (WHERE landed_at >= (date + 1) + INTERVAL 8 HOUR + INTERVAL 5 MINUTE) AS BIGINT)
+       CAST(count(*) FILTER (WHERE landed_at >= timezone('UTC', CAST(date + 1 AS TIMESTAMP) + INTERVAL 8 HOUR + INTERVAL 5 MINUTE)) AS BIGINT)
          AS late_files,
-       CAST(coalesce(sum(data_lines) FILTER (WHERE landed_at >= (date + 1) + INTERVAL 8 HOUR
-                                             + INTERVAL 5 MINUTE), 0) AS BIGINT) AS late_data_lines,
+       CAST(coalesce(sum(data_lines) FILTER (WHERE landed_at >= timezone('UTC', CAST(date + 1 AS TIMESTAMP)
+                                             + INTERVAL 8 HOUR + INTERVAL 5 MINUTE)), 0) AS BIGINT) AS late_data_lines,
        max(landed_at) AS last_landed
 FROM f GROUP BY date"""
 

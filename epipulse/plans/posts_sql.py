@@ -143,9 +143,9 @@ WITH f AS (
   FROM post_lines GROUP BY path
 )
 SELECT date, CAST(count(*) AS BIGINT) AS files, CAST(sum(lines) AS BIGINT) AS lines,
-       CAST(count(*) FILTER (WHERE landed_at >= (date + 1) + INTERVAL 8 HOUR + INTERVAL 5 MINUTE) AS BIGINT)
+       CAST(count(*) FILTER (WHERE landed_at >= timezone('UTC', CAST(date + 1 AS TIMESTAMP) + INTERVAL 8 HOUR + INTERVAL 5 MINUTE)) AS BIGINT)
          AS late_files,
-       CAST(coalesce(sum(lines) FILTER (WHERE landed_at >= (date + 1) + INTERVAL 8 HOUR + INTERVAL 5 MINUTE), 0)
+       CAST(coalesce(sum(lines) FILTER (WHERE landed_at >= timezone('UTC', CAST(date + 1 AS TIMESTAMP) + INTERVAL 8 HOUR + INTERVAL 5 MINUTE)), 0)
             AS BIGINT) AS late_lines,
        max(landed_at) AS last_landed
 FROM f GROUP BY date"""

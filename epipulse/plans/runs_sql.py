@@ -107,7 +107,7 @@ def _v(name: str) -> str:
 
 
 def _t(name: str) -> str:
-    return (f"coalesce(strftime(to_timestamp(floor(TRY_CAST({_v(name)} AS DOUBLE))), '%Y-%m-%d %H:%M:%S'), '')")
+    return (f"coalesce(strftime(timezone('UTC', to_timestamp(floor(TRY_CAST({_v(name)} AS DOUBLE)))), '%Y-%m-%d %H:%M:%S'), '')")
 
 
 def _c(name: str) -> str:

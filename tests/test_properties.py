@@ -101,3 +101,20 @@ def test_backfill_range_is_union_of_days_and_reruns_cleanly(spark, sf001, scratc
         d += dt.timedelta(days=1)
     assert sorted(single) == whole
     assert {r[0] for r in whole} == {dt.date(2020, 10, 28), dt.date(2020, 11, 4)}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from epipulse.plans import cases_sql, posts_sql, runs_sql
+    from tests.oracle import assert_same
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same(cases.late_report_audit(spark, sf001), sf001, cases_sql.LATE_REPORT_AUDIT_SQL)
+        assert_same(posts.late_post_audit(spark, sf001), sf001, posts_sql.LATE_POST_AUDIT_SQL)
+        assert_same(runs.status_messages(spark, sf001), sf001, runs_sql.STATUS_MESSAGES_SQL)
+        assert_same(runs.run_board(spark, sf001), sf001, runs_sql.RUN_BOARD_SQL)
+        assert_same(cases.weekly_new_cases(spark, sf001), sf001, cases_sql.WEEKLY_NEW_CASES_SQL)
+        assert_same(runs.run_runtime_stats(spark, sf001), sf001, runs_sql.RUN_RUNTIME_STATS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
