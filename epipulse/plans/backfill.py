@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipulse.operators import runs as run_ops
-from epipulse.operators.signals import week_bounds
 from epipulse.plans import cases, posts, signals
 from epipulse.session import job_folder, path_exists
 from epipulse.sources import tables
