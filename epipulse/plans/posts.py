@@ -15,9 +15,7 @@ from epipulse.operators import sketches
 from epipulse.operators.signals import valid_country
 from epipulse.session import job_folder
 from epipulse.sources import tables
-from epipulse.sources.posts import (
-    NO_TAGS_MARKER, in_folder_range, parse_fields, parse_post_lines, with_parts,
-)
+from epipulse.sources.posts import NO_TAGS_MARKER, in_folder_range, parse_post_lines
 from epipulse.sources.posts import tagged_posts as keep_tagged
 from epipulse.sources.sinks import read_partitioned, with_date_parts, write_partitioned
 
@@ -123,12 +121,7 @@ def post_volume_daily(spark: SparkSession, root: str, quarantine: str | None = N
     A matched line always has a (possibly empty) tweet, so a NULL tweet marks
     a line that did not match the post pattern.
     """
-    lines = post_lines(spark, root)
-    staged = with_parts(lines.select("path", "line_no", "line"))
-    full = staged.select(
-        "path", "line_no", "line", folder_date(F.col("path")).alias("date"),
-        *parse_fields(F.col("line"), F.col("_parts")),
-    )
+    full = parse_post_lines(post_lines(spark, root), keep_line=True)
     unmatched = F.col("tweet").isNull()
     quarantine = quarantine or os.path.join(job_folder(spark, "post_volume_daily"), "quarantine")
     full.filter(unmatched).select("path", "line_no", "date", "line").write.mode("overwrite").parquet(quarantine)

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipulse.functions.dates import folder_date, folder_prefix
-from epipulse.functions.numbers import whole_number
+from epipulse.sources.lines import parse_lines
 
 # The line pattern of a post record; groups are lazy and the match is anchored.
 POST_LINE_PATTERN = r"^(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]$"
@@ -27,64 +27,24 @@ POST_COLUMNS = [
 NO_TAGS_MARKER = "None"
 
 
-# Separators used to return all six groups from one regex pass; a line that
-# already contains one of them takes the per-group path instead.
-_MARK, _SEP = "\u0001", "\u0000"
+# Typed fields of a post line, one per capture group of the pattern.
+POST_FIELDS = "time bigint, tweet string, country string, followers int, id bigint, hashtags string"
 
 
-def split_line(line: Column) -> Column:
-    """One regex pass: a matching line becomes its six groups, the first behind a marker."""
-    template = _MARK + _SEP.join(f"${i}" for i in range(1, 7))
-    return F.split(F.regexp_replace(line, POST_LINE_PATTERN, template), _SEP, -1)
-
-
-def parse_fields(line: Column, parts: Column | None = None) -> list[Column]:
-    """The six typed fields of a post line; all NULL when the line does not match.
-
-    ``parts`` is :func:`split_line` of the line, computed once in an earlier
-    projection so the lazy pattern runs once per line.  Lines that contain
-    the marker or separator themselves are parsed group by group, so every
-    line gets exactly the match the pattern defines.
-    """
-    parts = split_line(line) if parts is None else parts
-    plain = ~line.contains(_MARK) & ~line.contains(_SEP)
-    fast_match = plain & (F.size(parts) == 6) & parts.getItem(0).startswith(_MARK)
-    slow_match = ~plain & line.rlike(POST_LINE_PATTERN)
-
-    def group(i: int) -> Column:
-        item = F.substring(parts.getItem(0), 2, 1 << 30) if i == 1 else parts.getItem(i - 1)
-        return F.when(fast_match, item).when(slow_match, F.regexp_extract(line, POST_LINE_PATTERN, i))
-
-    return [
-        whole_number(group(1), "bigint").alias("time"),
-        group(2).alias("tweet"),
-        group(3).alias("country"),
-        whole_number(group(4), "int").alias("followers"),
-        whole_number(group(5), "bigint").alias("id"),
-        group(6).alias("hashtags"),
-    ]
-
-
-def with_parts(lines: DataFrame) -> DataFrame:
-    """Adds ``_parts`` (:func:`split_line` of ``line``) through a one-row generator.
-
-    Catalyst never moves a filter on a generator's output below the
-    generator, so filters on parsed fields cannot drag the pattern down into
-    the scan and evaluate it again there: it runs once per line, after any
-    repartitioning of the input.
-    """
-    return lines.select("*", F.explode(F.array(split_line(F.col("line")))).alias("_parts"))
-
-
-def parse_post_lines(lines: DataFrame, keep=()) -> DataFrame:
+def parse_post_lines(lines: DataFrame, keep=(), keep_line: bool = False) -> DataFrame:
     """One parsed row per landed line (path, line_no, line), keyed by its folder date.
 
-    Columns named in ``keep`` (such as ``landed_at``) are carried along at the end.
+    The whole line, untrimmed, is matched once against
+    :data:`POST_LINE_PATTERN`; a line that does not match gives NULL in all
+    six fields.  Columns named in ``keep`` (such as ``landed_at``) are carried
+    along at the end, and the raw line too with ``keep_line``.
     """
-    staged = with_parts(lines.select("path", "line_no", "line", *keep))
-    return staged.select(
+    extra = list(keep) + (["line"] if keep_line else [])
+    base = lines.select("path", "line_no", "line", *keep)
+    parsed = parse_lines(base, POST_LINE_PATTERN, POST_FIELDS, keep_line=True)
+    return parsed.select(
         "path", "line_no", folder_date(F.col("path")).alias("date"),
-        *parse_fields(F.col("line"), F.col("_parts")), *keep,
+        "time", "tweet", "country", "followers", "id", "hashtags", *extra,
     )
 
 

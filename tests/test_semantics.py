@@ -280,3 +280,21 @@ def test_daily_totals_from_stored_parts_and_union_batches(spark):
     got = case_ops.daily_totals(both).collect()[0]
     assert (got["date"], got["confirmed"], got["deaths"], got["recovered"]) == (D(2020, 6, 5), 3, 1, None)
     assert [r[0] for r in case_ops.distinct_keys(both).collect()] == ["US"]
+
+
+def test_parse_lines_types_groups_by_schema(spark):
+    from epipulse.sources.lines import parse_lines
+
+    # Invented key=value lines, one of them malformed and one holding a separator character.
+    df = spark.createDataFrame(
+        [(1, "id=7;score=2.5;day=2020-06-01;tag=a"), (2, "id=x;score=y;day=z;tag="), (3, "nope"),
+         (4, "id=9;score=1e2;day=2020-13-01;tag=\u0000b")],
+        "n int, line string",
+    )
+    got = {r["n"]: r for r in parse_lines(df, r"^id=(.*?);score=(.*?);day=(.*?);tag=(.*)$",
+                                         "id int, score double, day date, tag string").collect()}
+    assert (got[1]["id"], got[1]["score"], got[1]["day"], got[1]["tag"]) == (7, 2.5, D(2020, 6, 1), "a")
+    assert (got[2]["id"], got[2]["score"], got[2]["day"], got[2]["tag"]) == (None, None, None, "")
+    assert all(got[3][c] is None for c in ("id", "score", "day", "tag"))
+    assert (got[4]["id"], got[4]["score"], got[4]["day"], got[4]["tag"]) == (9, 100.0, None, "\u0000b")
+    assert "line" not in parse_lines(df, r"^(.*)$", "all string").columns
