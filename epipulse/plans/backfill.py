@@ -13,30 +13,12 @@ from pyspark.sql import types as T
 
 from epipulse.operators import runs as run_ops
 from epipulse.plans import cases, posts, signals
+from epipulse.plans.signals import write_weekly
 from epipulse.session import job_folder, path_exists
 from epipulse.sources import tables
-from epipulse.sources.sinks import read_partitioned
 
 SPAN_START, SPAN_END = "2020-01-22", "2021-03-31"
 
-WEEKLY_SCHEMA = T.StructType([
-    T.StructField("country", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("post_count", T.IntegerType()),
-    T.StructField("confirmed", T.LongType()),
-    T.StructField("deaths", T.LongType()),
-    T.StructField("recovered", T.LongType()),
-    T.StructField("as_of", T.DateType()),
-])
-
-
-def write_weekly(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Store weekly rows by ``as_of``, replacing the weeks present; returns the stored rows."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
-    weeks = rows.select("as_of").distinct()
-    return read_partitioned(spark, path, WEEKLY_SCHEMA).join(weeks, "as_of", "left_semi")
-
-
 def backfill_range(spark: SparkSession, root: str, start: str = SPAN_START, end: str = SPAN_END,
                    out: str | None = None) -> DataFrame:
     """Rebuild case tables, daily digests and every Wednesday's weekly rows for ``[start, end]``.
