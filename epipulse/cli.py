@@ -85,12 +85,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def run_job(spark: SparkSession, name: str, root: str, params: dict[str, str]) -> DataFrame:
+    """Run the named job over ``root`` with ``params`` as keyword arguments."""
     if name not in JOBS:
         raise SystemExit(f"unknown job {name!r}; known: {', '.join(sorted(JOBS))}")
     return JOBS[name](spark, root, **params)
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one job and store or print its result."""
     parser = argparse.ArgumentParser(prog="epipulse", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="job name, for example case_trend")
     parser.add_argument("--root", required=True, help="folder holding the input tables")

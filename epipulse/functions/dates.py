@@ -38,6 +38,7 @@ def week_start(date) -> Column:
 
 
 def month_start(date) -> Column:
+    """First day of the date's month."""
     return F.trunc(_col(date), "month")
 
 

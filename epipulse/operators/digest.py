@@ -19,6 +19,7 @@ POST, WORD, TAG = "post", "word", "tag"
 
 
 def nonempty(tokens: Column) -> Column:
+    """The array without empty tokens (splitting at single spaces leaves them)."""
     return F.filter(tokens, lambda t: t != "")
 
 
@@ -86,10 +87,12 @@ def token_frequencies(tagged: DataFrame, tokens: Column, name: str,
 
 
 def word_frequencies(tagged: DataFrame) -> DataFrame:
+    """Per (date, country, word): occurrences and posts containing the word."""
     return token_frequencies(tagged, word_tokens(F.col("tweet")), "word")
 
 
 def hashtag_frequencies(tagged: DataFrame) -> DataFrame:
+    """Per (date, country, hashtag): occurrences and posts containing the tag."""
     return token_frequencies(tagged, hashtag_tokens(F.col("hashtags")), "hashtag")
 
 

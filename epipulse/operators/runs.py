@@ -118,6 +118,7 @@ def runs_to_redo(spark: SparkSession, state: DataFrame, steps: DataFrame, start:
 
 
 def runs_in_status(state: DataFrame, status: str = RUNNING) -> DataFrame:
+    """Runs whose current status equals ``status``, with their step, cluster and app ids."""
     return state.filter(F.col("status") == status).select(*KEY, "step_id", "cluster_id", "app_id")
 
 

@@ -60,6 +60,7 @@ def report_lines(spark: SparkSession, root: str, start: str | None = None,
 
 
 def country_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The country dimension: codes with names, and the hand-made aliases."""
     codes = tables.read_table(spark, root, tables.COUNTRY_CODES)
     aliases = tables.read_table(spark, root, tables.COUNTRY_ALIASES)
     return codes, aliases
@@ -67,6 +68,7 @@ def country_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 def conformed_rows(spark: SparkSession, root: str, start: str | None = None,
                    end: str | None = None) -> DataFrame:
+    """Canonical raw text columns of the accepted report files (optionally of ``[start, end]``)."""
     return conform_rows(report_lines(spark, root, start, end))
 
 
@@ -80,6 +82,7 @@ def case_detail(spark: SparkSession, root: str, start: str | None = None,
 
 def country_daily(spark: SparkSession, root: str, start: str | None = None,
                   end: str | None = None) -> DataFrame:
+    """Per-country daily totals of the report files dated ``[start, end]`` (all when open)."""
     return ops.country_totals(case_detail(spark, root, start, end))
 
 
@@ -102,38 +105,62 @@ def resolve_country_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed, deaths and recovered per country and report date.
+
+    Sums skip NULL and an all-NULL group gives NULL; every feed of a date
+    counts.  This is the input of every trend, map and weekly job.
+    """
     return country_daily(spark, root)
 
 
 def state_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed, deaths and recovered per state, country and report date.
+
+    'null' is an ordinary state or country text here; summing over states
+    gives the country totals.
+    """
     return ops.state_totals(case_detail(spark, root))
 
 
 def case_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily new cases, deaths and recoveries, active cases and fatality ratio per country.
+
+    Changes are taken against the country's previous report row, not the
+    previous calendar day, and corrections (falls) count as 0 new cases.
+    """
     return ops.case_trend(country_daily(spark, root))
 
 
 def global_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """World totals per report date, with world changes summed from country changes."""
     return ops.global_trend(ops.case_trend(country_daily(spark, root)))
 
 
 def weekly_new_cases(spark: SparkSession, root: str) -> DataFrame:
+    """New cases and deaths per country and Monday-to-Sunday week, with the days reported."""
     return ops.weekly_new_cases(ops.case_trend(country_daily(spark, root)))
 
 
 def country_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's latest standing and its new cases over the last seven days."""
     return ops.country_latest(ops.case_trend(country_daily(spark, root)))
 
 
 def state_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily new cases and deaths per state and country, from state-level totals."""
     return ops.state_trend(ops.state_totals(case_detail(spark, root)))
 
 
 def case_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Country-days where a cumulative total fell, with the previous value and the drop.
+
+    These are the corrections the trend clamps to zero new cases.
+    """
     return ops.corrections(country_daily(spark, root))
 
 
 def first_report_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Per country: first report date, first date with a case and first with a death."""
     return ops.first_report_dates(country_daily(spark, root))
 
 
@@ -144,6 +171,7 @@ def map_snapshot(spark: SparkSession, root: str, as_of: str = "2020-10-30") -> D
 
 
 def map_history(spark: SparkSession, root: str) -> DataFrame:
+    """Case totals per country, date and coordinate pair, for every report date."""
     return ops.coordinate_totals(case_detail(spark, root))
 
 

@@ -41,10 +41,12 @@ def post_lines(spark: SparkSession, root: str, start: str | None = None,
 
 
 def parsed(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Parsed post lines (optionally of day folders ``[start, end]``)."""
     return parse_post_lines(post_lines(spark, root, start, end))
 
 
 def tagged(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Parsed post lines whose raw tag list lacks the ``None`` marker, tags lower-cased."""
     return keep_tagged(parsed(spark, root, start, end))
 
 
@@ -68,6 +70,10 @@ def posts_in_range(spark: SparkSession, root: str, start: str = "2020-10-22",
 
 
 def tagged_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts kept for the digests: a tag list without the ``None`` marker, lower-cased.
+
+    Unparseable lines drop (their tag list is NULL); repeated lines stay.
+    """
     return tagged(spark, root)
 
 
@@ -92,10 +98,18 @@ def hashtag_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Full word frequencies per folder date and country over tagged posts.
+
+    The top ten of these, by occurrences then word, are the digest's top words.
+    """
     return dg.word_frequencies(tagged(spark, root))
 
 
 def hashtag_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Full hashtag frequencies per folder date and country over tagged posts.
+
+    The top ten of these, by occurrences then tag, are the digest's top hashtags.
+    """
     return dg.hashtag_frequencies(tagged(spark, root))
 
 
@@ -112,6 +126,7 @@ def weekly_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def hashtag_days(spark: SparkSession, root: str) -> DataFrame:
+    """For each hashtag that reached a daily top-ten list: how often, where, when, best rank."""
     return dg.hashtag_days(digest_rows(spark, root))
 
 

@@ -48,6 +48,7 @@ def week_inputs(spark: SparkSession, root: str, as_of: str) -> tuple[DataFrame,
 
 
 def weekly_rows(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The week before ``as_of`` of case totals joined with post counts (the plan only)."""
     cases, posts = week_inputs(spark, root, as_of)
     return ops.join_signals(cases, posts)
 
@@ -68,14 +69,17 @@ def weekly_signals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 
 
 def leaderboard_confirmed(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Top 10 countries per day of the week, ranked by confirmed, showing confirmed."""
     return ops.leaderboard(weekly_rows(spark, root, as_of), "confirmed")
 
 
 def leaderboard_deaths(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Top 10 countries per day of the week, ranked by confirmed, showing deaths."""
     return ops.leaderboard(weekly_rows(spark, root, as_of), "deaths")
 
 
 def leaderboard_posts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Top 10 countries per day of the week, ranked by confirmed, showing post counts."""
     return ops.leaderboard(weekly_rows(spark, root, as_of), "post_count")
 
 

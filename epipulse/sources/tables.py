@@ -20,6 +20,7 @@ LINE_COLUMNS = ["path", "line_no", "line", "landed_at"]
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` inside the folder ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 
