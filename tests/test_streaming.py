@@ -118,3 +118,42 @@ def test_run_state_stream_and_messages_equal_batch(spark, scratch):
         state = run_streams.run_state_stream(spark, landing, out, ckpt)
     want = sorted(tuple(r) for r in run_ops.run_state(run_updates).collect())
     assert sorted(tuple(r) for r in state.collect()) == want
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Simulate a crash after the sink wrote its last batch but before the commit was recorded."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batches_change_nothing(spark, scratch):
+    wave1, wave2 = _posts_waves()
+    f = {k: os.path.join(scratch, k) for k in ("landing", "posts", "ck1", "counts", "ck2", "state", "ck3",
+                                                "ulanding")}
+    for wave in (wave1, wave2):
+        _land(spark, wave, f["landing"])
+        post_streams.ingest_new_posts(spark, f["landing"], f["posts"], f["ck1"])
+        post_streams.post_counts_stream(spark, f["landing"], f["counts"], f["ck2"])
+    for ck in (f["ck1"], f["ck2"]):
+        _forget_last_commit(ck)
+    posts_after = post_streams.ingest_new_posts(spark, f["landing"], f["posts"], f["ck1"]).posts
+    counts_after = post_streams.post_counts_stream(spark, f["landing"], f["counts"], f["ck2"])
+    batch = parse_post_lines(spark.createDataFrame(wave1 + wave2, LINE_SCHEMA))
+    assert sorted(tuple(r) for r in posts_after.collect()) == sorted(tuple(r) for r in batch.collect())
+    want = sorted((r["date"], r["country"], r["post_count"]) for r in post_digest(tagged_posts(batch)).collect())
+    assert sorted((r["date"], r["country"], r["post_count"]) for r in counts_after.collect()) == want
+
+    updates = spark.createDataFrame(
+        [(i, "2020-06-02", 1, s, float(i)) for i, s in enumerate(["SUBMITTED", "RUNNING", "SUBMITTED", "COMPLETED"])],
+        "seq long, date string, etl int, status string, submit_time double",
+    ).select(*[F.col(x.name).cast(x.dataType) if x.name in ("seq", "date", "etl", "status", "submit_time")
+               else F.lit(None).cast(x.dataType).alias(x.name) for x in run_streams.UPDATE_SCHEMA.fields])
+    for lo, hi in ((0, 1), (2, 3)):
+        updates.filter(F.col("seq").between(lo, hi)).write.mode("append").parquet(f["ulanding"])
+        run_streams.run_state_stream(spark, f["ulanding"], f["state"], f["ck3"])
+    _forget_last_commit(f["ck3"])
+    state = run_streams.run_state_stream(spark, f["ulanding"], f["state"], f["ck3"])
+    assert sorted(tuple(r) for r in state.collect()) == sorted(tuple(r) for r in run_ops.run_state(updates).collect())
