@@ -60,7 +60,10 @@ def epoch_text(seconds) -> Column:
 
     Computed arithmetically so the result does not depend on the session zone.
     """
-    whole = F.floor(_col(seconds)).cast("bigint")
+    secs = _col(seconds)
+    # Years 0001 to 9999 only; other values (and NaN) give NULL instead of an error.
+    in_range = (secs >= -62135596800) & (secs < 253402300800)
+    whole = F.floor(F.when(in_range, secs)).cast("bigint")
     days = F.floor(whole / 86400).cast("int")
     rest = whole - days.cast("bigint") * 86400
     day_text = F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")

@@ -128,7 +128,7 @@ def run_board(spark: SparkSession, state: DataFrame, start: str, end: str) -> Da
         F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date")
     )
     per_day = state.filter(F.col("date").between(start, end)).groupBy(
-        F.to_date("date").alias("date")
+        F.try_to_date(F.col("date")).alias("date")
     ).agg(*[F.max(F.when(F.col("etl") == j, F.col("status"))).alias(f"job{j}") for j in (1, 2, 3)])
     board = days.join(per_day, "date", "left")
     absent = F.lit("absent")
@@ -144,7 +144,7 @@ def run_board(spark: SparkSession, state: DataFrame, start: str, end: str) -> Da
 def runtime_stats(state: DataFrame) -> DataFrame:
     """Per job and month of data date: runs, completions, failures and runtimes of completions."""
     done = F.col("status") == COMPLETED
-    return state.groupBy("etl", month_start(F.to_date("date")).alias("month")).agg(
+    return state.groupBy("etl", month_start(F.try_to_date(F.col("date"))).alias("month")).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(done).alias("completed"),
         F.count_if(F.col("status") == FAILED).alias("failed"),

@@ -298,3 +298,18 @@ def test_parse_lines_types_groups_by_schema(spark):
     assert all(got[3][c] is None for c in ("id", "score", "day", "tag"))
     assert (got[4]["id"], got[4]["score"], got[4]["day"], got[4]["tag"]) == (9, 100.0, None, "\u0000b")
     assert "line" not in parse_lines(df, r"^(.*)$", "all string").columns
+
+
+def test_malformed_ledger_values_do_not_raise(spark):
+    from epipulse.functions.dates import epoch_text
+
+    df = spark.createDataFrame([(1e300,), (float("nan"),), (-1.5,), (0.0,), (None,)], "s double")
+    got = [r[0] for r in df.select(epoch_text(F.col("s"))).collect()]
+    assert got == [None, None, "1969-12-31 23:59:58", "1970-01-01 00:00:00", None]
+    # Invented ledger rows with a malformed date text.
+    u = _updates(spark, [{"seq": 1, "date": "2020-13-45", "etl": 1, "status": "COMPLETED", "app_runtime": 4},
+                         {"seq": 2, "date": "2020-06-02", "etl": 1, "status": "COMPLETED", "app_runtime": 6}])
+    stats = {r["month"]: r["runs"] for r in run_ops.runtime_stats(run_ops.run_state(u)).collect()}
+    assert stats == {None: 1, D(2020, 6, 1): 1}
+    board = run_ops.run_board(spark, run_ops.run_state(u), "2020-06-02", "2020-06-02").collect()
+    assert [(r["job1"], r["job2"], r["job3"]) for r in board] == [("COMPLETED", "absent", None)]
