@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "report_quality": cases.report_quality,
     "country_name_history": cases.country_name_history,
     "feed_overlap_daily": cases.feed_overlap_daily,
+    "reporting_coverage_daily": cases.reporting_coverage_daily,
     # posts
     "parse_post_lines": posts.parse_post_lines_query,
     "posts_in_range": posts.posts_in_range,

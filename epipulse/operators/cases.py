@@ -206,3 +206,36 @@ def union_batches(frames) -> DataFrame:
 def distinct_keys(df: DataFrame, cols=("country",)) -> DataFrame:
     """The distinct values of ``cols`` (for example, the countries that have posts)."""
     return df.select(*cols).distinct()
+
+
+def reporting_coverage(daily: DataFrame) -> DataFrame:
+    """Per report date: countries reporting, and those new or gone since the previous report date.
+
+    A country that stops reporting for a day makes world totals dip and its
+    own trend jump when it returns, so these counts explain many corrections.
+    The previous report date comes from the distinct dates (bounded by the
+    calendar); new and gone countries are found with anti-joins on
+    (country, date), so no country's history is gathered in one place.
+    """
+    present = daily.select("country", "date").distinct()
+    dates = present.select("date").distinct()
+    prev = dates.withColumn("prev_date", F.lag("date").over(Window.orderBy("date")))
+    keyed = present.join(prev, "date")
+    earlier = present.select("country", F.col("date").alias("prev_date"))
+    new = keyed.join(earlier, ["country", "prev_date"], "left_anti").groupBy("date").agg(
+        F.count(F.lit(1)).alias("new_countries")
+    )
+    later = present.select("country", F.col("date").alias("next_date"))
+    gone = (
+        present.join(prev.select(F.col("prev_date").alias("date"), F.col("date").alias("next_date"))
+                     .filter(F.col("date").isNotNull()), "date")
+        .join(later, ["country", "next_date"], "left_anti")
+        .groupBy(F.col("next_date").alias("date")).agg(F.count(F.lit(1)).alias("gone_countries"))
+    )
+    counts = present.groupBy("date").agg(F.count(F.lit(1)).alias("countries"))
+    out = counts.join(prev, "date").join(new, "date", "left").join(gone, "date", "left")
+    return out.select(
+        "date", "prev_date", "countries",
+        F.coalesce("new_countries", F.lit(0)).cast("bigint").alias("new_countries"),
+        F.coalesce("gone_countries", F.lit(0)).cast("bigint").alias("gone_countries"),
+    )

@@ -319,3 +319,8 @@ def feed_overlap_daily(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("detail_rows", F.lit(0)).alias("detail_rows"),
         (F.col("data_rows") - F.coalesce("detail_rows", F.lit(0))).alias("removed"),
     )
+
+
+def reporting_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per report date: countries reporting, and how many appeared or went silent since the previous date."""
+    return ops.reporting_coverage(country_daily(spark, root))

@@ -330,3 +330,16 @@ SELECT f.path, f.date, f.layout IS NOT NULL AS accepted, f.data_lines,
        CASE WHEN f.layout IS NOT NULL THEN coalesce(b.bad_counts, 0) END AS bad_counts,
        CASE WHEN f.layout IS NOT NULL THEN coalesce(b.unresolved, 0) END AS unresolved
 FROM files f LEFT JOIN bad b USING (path) LEFT JOIN dl USING (path)"""
+
+REPORTING_COVERAGE_DAILY_SQL = "WITH " + DETAIL_CTE + """,
+present AS (SELECT DISTINCT country, date FROM daily),
+dates AS (SELECT date, lag(date) OVER (ORDER BY date) AS prev_date FROM (SELECT DISTINCT date FROM present))
+SELECT d.date, d.prev_date,
+       CAST((SELECT count(*) FROM present p WHERE p.date = d.date) AS BIGINT) AS countries,
+       CAST((SELECT count(*) FROM present p WHERE p.date = d.date
+             AND NOT EXISTS (SELECT 1 FROM present q WHERE q.country = p.country AND q.date = d.prev_date))
+            AS BIGINT) AS new_countries,
+       CAST((SELECT count(*) FROM present p WHERE p.date = d.prev_date
+             AND NOT EXISTS (SELECT 1 FROM present q WHERE q.country = p.country AND q.date = d.date))
+            AS BIGINT) AS gone_countries
+FROM dates d"""

@@ -26,6 +26,7 @@ CASES = [
     ("late_report_audit", cases.late_report_audit, cases_sql.LATE_REPORT_AUDIT_SQL),
     ("country_name_history", cases.country_name_history, cases_sql.COUNTRY_NAME_HISTORY_SQL),
     ("feed_overlap_daily", cases.feed_overlap_daily, cases_sql.FEED_OVERLAP_DAILY_SQL),
+    ("reporting_coverage_daily", cases.reporting_coverage_daily, cases_sql.REPORTING_COVERAGE_DAILY_SQL),
 ]
 
 
