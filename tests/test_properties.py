@@ -118,3 +118,21 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert_same(runs.run_runtime_stats(spark, sf001), sf001, runs_sql.RUN_RUNTIME_STATS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_chart_matrix_cells_equal_leaderboard_values(spark, sf001):
+    for measure in ("confirmed", "post_count"):
+        board = {(r["date"], r["country"]): r[measure]
+                 for r in leaderboard(signals.weekly_rows(spark, sf001), measure).collect()}
+        matrix = signals.chart_matrix(spark, sf001, measure=measure)
+        cells = {}
+        for r in matrix.collect():
+            for country in matrix.columns[1:]:
+                if r[country] is not None:
+                    cells[(r["date"], country)] = r[country]
+        assert cells == {k: float(v) if measure == "confirmed" else v for k, v in board.items()}
+
+
+def test_weekly_to_database_rows_without_a_url(spark, sf001):
+    got = rows(signals.weekly_to_database(spark, sf001).drop("as_of"))
+    assert got == rows(signals.weekly_rows(spark, sf001))
