@@ -46,3 +46,25 @@ def test_dated_dirs_include_subfolders_and_skip_other_days(spark, scratch):
     lines = read_dated_dirs(spark, root, "2020-06-01", "2020-06-01")
     got = sorted((r["path"], r["line_no"]) for r in lines.collect())
     assert got == [("2020/06/01/a.txt", 0), ("2020/06/01/a.txt", 1), ("2020/06/01/late/b.txt", 0)]
+
+
+def test_report_files_read_back_like_the_line_table(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from epipulse.plans.cases import report_lines
+
+    table = report_lines(spark, sf001, "2020-10-20", "2020-10-22")
+    by_path = {}
+    for r in table.collect():
+        by_path.setdefault(r["path"], []).append((r["line_no"], r["line"]))
+    root = os.path.join(scratch, "landed")
+    for path, lines in by_path.items():
+        _write(os.path.join(root, path), "\n".join(line for _, line in sorted(lines)) + "\n")
+    files = read_daily_reports(spark, root, "2020-10-20", "2020-10-22")
+    # The text reader drops a leading byte-order mark, which the layout check ignores anyway.
+    want = sorted((p, n, line.lstrip("﻿") if n == 0 else line) for p, ls in by_path.items() for n, line in ls)
+    assert sorted((r["path"], r["line_no"], r["line"]) for r in files.collect()) == want
+    def layouts(df):
+        return sorted((r["path"], r["layout"]) for r in report_files(df).collect())
+
+    assert layouts(files) == layouts(table.withColumn("landed_at", F.current_timestamp()))
