@@ -68,3 +68,18 @@ def test_report_files_read_back_like_the_line_table(spark, sf001, scratch):
         return sorted((r["path"], r["layout"]) for r in report_files(df).collect())
 
     assert layouts(files) == layouts(table.withColumn("landed_at", F.current_timestamp()))
+
+
+def test_post_folders_read_back_like_the_line_table(spark, sf001, scratch):
+    from epipulse.plans.posts import post_lines
+
+    table = post_lines(spark, sf001, "2020-10-22", "2020-10-23")
+    by_path = {}
+    for r in table.collect():
+        by_path.setdefault(r["path"], []).append((r["line_no"], r["line"]))
+    root = os.path.join(scratch, "posts")
+    for path, lines in by_path.items():
+        _write(os.path.join(root, path), "\n".join(line for _, line in sorted(lines)) + "\n")
+    files = read_dated_dirs(spark, root, "2020-10-22", "2020-10-23")
+    want = sorted((p, n, line) for p, ls in by_path.items() for n, line in ls)
+    assert want and sorted((r["path"], r["line_no"], r["line"]) for r in files.collect()) == want
