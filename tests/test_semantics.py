@@ -7,6 +7,7 @@ ledger entries.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -313,3 +314,26 @@ def test_malformed_ledger_values_do_not_raise(spark):
     assert stats == {None: 1, D(2020, 6, 1): 1}
     board = run_ops.run_board(spark, run_ops.run_state(u), "2020-06-02", "2020-06-02").collect()
     assert [(r["job1"], r["job2"], r["job3"]) for r in board] == [("COMPLETED", "absent", None)]
+
+
+def _count_rule(text):
+    """The count rule stated in plain Python: sign, digits, optional dot and digits; truncate."""
+    if text is None:
+        return None
+    t = text.strip(" ")
+    m = re.fullmatch(r"([+-]?)([0-9]*)(?:\.([0-9]*))?", t)
+    if not m or not (m.group(2) or m.group(3)):
+        return None
+    value = int(m.group(1) + (m.group(2) or "0"))
+    return value if -2**31 <= value < 2**31 else None
+
+
+def test_count_cast_matches_plain_rule_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    pieces = ["", "+", "-", "0", "7", "12", "2147483647", "2147483648", "99999999999", ".", ".5", "e3", " ", "x"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 4))) for _ in range(3000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(count_int(F.col("t"))).collect()]
+    assert got == [_count_rule(t) for t in texts]
