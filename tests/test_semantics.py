@@ -337,3 +337,27 @@ def test_count_cast_matches_plain_rule_on_random_text(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(count_int(F.col("t"))).collect()]
     assert got == [_count_rule(t) for t in texts]
+
+
+def _percent_rule(d, c):
+    """deaths / confirmed * 100 in double, rounded half up from the exact double; 0 when undefined or >= 1000."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if d is None or c is None or c == 0:
+        return Decimal("0.00")
+    v = Decimal(d / c * 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return v if abs(v) < 1000 else Decimal("0.00")
+
+
+def test_percent_matches_exact_rounding_on_random_pairs(spark):
+    import random
+
+    rng = random.Random(11)
+    pairs = []
+    for _ in range(3000):
+        c = rng.choice([rng.randint(1, 10**6), 2 ** rng.randint(0, 12) * 5 ** rng.randint(0, 6), 0, None])
+        d = None if rng.random() < 0.02 else rng.randint(0, (c or 10) * 2 if rng.random() < 0.1 else (c or 10) // 5 + 1)
+        pairs.append((d, c))
+    df = spark.createDataFrame(pairs, "d bigint, c bigint")
+    got = [r[0] for r in df.select(safe_percent(F.col("d"), F.col("c"))).collect()]
+    assert got == [_percent_rule(d, c) for d, c in pairs]
