@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from epipulse.llm.frames import corpus_table
 
 SEED_WORDS = 5
-COVERAGE = 0.6
+COVERAGE = 0.5
 # Benchmark text that is compared with the corpus in one pass; a larger benchmark takes several.
 BLOCK_BYTES = 32 * 1024 * 1024
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -92,13 +92,14 @@ class Seeds:
     def matches(self, text: str) -> Iterator[tuple[int, float]]:
         """Items that share a seed with ``text``, with the share of their words that it covers."""
         get = self.vocabulary.get
-        ids = np.array([get(w, -1) for w in words_of(text)], dtype=np.int64)
+        words = words_of(text)
+        ids = np.fromiter((get(w, -1) for w in words), dtype=np.int64, count=len(words))
         seen: set[int] = set()
         for length in self.lengths:
             hashes = run_hashes(ids + 1, length)
-            first = np.searchsorted(self.hashes, hashes, "left")
-            last = np.searchsorted(self.hashes, hashes, "right")
-            for a, b in {(a, b) for a, b in zip(first[first < last].tolist(), last[first < last].tolist())}:
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            for h in np.unique(hashes[self.hashes[at] == hashes]):
+                a, b = np.searchsorted(self.hashes, h, "left"), np.searchsorted(self.hashes, h, "right")
                 seen.update(self.of[a:b].tolist())
         for i in sorted(seen):
             key, item = self.items[i]
