@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipulse.llm.frames import corpus_table
+from epipulse.llm.frames import broadcast_if_small, corpus_table, stored
 
 # Labelled rows that training reads: so many per language, and so many characters of each.
 ROWS_PER_LANGUAGE = 400
@@ -184,11 +184,16 @@ def trained(labelled: DataFrame, text: str = "text", lang: str = "lang", order:
     Rows without text or language are not used.  Without any labelled row the
     network knows no language.
     """
-    body = F.left(F.col(text), F.lit(EXCERPT))
+    named = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), (order if order is not None else F.xxhash64(text)).alias("order"))
+    # A share of each language that holds several times the rows wanted, so that ranking them stays small.
+    share = named.groupBy(F.col("lang").alias("of")).agg((F.lit(8.0 * ROWS_PER_LANGUAGE) / F.count(F.lit(1))).alias("share"))
+    share = broadcast_if_small(stored(share, "languages"))
+    body = F.left("text", F.lit(EXCERPT))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "body"))
     rows = (
-        labelled.select(body.alias("body"), F.col(lang).alias("lang"), (order if order is not None else F.xxhash64(text)).alias("order"))
-        .where("lang IS NOT NULL AND body IS NOT NULL")
+        named.join(share, F.col("lang") == F.col("of"))
+        .where(F.pmod("order", F.lit(1_000_000)) < F.col("share") * 1_000_000)
+        .select(body.alias("body"), "lang", "order").where("lang IS NOT NULL AND body IS NOT NULL")
         .withColumn("turn", turn).where(F.col("turn") <= ROWS_PER_LANGUAGE).orderBy("lang", "turn").collect()
     )
     languages = sorted({r["lang"] for r in rows})
