@@ -69,20 +69,29 @@ def post_digest(tagged: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def post_counts(tagged: DataFrame) -> DataFrame:
+    """Number of posts per (country, date); no text is split."""
+    return tagged.groupBy("country", "date").agg(F.count(F.lit(1)).cast("int").alias("post_count"))
+
+
 def token_frequencies(tagged: DataFrame, tokens: Column, name: str,
                       by=("date", "country")) -> DataFrame:
     """Full frequencies per (by, token): occurrences and number of posts containing it.
 
-    A token's first occurrence in its post is found with ``array_position``,
-    so both counts come from one aggregation without a per-post shuffle.
+    Each post's tokens are sorted once; a token that differs from its
+    neighbour is the first of its kind, so both counts come from one
+    aggregation without a per-post shuffle.
     """
-    exploded = tagged.select(*by, tokens.alias("_tokens")).select(
-        *by, "_tokens", F.posexplode("_tokens").alias("_pos", name)
-    ).filter(F.col(name) != "")
-    first = F.array_position(F.col("_tokens"), F.col(name)) == F.col("_pos") + 1
-    return exploded.groupBy(*by, name).agg(
+    def marked(ordered: Column) -> Column:
+        return F.transform(ordered, lambda t, i: F.struct(
+            t.alias("token"), F.coalesce(F.get(ordered, i - 1) != t, F.lit(True)).alias("first")))
+
+    # The one-element array binds the sorted tokens, so they are sorted once per post.
+    found = F.flatten(F.transform(F.array(F.array_sort(nonempty(tokens))), marked))
+    exploded = tagged.select(*by, F.explode(found).alias("_t"))
+    return exploded.groupBy(*by, F.col("_t.token").alias(name)).agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.count_if(first).alias("posts"),
+        F.count_if(F.col("_t.first")).alias("posts"),
     )
 
 

@@ -2,31 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, by, col: str, name: str, rsd: float = 0.01,
-                    exact_below: int = 2000) -> DataFrame:
-    """Distinct non-NULL ``col`` values per group: a sketch for large groups, exact for small.
+def distinct_estimate(col: str, precision: int = 14) -> Column:
+    """Aggregate: the estimated number of distinct non-NULL values of ``col``, 0 without any.
 
-    HyperLogLog++ registers are merged map-side, so a hot group costs one
-    sketch per task.  In a tiny group one register collision is already a
-    large relative error (7 for 8 values), so groups whose estimate is below
-    ``exact_below`` are counted again exactly: a distinct on (group, value)
-    restricted to those groups, whose size is bounded by
-    ``exact_below`` values per group.  Above it the sketch's standard error
-    (``rsd``) is far inside a 5% bound.
+    The sketch keeps small sets as they are and merges map-side, so a hot group
+    costs one sketch per task; its standard error is under 1%.
     """
-    by = list(by)
-    est = df.groupBy(*by).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*by)
-    exact = (
-        df.join(small, by, "left_semi").select(*by, col).distinct()
-        .groupBy(*by).agg(F.count(col).alias("_exact"))
-    )
-    out = est.join(exact, by, "left")
-    return out.select(*by, F.coalesce("_exact", "_est").cast("double").alias(name))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, precision)).cast("double")
 
 
 def heavy_hitters(tokens: DataFrame, by, token: str, share: float = 0.01) -> DataFrame:
@@ -37,7 +23,7 @@ def heavy_hitters(tokens: DataFrame, by, token: str, share: float = 0.01) -> Dat
     threshold decides membership exactly.
     """
     counts = tokens.groupBy(*by, token).agg(F.count(F.lit(1)).alias("est_count"))
-    totals = tokens.groupBy(*by).agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy(*by).agg(F.sum("est_count").alias("_total"))
     joined = counts.join(totals, list(by))
     return joined.filter(F.col("est_count") >= F.col("_total") * share).select(
         *by, token, "est_count", (F.col("est_count") / F.col("_total")).alias("share")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import time
 from dataclasses import dataclass
@@ -16,9 +17,13 @@ from epipulse.plans import cases, posts, signals
 from epipulse.plans.signals import write_weekly
 from epipulse.session import job_folder, path_exists
 from epipulse.sources import tables
+from epipulse.sources.sinks import day_range
 
 SPAN_START, SPAN_END = "2020-01-22", "2021-03-31"
 
+log = logging.getLogger(__name__)
+
+
 def backfill_range(spark: SparkSession, root: str, start: str = SPAN_START, end: str = SPAN_END,
                    out: str | None = None) -> DataFrame:
     """Rebuild case tables, daily digests and every Wednesday's weekly rows for ``[start, end]``.
@@ -32,10 +37,11 @@ def backfill_range(spark: SparkSession, root: str, start: str = SPAN_START, end:
     """
     out = out or job_folder(spark, "backfill_range")
     codes, aliases = cases.country_tables(spark, root)
-    cases.load_case_reports(spark, cases.report_lines(spark, root, start, end), codes, aliases, out)
-    posts.write_digest(spark, posts.digest_rows(spark, root, start, end), os.path.join(out, "post_digest"))
+    days = day_range(start, end)
+    cases.load_case_reports(spark, cases.report_lines(spark, root, start, end), codes, aliases, out, days)
+    posts.write_digest(spark, posts.digest_rows(spark, root, start, end), os.path.join(out, "post_digest"), days)
     weekly = signals.weekly_history(spark, root, start, end)
-    stored = write_weekly(spark, weekly, os.path.join(out, "weekly"))
+    stored = write_weekly(spark, weekly, os.path.join(out, "weekly"), [d for d in days if d.weekday() == 2])
     return stored.select("as_of", "country", "date", "post_count", "confirmed", "deaths", "recovered")
 
 
@@ -77,14 +83,15 @@ def ledger(spark: SparkSession, root: str, appended: str) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, root: str, etl: int, date: str, out: str) -> None:
+    days = day_range(date, date)
     if etl == 1:
         codes, aliases = cases.country_tables(spark, root)
-        cases.load_case_reports(spark, cases.report_lines(spark, root, date, date), codes, aliases, out)
+        cases.load_case_reports(spark, cases.report_lines(spark, root, date, date), codes, aliases, out, days)
     elif etl == 2:
-        posts.write_digest(spark, posts.digest_rows(spark, root, date, date), os.path.join(out, "post_digest"))
+        posts.write_digest(spark, posts.digest_rows(spark, root, date, date), os.path.join(out, "post_digest"), days)
     else:
         rows = signals.weekly_rows(spark, root, date).withColumn("as_of", F.lit(date).cast("date"))
-        write_weekly(spark, rows, os.path.join(out, "weekly"))
+        write_weekly(spark, rows, os.path.join(out, "weekly"), days)
 
 
 def daily_run(spark: SparkSession, root: str, date: str = "2020-10-28", out: str | None = None,
@@ -95,8 +102,9 @@ def daily_run(spark: SparkSession, root: str, date: str = "2020-10-28", out: str
     join) on Wednesdays.  A job is skipped when its current status is
     COMPLETED, or SUBMITTED/RUNNING on a step the cluster still reports as
     PENDING or RUNNING.  Otherwise it runs, replacing its outputs for the
-    date, and SUBMITTED, RUNNING and COMPLETED or FAILED updates are appended
-    to the ledger; a new SUBMITTED after an unfinished one records the
+    date.  SUBMITTED and RUNNING updates are appended to the ledger before the
+    job starts and COMPLETED or FAILED when it ends, so a second run sees it at
+    work and a crash leaves a trace; a new SUBMITTED after an unfinished one records the
     earlier submit time in the folded state.
     """
     out = out or job_folder(spark, "daily_run")
@@ -114,8 +122,20 @@ def daily_run(spark: SparkSession, root: str, date: str = "2020-10-28", out: str
         ).collect()
     }
     next_seq = (updates.agg(F.max("seq")).first()[0] or 0) + 1
-    clock = now if now is not None else time.time()
-    decisions, new_updates = [], []
+    began = time.time()
+    decisions = []
+
+    def clock() -> float:
+        return time.time() if now is None else now + time.time() - began
+
+    def record(seq: int, etl: int, *changes: dict) -> None:
+        """Append one ledger update per change, numbered from ``seq``."""
+        written = dt.datetime.fromtimestamp(clock(), dt.timezone.utc).replace(tzinfo=None)
+        blank = dict.fromkeys(LEDGER_SCHEMA.fieldNames())
+        rows = [{**blank, **c, "seq": seq + i, "date": date, "etl": etl, "written_at": written}
+                for i, c in enumerate(changes)]
+        spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(appended)
+
     for etl in jobs:
         row = current.get(etl)
         status = row["status"] if row else None
@@ -125,27 +145,21 @@ def daily_run(spark: SparkSession, root: str, date: str = "2020-10-28", out: str
         if status in run_ops.LIVE and row["step_state"] in run_ops.LIVE_STEP_STATES:
             decisions.append(Decision(etl, "skipped_live", status))
             continue
-        started = time.time()
+        started = clock()
+        record(next_seq, etl,
+               {"status": run_ops.SUBMITTED, "cluster_id": spark.sparkContext.master,
+                "step_id": f"s-{date}-{etl}-{next_seq}", "submit_time": started},
+               {"status": run_ops.RUNNING, "app_id": spark.sparkContext.applicationId, "app_starttime": started,
+                "user": user, "queue": spark.sparkContext.getConf().get("spark.yarn.queue", "default")})
         try:
             _run_job(spark, root, etl, date, out)
             outcome = run_ops.COMPLETED
-        except Exception:  # a failed job is recorded in the ledger, not raised
+        except Exception:  # a failed job is logged and recorded in the ledger, and the others still run
+            log.exception("job %s of %s failed", etl, date)
             outcome = run_ops.FAILED
-        runtime = int(time.time() - started)
-        step = f"s-{date}-{etl}-{next_seq}"
-        base = {f.name: None for f in LEDGER_SCHEMA.fields}
-        written = dt.datetime.fromtimestamp(clock, dt.timezone.utc).replace(tzinfo=None)
-        for offset, upd in enumerate([
-            {"status": run_ops.SUBMITTED, "cluster_id": "local", "step_id": step, "submit_time": clock},
-            {"status": run_ops.RUNNING, "app_id": spark.sparkContext.applicationId,
-             "app_starttime": clock, "user": user, "queue": "default"},
-            {"status": outcome, "app_endtime": clock + runtime, "app_runtime": runtime},
-        ]):
-            new_updates.append({**base, **upd, "seq": next_seq + offset, "date": date, "etl": etl,
-                                "written_at": written})
+        ended = clock()
+        record(next_seq + 2, etl, {"status": outcome, "app_endtime": ended, "app_runtime": int(ended - started)})
         next_seq += 3
         decisions.append(Decision(etl, "ran", outcome))
-    if new_updates:
-        spark.createDataFrame(new_updates, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(appended)
     day = dt.date.fromisoformat(date)
     return spark.createDataFrame([(day, d.etl, d.action, d.status) for d in decisions], RESULT_SCHEMA)

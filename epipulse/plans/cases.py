@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import datetime as dt
 import os
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from epipulse.operators import cases as ops
 from epipulse.operators.countries import CountryLookups, name_resolution, resolve_column
 from epipulse.sources import tables
 from epipulse.sources.reports import clean_line, conform_rows, report_files
-from epipulse.sources.sinks import read_partitioned, with_date_parts, write_partitioned
+from epipulse.sources.sinks import day_range, days_of, read_partitioned, replace_days
 from epipulse.session import job_folder
 
 DETAIL_SCHEMA = T.StructType([
@@ -50,13 +53,16 @@ def report_lines(spark: SparkSession, root: str, start: str | None = None,
     """Landed report lines, optionally only of files dated ``[start, end]``."""
     cols = ["path", "line_no", "line"] + (["landed_at"] if landed else [])
     lines = tables.read_table(spark, root, tables.REPORT_LINES).select(*cols)
+    if start and end and len(days := day_range(start, end)) <= 31:
+        # The date is in the file name: in this form the test reaches the Parquet scan.
+        lines = lines.filter(reduce(or_, [F.col("path").endswith(f"{d:%m-%d-%Y}.csv") for d in days]))
     if start or end:
         d = report_date(F.col("path"))
         if start:
             lines = lines.filter(d >= F.lit(start).cast("date"))
         if end:
             lines = lines.filter(d <= F.lit(end).cast("date"))
-    return tables.spread(lines)
+    return lines
 
 
 def country_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -245,11 +251,11 @@ class CaseLoad:
 
 
 def load_case_reports(spark: SparkSession, lines: DataFrame, codes: DataFrame,
-                      aliases: DataFrame, out: str) -> CaseLoad:
-    """Write case_detail and case_daily for every report date found in ``lines``.
+                      aliases: DataFrame, out: str, days: list[dt.date] | None = None) -> CaseLoad:
+    """Write case_detail and case_daily for ``days``: every report date in ``lines`` by default.
 
-    Both tables are stored by ``month``/``day`` and written with dynamic
-    partition overwrite: loading a date again replaces that date's rows.
+    Both tables are stored by ``month``/``day``: loading a date again replaces
+    that date's rows, also when its files are now rejected.
     Files with an unknown header are left out and listed in ``rejected``.
     """
     files = report_files(lines)
@@ -257,12 +263,11 @@ def load_case_reports(spark: SparkSession, lines: DataFrame, codes: DataFrame,
     resolved = resolve_column(conform_rows(lines), codes, aliases)
     detail = ops.type_detail(resolved)
     detail_path, daily_path = os.path.join(out, "case_detail"), os.path.join(out, "case_daily")
-    write_partitioned(with_date_parts(detail), detail_path)
-
-    dates = files.filter("accepted").select("date").distinct()
-    stored = read_partitioned(spark, detail_path, DETAIL_SCHEMA).join(dates, "date", "left_semi")
-    write_partitioned(with_date_parts(ops.country_totals(stored)), daily_path)
-    totals = read_partitioned(spark, daily_path, DAILY_SCHEMA).join(dates, "date", "left_semi")
+    days = days if days is not None else days_of(files)
+    replace_days(detail, days, detail_path)
+    stored = read_partitioned(spark, detail_path, DETAIL_SCHEMA).where(F.col("date").isin(days))
+    replace_days(ops.country_totals(stored), days, daily_path)
+    totals = read_partitioned(spark, daily_path, DAILY_SCHEMA).where(F.col("date").isin(days))
     return CaseLoad(
         detail=stored.select(*ops.DETAIL_COLUMNS),
         totals=totals.select("country", "date", *ops.MEASURES),
@@ -275,7 +280,8 @@ def case_report_load(spark: SparkSession, root: str, out: str | None = None,
     """Load report files (optionally of ``[start, end]``) into stored tables; return the detail."""
     out = out or job_folder(spark, "case_report_load")
     codes, aliases = country_tables(spark, root)
-    return load_case_reports(spark, report_lines(spark, root, start, end), codes, aliases, out).detail
+    days = day_range(start, end) if start and end else None
+    return load_case_reports(spark, report_lines(spark, root, start, end), codes, aliases, out, days).detail
 
 
 def country_name_history(spark: SparkSession, root: str) -> DataFrame:

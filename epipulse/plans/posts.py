@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from epipulse.session import job_folder
 from epipulse.sources import tables
 from epipulse.sources.posts import NO_TAGS_MARKER, in_folder_range, parse_post_lines
 from epipulse.sources.posts import tagged_posts as keep_tagged
-from epipulse.sources.sinks import read_partitioned, with_date_parts, write_partitioned
+from epipulse.sources.sinks import day_range, days_of, read_partitioned, replace_days
 
 DIGEST_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
@@ -37,7 +38,7 @@ def post_lines(spark: SparkSession, root: str, start: str | None = None,
     lines = tables.read_table(spark, root, tables.POST_LINES).select(*cols)
     if start and end:
         lines = in_folder_range(lines, start, end)
-    return tables.spread(lines)
+    return lines
 
 
 def parsed(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -56,6 +57,17 @@ def digest_rows(spark: SparkSession, root: str, start: str | None = None,
     return dg.post_digest(tagged(spark, root, start, end), k)
 
 
+def post_counts(spark: SparkSession, root: str, start: str | None = None,
+                end: str | None = None) -> DataFrame:
+    """Per (country, folder date): the number of tagged posts (the plan only)."""
+    return dg.post_counts(tagged(spark, root, start, end))
+
+
+def hashtag_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Per (country, folder date): the top hashtags; words are not split (the plan only)."""
+    return dg.digest(tagged(spark, root), ["country", "date"], words=False)
+
+
 # ------------------------------------------------------------------ queries
 
 def parse_post_lines_query(spark: SparkSession, root: str) -> DataFrame:
@@ -81,20 +93,23 @@ def post_digest_daily(spark: SparkSession, root: str, out: str | None = None,
                       start: str | None = None, end: str | None = None) -> DataFrame:
     """Write the daily digest, replacing the rows of its dates, and return what was stored."""
     out = out or os.path.join(job_folder(spark, "post_digest_daily"), "post_digest")
-    return write_digest(spark, digest_rows(spark, root, start, end), out)
+    if start and end:
+        days = day_range(start, end)
+    else:
+        days = days_of(post_lines(spark, root).select(folder_date(F.col("path")).alias("date")))
+    return write_digest(spark, digest_rows(spark, root, start, end), out, days)
 
 
-def write_digest(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Store digest rows by month/day with dynamic overwrite; returns the stored rows of those dates."""
-    write_partitioned(with_date_parts(rows), path)
-    dates = rows.select("date").distinct()
-    stored = read_partitioned(spark, path, DIGEST_SCHEMA).join(dates, "date", "left_semi")
+def write_digest(spark: SparkSession, rows: DataFrame, path: str, days: list[dt.date]) -> DataFrame:
+    """Store digest rows as all there is for ``days``; returns the stored rows of those days."""
+    replace_days(rows, days, path)
+    stored = read_partitioned(spark, path, DIGEST_SCHEMA).where(F.col("date").isin(days))
     return stored.select("country", "date", "post_count", "top_words", "top_hashtags")
 
 
 def hashtag_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per element of the daily top-hashtag lists of two-letter countries."""
-    return dg.unnest_ranked(valid_country(digest_rows(spark, root), "alpha2"))
+    return dg.unnest_ranked(valid_country(hashtag_digest(spark, root), "alpha2"))
 
 
 def word_counts_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +142,7 @@ def weekly_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def hashtag_days(spark: SparkSession, root: str) -> DataFrame:
     """For each hashtag that reached a daily top-ten list: how often, where, when, best rank."""
-    return dg.hashtag_days(digest_rows(spark, root))
+    return dg.hashtag_days(hashtag_digest(spark, root))
 
 
 def post_volume_daily(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -146,7 +161,7 @@ def post_volume_daily(spark: SparkSession, root: str, quarantine: str | None = N
         F.count_if(unmatched).alias("unmatched"),
         F.count_if(tagged_row).alias("tagged"),
         F.count_distinct("id").alias("distinct_ids"),
-        (F.count(F.lit(1)) - F.count_distinct("line")).alias("repeated_lines"),
+        (F.count(F.lit(1)) - F.count_distinct(F.unhex(F.sha2("line", 256)))).alias("repeated_lines"),
     )
 
 
@@ -170,16 +185,15 @@ def approx_distinct_posts_daily(spark: SparkSession, root: str) -> DataFrame:
     """Exact tagged line counts and approximate distinct post ids per (date, country)."""
     posts = parsed(spark, root)
     kept = posts.filter(F.col("hashtags").isNotNull() & ~F.col("hashtags").contains(NO_TAGS_MARKER))
-    lines = kept.groupBy("date", "country").agg(F.count(F.lit(1)).alias("lines"))
-    ids = sketches.approx_distinct(kept, ["date", "country"], "id", "distinct_posts")
-    return lines.join(ids, ["date", "country"]).select("date", "country", "lines", "distinct_posts")
+    return kept.groupBy("date", "country").agg(
+        F.count(F.lit(1)).alias("lines"), sketches.distinct_estimate("id").alias("distinct_posts"))
 
 
 def approx_distinct_words_daily(spark: SparkSession, root: str) -> DataFrame:
     """Approximate vocabulary size per (date, country); groups without words give 0."""
     t = tagged(spark, root)
     words = t.select("date", "country", F.explode_outer(dg.nonempty(word_tokens(F.col("tweet")))).alias("word"))
-    return sketches.approx_distinct(words, ["date", "country"], "word", "distinct_words", rsd=0.01)
+    return words.groupBy("date", "country").agg(sketches.distinct_estimate("word").alias("distinct_words"))
 
 
 def approx_top_hashtags(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:

@@ -7,7 +7,7 @@ SQL applies those two rules before DuckDB's per-character ``lower``.
 """
 
 # The post line pattern, quoted for a SQL string literal.
-_PATTERN = r"^(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]$".replace("'", "''")
+_PATTERN = r"(?s)^(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]\z".replace("'", "''")
 
 
 def _lower(x: str) -> str:

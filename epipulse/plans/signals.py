@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql import types as T
 from epipulse.operators import cases as case_ops
 from epipulse.operators import signals as ops
 from epipulse.plans.cases import country_daily
-from epipulse.plans.posts import digest_rows
+from epipulse.plans.posts import post_counts
 from epipulse.session import job_folder
-from epipulse.sources.sinks import read_partitioned, write_jdbc
+from epipulse.sources.sinks import blank_rows, day_range, read_partitioned, write_jdbc
 
 # Default reporting week: the Wednesday whose week ends on 2020-10-27.
 DEFAULT_AS_OF = "2020-10-28"
@@ -32,18 +33,21 @@ WEEKLY_SCHEMA = T.StructType([
 ])
 
 
-def write_weekly(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Store weekly rows by ``as_of``, replacing the weeks present; returns the stored rows."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path)
-    weeks = rows.select("as_of").distinct()
-    return read_partitioned(spark, path, WEEKLY_SCHEMA).join(weeks, "as_of", "left_semi")
+def write_weekly(spark: SparkSession, rows: DataFrame, path: str, weeks: list[dt.date]) -> DataFrame:
+    """Store rows by ``as_of`` as all that the table holds for ``weeks``; returns the stored rows."""
+    old = read_partitioned(spark, path, WEEKLY_SCHEMA).where(F.col("as_of").isin(weeks))
+    emptied = [r[0] for r in old.select("as_of").distinct().collect()]  # at most one row per week
+    for part in ([blank_rows(spark, rows.schema, "as_of", emptied)] if emptied else []) + [rows]:
+        part.repartition("as_of").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "as_of").parquet(path)
+    return read_partitioned(spark, path, WEEKLY_SCHEMA).where(F.col("as_of").isin(weeks))
 
 
 def week_inputs(spark: SparkSession, root: str, as_of: str) -> tuple[DataFrame, DataFrame]:
     """Case totals and post digest of the week before ``as_of``; only that week is read."""
     start, end = ops.week_bounds(as_of)
     cases = ops.trailing_days(country_daily(spark, root, start, end), as_of)
-    posts = ops.valid_country(ops.trailing_days(digest_rows(spark, root, start, end), as_of))
+    posts = ops.valid_country(ops.trailing_days(post_counts(spark, root, start, end), as_of))
     return cases, posts
 
 
@@ -62,8 +66,7 @@ def weekly_signals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     """
     out = out or os.path.join(job_folder(spark, "weekly_signals"), "weekly")
     rows = weekly_rows(spark, root, as_of).withColumn("as_of", F.lit(as_of).cast("date"))
-    stored = write_weekly(spark, rows.coalesce(1), out)
-    return stored.filter(F.col("as_of") == F.lit(as_of).cast("date")).select(
+    return write_weekly(spark, rows, out, day_range(as_of, as_of)).select(
         "country", "date", "post_count", "confirmed", "deaths", "recovered"
     )
 
@@ -92,7 +95,7 @@ def weekly_join_gaps(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 def daily_signals(spark: SparkSession, root: str) -> DataFrame:
     """Daily new cases and deaths joined with the day's post count, over the whole history."""
     trend = case_ops.case_trend(country_daily(spark, root))
-    posts = ops.valid_country(digest_rows(spark, root)).select("country", "date", "post_count")
+    posts = ops.valid_country(post_counts(spark, root)).select("country", "date", "post_count")
     return trend.join(posts, ["country", "date"]).select(
         "country", "date", "post_count", "confirmed", "new_cases", "new_deaths"
     )
@@ -115,7 +118,7 @@ def weekly_history(spark: SparkSession, root: str, start: str = SPAN_START,
     """
     first_day, last_day = ops.week_bounds(start)[0], ops.week_bounds(end)[1]
     cases = country_daily(spark, root, first_day, last_day)
-    posts = ops.valid_country(digest_rows(spark, root, first_day, last_day))
+    posts = ops.valid_country(post_counts(spark, root, first_day, last_day))
     joined = ops.join_signals(cases, posts).withColumn("as_of", next_wednesday(F.col("date")))
     in_span = F.col("as_of").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     return joined.filter(in_span).select(

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from epipulse.functions.dates import folder_date, folder_prefix
 from epipulse.sources.lines import parse_lines
 
-# The line pattern of a post record; groups are lazy and the match is anchored.
-POST_LINE_PATTERN = r"^(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]$"
+# The line pattern of a post record; groups are lazy, a dot also matches line
+# separators within a text, and the match ends where the line does.
+POST_LINE_PATTERN = r"(?s)^(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]\z"
 
 # Parsed post columns, in output order.
 POST_COLUMNS = [

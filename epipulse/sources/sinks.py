@@ -7,9 +7,11 @@ rerun of a day replaces exactly that day's files and never duplicates rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from epipulse.session import path_exists
 
@@ -38,6 +40,41 @@ def write_partitioned(df: DataFrame, path: str, by=("month", "day"), mode: str =
         writer.parquet(path)
 
 
+def day_range(start: str, end: str) -> list[dt.date]:
+    """The days from ``start`` to ``end`` (ISO dates, inclusive)."""
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def days_of(dates: DataFrame) -> list[dt.date]:
+    """The distinct days in a ``date`` column: as many as the calendar has, however large the input."""
+    return sorted(r[0] for r in dates.select("date").where("date IS NOT NULL").distinct().collect())
+
+
+def blank_rows(spark: SparkSession, schema: StructType, column: str, days: list[dt.date]) -> DataFrame:
+    """A row for each day, NULL in all columns but ``column``."""
+    return spark.createDataFrame([(d,) for d in days], "_value date").select(*[
+        F.col("_value").alias(f.name) if f.name == column else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema])
+
+
+def replace_days(rows: DataFrame, days: list[dt.date], path: str) -> None:
+    """Store ``rows`` by month and day as all that the table holds for ``days``.
+
+    Dynamic overwrite replaces only partitions that receive a row.  So the days
+    that the table holds already are emptied first, by a blank row each, which
+    :func:`read_partitioned` leaves out; a run that breaks off leaves them empty
+    until it is repeated, never half old.
+    """
+    spark = rows.sparkSession
+    stored = StructType([StructField("date", DateType()), StructField("month", StringType()), StructField("day", StringType())])
+    old = days_of(read_partitioned(spark, path, stored).where(F.col("date").isin(days)))
+    if old:
+        dated = rows.withColumn("_day", F.col("date"))
+        write_partitioned(with_date_parts(blank_rows(spark, dated.schema, "_day", old), "_day").drop("_day"), path)
+    write_partitioned(with_date_parts(rows), path)
+
+
 def write_compact(df: DataFrame, path: str, files: int = 1, mode: str = "append") -> None:
     """Write a small result as ``files`` unpartitioned Parquet files per run."""
     df.repartition(files).write.mode(mode).parquet(path)
@@ -46,12 +83,13 @@ def write_compact(df: DataFrame, path: str, files: int = 1, mode: str = "append"
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored output with an explicit schema, so ``day='05'`` stays text.
 
-    A table that was never written (an empty result writes no files) reads as
+    Every stored table has a ``date``; rows without one only mark a partition
+    as replaced and are left out.  A table that was never written (an empty result writes no files) reads as
     no rows of the same schema.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).where("date IS NOT NULL")
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

@@ -50,30 +50,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
-
-
-# Inputs up to this size may be dealt out to all cores; larger ones keep
-# their scan partitioning.  Spread partitions hold at least about this much.
-SPREAD_MAX_BYTES = 256 * 1024 * 1024
-SPREAD_MIN_PARTITION_BYTES = 1024 * 1024
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small scan enough partitions to use the cores.
-
-    A Parquet file is split by row groups, so a small table written as one
-    row group is read by a single task however many cores there are.  When
-    the optimizer's size estimate is at most :data:`SPREAD_MAX_BYTES` and the
-    scan has fewer partitions than the cores (or than one per
-    :data:`SPREAD_MIN_PARTITION_BYTES`, whichever is fewer), rows are dealt
-    round-robin to that many partitions.  Anything larger keeps its scan
-    partitioning and is never shuffled for this.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > SPREAD_MAX_BYTES:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min(cores, -(-size // SPREAD_MIN_PARTITION_BYTES)))
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

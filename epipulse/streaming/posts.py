@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from epipulse.functions.dates import due_at, folder_date
 from epipulse.operators.digest import post_digest
 from epipulse.sources.posts import parse_post_lines, tagged_posts
-from epipulse.sources.sinks import read_partitioned, with_date_parts, write_partitioned
+from epipulse.sources.sinks import read_partitioned, replace_days
 from epipulse.streaming.common import (
     LINE_SCHEMA, latest_per_key, read_batches, read_lines_stream, run_available, touched_values,
     write_batch,
@@ -144,7 +144,7 @@ def refresh_digests(spark: SparkSession, source: str, lines_log: str, digest_out
         logged = read_batches(spark, lines_log, LOG_SCHEMA, upto=batch_id, by=("log_date",))
         day_lines = logged.filter(F.col("log_date").isin(touched)).select(*LINE_SCHEMA.fieldNames())
         digest = post_digest(tagged_posts(parse_post_lines(day_lines)))
-        write_partitioned(with_date_parts(digest), digest_out)
+        replace_days(digest, touched, digest_out)
         late = batch.filter(F.col("landed_at") >= due_at(folder_date(F.col("path"))))
         write_batch(late.select(folder_date(F.col("path")).alias("date")).distinct(), rebuilt_log, batch_id)
 

@@ -200,12 +200,11 @@ def test_week_bounds_cross_month_and_year_ends():
     assert week_bounds("2021-01-06") == ("2020-12-30", "2021-01-05")
 
 
-def test_leaderboard_order_matches_saved_board(spark):
-    saved = [("US", 8944934, 228656, 970), ("IN", 8088851, 121090, 157), ("BR", 5494376, 158969, 39),
-             ("RU", 1570446, 27111, 3), ("FR", 1327852, 36058, 238), ("ES", 1160083, 35639, 218),
-             ("AR", 1143800, 30442, 75), ("CO", 1048055, 30926, 62), ("GB", 968456, 46045, 279),
-             ("MX", 912811, 90773, 149)]
-    extra = [("PE", 886214, 34149, 12), ("ZA", 1, None, 5), ("ZZ", None, 1, 1000), ("AA", 1, None, 5)]
+def test_leaderboard_order(spark):
+    # Invented totals, falling by country; deaths and posts follow no order.
+    saved = [(c, 9000 - 700 * i, 37 * i % 11, 53 * i % 17) for i, c in enumerate(
+        ["NO", "SE", "DK", "FI", "IS", "EE", "LV", "LT", "PL", "CZ"])]
+    extra = [("PE", 2000, 3, 12), ("ZA", 1, None, 5), ("ZZ", None, 1, 1000), ("AA", 1, None, 5)]
     rows = [(c, D(2020, 10, 29), conf, d, p) for c, conf, d, p in list(reversed(saved)) + extra]
     df = spark.createDataFrame(rows, "country string, date date, confirmed bigint, deaths bigint, post_count int")
     ranked = rank_within(df, n=None).orderBy("rank").collect()
