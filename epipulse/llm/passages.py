@@ -1,17 +1,21 @@
 """Passages that repeat across documents, found by MinHash over paragraphs.
 
-A paragraph is any run of PARAGRAPH words.  Its MinHash is the smallest hash of
+Two kinds of paragraph are compared.  Lines of the text are compared as wholes
+by :mod:`epipulse.llm.paragraphs`, which joins those with an equal MinHash band
+and keeps the pairs whose word shingles are similar enough, edits included.
+
+A passage may also stand anywhere inside a line or run over several.  For it, a
+paragraph is any run of PARAGRAPH words.  Its MinHash is the smallest hash of
 its word shingles, which also marks a place in the text; a passage of more than
 PARAGRAPH words has the same places wherever it stands, whatever surrounds it.
 Each place gives two bands: the words from it onwards, and those up to it, half
 a paragraph each.  At least one of them lies within the repeated passage, so
-equal bands find every such passage, and an edit elsewhere in it does no harm.
-Bands are equal word for word, that is, their Jaccard similarity is 1.
+equal bands find every such passage.  These bands are equal word for word, that
+is, their Jaccard similarity is 1.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,30 +27,9 @@ from xxhash import xxh64_intdigest
 
 from epipulse.llm.components import components
 from epipulse.llm.frames import corpus_table, stored
+from epipulse.llm.paragraphs import PARAGRAPH, SHINGLE, VARIED, run_hashes, similar_paragraphs
 
-PARAGRAPH = 50
-SHINGLE = 5
 HALF = PARAGRAPH // 2
-# A band has more than this many different words; fewer are a word or two said again and again.
-VARIED = 8
-BASE = 0x9E3779B97F4A7C15
-
-
-def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of all runs of ``length`` word hashes: polynomials modulo 2**64, then mixed."""
-    n = len(words) - length + 1
-    power = np.uint64(pow(BASE, length, 1 << 64))
-    if length > 8:  # from the hashes of all prefixes
-        scale = np.cumprod(np.full(len(words) + 1, pow(BASE, -1, 1 << 64), dtype=np.uint64))
-        prefix = np.concatenate([[np.uint64(0)], np.cumsum(words * scale[:-1])])
-        total = (prefix[length:] - prefix[:-length]) * np.cumprod(np.full(n, BASE, dtype=np.uint64)) * power
-    else:
-        total = np.zeros(n, dtype=np.uint64)
-        for i in range(length):
-            total = total * np.uint64(BASE) + words[i:i + n]
-    total ^= total >> np.uint64(29)
-    total *= np.uint64(0xBF58476D1CE4E5B9)
-    return total ^ total >> np.uint64(32)
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -91,16 +74,17 @@ def _bands(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every occurrence of a passage that more than one document holds.
+    """Every occurrence of a passage that more than one document holds, with small edits or none.
 
     Returns ``doc_id``, ``start`` and ``end`` (words between white space, the
-    end excluded), ``passage_id`` and ``kept``.  Overlapping bands form one
-    span; spans that share a band, directly or over others, are one passage.
+    end excluded), ``passage_id`` and ``kept``.  Overlapping bands and similar
+    paragraphs form one span; spans that share one, directly or over others, are
+    one passage.
     The occurrence in the document with the smallest key is kept.  Texts of
     fewer than PARAGRAPH words, null texts and rows without a key have none.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), F.explode(_bands(text)).alias("b"))
-    rows = stored(rows.select("doc_id", "b.*"), "bands")
+    rows = stored(rows.select("doc_id", "b.*"), "bands").unionByName(similar_paragraphs(docs, key, text))
     shared = (
         rows.groupBy(F.col("band").alias("shared")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last").select("shared")

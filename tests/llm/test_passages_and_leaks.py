@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from epipulse.llm import contamination, passages
+from epipulse.llm import contamination, paragraphs, passages
 
 DOCS = "doc_id long, text string, band long, item_id string, row int"
 
@@ -58,6 +58,47 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark):
     assert passages.repeated(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def jaccard(a, b):
+    """Similarity of two word lists by their five-word shingles."""
+    a, b = ({tuple(x[i:i + 5]) for i in range(len(x) - 4)} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_bands_meet_nearly_always_at_the_limit_of_similarity():
+    rng = np.random.default_rng(3)
+    met = 0
+    for _ in range(1000):
+        values = rng.integers(0, 1 << 60, 120, dtype=np.uint64)  # 96 of 120 in common
+        met += bool(set(paragraphs.signature(values[:108]).tolist()) & set(paragraphs.signature(values[12:]).tolist()))
+    assert met >= 980
+
+
+def test_edited_paragraphs_group_as_by_comparing_all_pairs(spark):
+    rng = random.Random(11)
+    texts = []
+    for family in range(12):  # made-up lines, each copied with more and more words replaced
+        line = made_up(rng, rng.randint(50, 90))
+        for edits in range(6):
+            texts.append(line)
+            line = list(line)
+            for at in rng.sample(range(len(line)), edits % 3):
+                line[at] = "edited" + str(rng.random())
+    rng.shuffle(texts)
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if jaccard(texts[i], texts[j]) >= 0.8 and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    plain = {i: g for i, g in enumerate(group) if group.count(g) > 1}
+    rows = [(i, "\n".join(["One short line.", " ".join(t), f"end {i}"]), 0, "x", 1) for i, t in enumerate(texts)]
+    got = paragraphs.similar_paragraphs(spark.createDataFrame(rows, DOCS), "doc_id", "text").collect()
+    differing = {i for i, g in plain.items() if len({tuple(texts[j]) for j in plain if plain[j] == g}) > 1}
+    assert {r["doc_id"] for r in got} == differing
+    assert len({(plain[r["doc_id"]], r["band"]) for r in got}) == len({r["band"] for r in got}) == len({plain[i] for i in differing})
+    assert all((r["start"], r["end"]) == (3, 3 + len(texts[r["doc_id"]])) for r in got)
+
+
 def test_tiling_covers_reordered_parts():
     item = np.arange(40)
     doc = np.concatenate([[-1, 99], item[20:40], [-1, 7, -1], item[:20], [5, 6]])
