@@ -64,63 +64,73 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return total
 
 
-PARAGRAPH_TYPE = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-    T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("shingles", T.ArrayType(T.LongType()))])
-
-
-def paragraphs(text: str) -> list[dict]:
-    """The text's paragraphs: ``id`` (hash of the words), ``start`` and ``end`` in words, bands and shingle hashes."""
-    found, start = [], 0
+def paragraphs(text: str) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """The text's paragraphs: id (hash of the words), start and end in words, and the different shingle hashes."""
+    start = 0
     for line in text.lower().encode("utf-8", "replace").split(b"\n"):
         words = line.split()
         if len(words) >= PARAGRAPH and len(set(words)) > VARIED:
             hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-            shingles = np.unique(run_hashes(hashes, SHINGLE))
-            found.append({
-                "id": int(np.uint64(xxh64_intdigest(hashes.tobytes())).view(np.int64)),
-                "start": start, "end": start + len(words),
-                "bands": signature(shingles).view(np.int64), "shingles": shingles.view(np.int64)})
+            key = int(np.uint64(xxh64_intdigest(hashes.tobytes())).view(np.int64))
+            yield key, start, start + len(words), np.unique(run_hashes(hashes, SHINGLE))
         start += len(words)
-    return found
 
 
-@F.pandas_udf(T.ArrayType(PARAGRAPH_TYPE))
-def _paragraphs(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _list_of(*fields: tuple[str, T.DataType]) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(name, kind) for name, kind in fields]))
+
+
+@F.pandas_udf(_list_of(
+    ("id", T.LongType()), ("start", T.IntegerType()), ("end", T.IntegerType()), ("n", T.IntegerType()),
+    ("bands", T.ArrayType(T.LongType()))))
+def _banded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for texts in parts:
-        yield pd.Series([paragraphs(t) if t else [] for t in texts])
+        yield pd.Series([[
+            {"id": i, "start": a, "end": b, "n": len(s), "bands": signature(s).view(np.int64)}
+            for i, a, b, s in paragraphs(t or "")] for t in texts])
+
 
+@F.pandas_udf(_list_of(("id", T.LongType()), ("shingles", T.ArrayType(T.LongType()))))
+def _shingled(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in parts:
+        yield pd.Series([[{"id": i, "shingles": s.view(np.int64)} for i, _, _, s in paragraphs(t or "")] for t in texts])
 
-def _verified(pairs: DataFrame, found: DataFrame) -> DataFrame:
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of paragraph ids whose shingles have a Jaccard similarity of at least SIMILARITY."""
-    pairs = stored(pairs.distinct(), "paragraph-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct(), "paired-paragraphs")
-    sets = stored(
-        found.join(broadcast_if_small(wanted), F.col("id") == F.col("wanted")).groupBy("id")
-        .agg(F.first("shingles").alias("shingles")),
-        "paragraph-shingles")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
+    both = pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     common = F.size(F.array_intersect("left", "right"))
-    return both.where(common >= SIMILARITY * (F.size("left") + F.size("right") - common)).select("a", "b")
+    return stored(
+        both.where(common >= SIMILARITY * (F.size("left") + F.size("right") - common)).select("a", "b"), "similar-pairs")
 
 
-def similar_groups(found: DataFrame) -> DataFrame:
+def similar_groups(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Groups of similar paragraphs: ``node`` (a paragraph's id) and ``component``, for those similar to another.
 
     Each band first compares its paragraphs with one of them, another one in
     each band.  That joins nearly all of a large group at a cost that grows with
     its size alone.  Then only paragraphs of one band that are still in
     different groups are compared with each other, so that no link between
-    groups is lost.
+    groups is lost.  ``texts`` has the one column that ``found`` was made from;
+    only paragraphs that share a band have their shingles stored.
     """
-    banded = stored(found.select("id", F.size("shingles").alias("n"), F.explode("bands").alias("band")).distinct(), "paragraph-bands")
-    hubs = banded.groupBy("band").agg(
-        F.min(F.struct(F.xxhash64("band", "id"), "id"))["id"].alias("hub"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    met = stored(banded.join(hubs.drop("rows"), "band"), "meeting-paragraphs")
-    links = stored(_verified(
-        met.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")), found), "links")
-    groups = components(links)
+    banded = found.select("id", "n", F.explode("bands").alias("band"))
+    turned = F.col("id").bitwiseXOR(F.col("band"))  # another order of the ids in each band
+    hubs = stored(
+        banded.groupBy(F.col("band").alias("shared")).agg(F.min(turned).alias("low"), F.max(turned).alias("high"))
+        .where("low < high").select("shared", F.col("low").bitwiseXOR(F.col("shared")).alias("hub")),
+        "paragraph-hubs")
+    met = stored(
+        banded.join(broadcast_if_small(hubs), F.col("band") == F.col("shared")).select("band", "id", "n", "hub").distinct(),
+        "meeting-paragraphs")
+    meeting = broadcast_if_small(stored(met.select(F.col("id").alias("meets")).distinct(), "meeting-ids"))
+    sets = stored(
+        texts.select(F.explode(_shingled(texts.columns[0])).alias("p")).select("p.*")
+        .join(meeting, F.col("id") == F.col("meets")).groupBy("id").agg(F.first("shingles").alias("shingles")),
+        "paragraph-shingles")
+    groups = components(_verified(
+        met.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")), sets))
     placed = met.join(groups, F.col("id") == F.col("node"), "left").select(
         "band", "id", "n", F.coalesce("component", "id").alias("part"))
     split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
@@ -128,13 +138,14 @@ def similar_groups(found: DataFrame) -> DataFrame:
     left, right = (apart.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "part")]) for side in ("a", "b"))
     rest = left.join(right, "band").where(
         (F.col("a_part") < F.col("b_part")) & (F.least("a_n", "b_n") >= SIMILARITY * F.greatest("a_n", "b_n")))
-    more = _verified(rest.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")), found)
-    return components(links.union(more.select("a", "b")))
+    more = _verified(rest.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")), sets)
+    return groups if more.isEmpty() else components(groups.toDF("a", "b").union(more))
 
 
 def similar_paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Paragraphs that are similar to another: ``doc_id``, ``band`` (their group), ``start`` and ``end``."""
-    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), F.explode(_paragraphs(text)).alias("p"))
+    docs = docs.where(F.col(key).isNotNull())
+    rows = docs.select(F.col(key).alias("doc_id"), F.explode(_banded(text)).alias("p"))
     found = stored(rows.select("doc_id", "p.*"), "paragraphs")
-    groups = broadcast_if_small(stored(similar_groups(found), "paragraph-groups"))
+    groups = broadcast_if_small(stored(similar_groups(found, docs.select(text)), "paragraph-groups"))
     return found.join(groups, F.col("id") == F.col("node")).select("doc_id", F.col("component").alias("band"), "start", "end")
