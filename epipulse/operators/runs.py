@@ -153,6 +153,31 @@ def runtime_stats(state: DataFrame) -> DataFrame:
     )
 
 
+def stale_runs(state: DataFrame, reports: DataFrame, posts: DataFrame) -> DataFrame:
+    """Completed runs with input files that landed after the run had started.
+
+    Lines are first counted per file.  A file then counts for the case or post
+    job of its date and for the weekly jobs of the seven dates after it.
+    """
+    case_day = F.regexp_replace(F.regexp_extract("path", r"(\d{2}-\d{2}-\d{4})\.csv$", 1), r"(.*)-(\d{4})$", "$2-$1")
+    post_day = F.translate(F.regexp_extract("path", r"^(\d{4}/\d{2}/\d{2})/", 1), "/", "-")
+    files = reports.select(F.lit(1).alias("job"), case_day.alias("day"), "path", "landed_at").unionByName(
+        posts.select(F.lit(2).alias("job"), post_day.alias("day"), "path", "landed_at")
+    ).groupBy("job", F.try_to_date("day").alias("day"), "path", "landed_at").agg(F.count(F.lit(1)).alias("lines"))
+    read_by = F.concat(
+        F.array(F.struct(F.col("job").alias("etl"), F.col("day").alias("date"))),
+        F.transform(F.sequence(F.date_add("day", 1), F.date_add("day", 7)),
+                    lambda d: F.struct(F.lit(3).alias("etl"), d.alias("date"))))
+    needed = files.select("path", "landed_at", "lines", F.explode(read_by).alias("run")).select(
+        "path", "landed_at", "lines", "run.etl", F.col("run.date").cast("string").alias("date"))
+    done = state.filter((F.col("status") == "COMPLETED") & F.col("app_starttime").isNotNull())
+    late = needed.join(done.select(*KEY, "app_starttime"), KEY).filter(
+        F.col("landed_at").cast("timestamp").cast("double") > F.col("app_starttime"))
+    return late.groupBy(*KEY).agg(
+        F.count_distinct("path").alias("late_files"), F.sum("lines").alias("late_lines"),
+        F.max("landed_at").alias("last_landed"))
+
+
 def resubmitted_runs(updates: DataFrame) -> DataFrame:
     """Runs submitted more than once, with submit and failure counts and final status."""
     agg = updates.groupBy(*KEY).agg(

@@ -59,6 +59,13 @@ def run_runtime_stats(spark: SparkSession, root: str) -> DataFrame:
     return ops.runtime_stats(current(spark, root))
 
 
+def stale_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Completed runs to rebuild because some of their input files landed after they had started."""
+    return ops.stale_runs(
+        current(spark, root), tables.read_table(spark, root, tables.REPORT_LINES),
+        tables.read_table(spark, root, tables.POST_LINES))
+
+
 def resubmitted_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs submitted more than once, with submit and failure counts and final status."""
     return ops.resubmitted_runs(updates(spark, root))

@@ -147,3 +147,18 @@ WITH k AS (
 latest AS (SELECT date, etl, arg_max({'ev': event_name, 'img': new_image}, seq) AS c FROM k GROUP BY 1, 2)
 SELECT date, etl, json_extract_string(c.img, '$.status.S') AS status, c.img AS item
 FROM latest WHERE c.ev <> 'REMOVE'"""
+
+STALE_RUNS_SQL = f"""
+WITH files AS (
+  SELECT 1 AS job, strptime(regexp_extract(path, '([0-9-]{{10}})[.]csv$', 1), '%m-%d-%Y')::DATE AS day, path, landed_at
+  FROM report_lines
+  UNION ALL
+  SELECT 2, strptime(path[1:10], '%Y/%m/%d')::DATE, path, landed_at FROM post_lines
+)
+SELECT r.date, r.etl, count(DISTINCT f.path) AS late_files, count(*) AS late_lines, max(f.landed_at) AS last_landed
+FROM ({RUN_STATE_CURRENT_SQL}) r
+JOIN files f ON (r.etl = f.job AND r.date::DATE = f.day)
+  OR (r.etl = 3 AND f.day BETWEEN r.date::DATE - 7 AND r.date::DATE - 1)
+WHERE r.status = 'COMPLETED' AND epoch(f.landed_at) > r.app_starttime
+GROUP BY r.date, r.etl
+"""

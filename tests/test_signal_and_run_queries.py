@@ -26,6 +26,7 @@ RUNS = [
     ("run_board", runs.run_board, runs_sql.RUN_BOARD_SQL),
     ("run_runtime_stats", runs.run_runtime_stats, runs_sql.RUN_RUNTIME_STATS_SQL),
     ("resubmitted_runs", runs.resubmitted_runs, runs_sql.RESUBMITTED_RUNS_SQL),
+    ("stale_runs", runs.stale_runs, runs_sql.STALE_RUNS_SQL),
     ("status_messages", runs.status_messages, runs_sql.STATUS_MESSAGES_SQL),
     ("ledger_current_from_changes", runs.ledger_current_from_changes,
      runs_sql.LEDGER_CURRENT_FROM_CHANGES_SQL),
