@@ -27,9 +27,11 @@ SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
 BASE = 0x9E3779B97F4A7C15
 # Odd factors; multiplying by each gives another order of the shingle hashes.
-FACTORS = np.random.default_rng(1).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = np.random.default_rng(1).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 # Shingles of a paragraph that are multiplied at a time.
 CHUNK = 4096
+# Spark's xxhash64 starts from this seed, so that a line has the same id in Python and in SQL functions.
+SPARK_SEED = 42
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -55,24 +57,35 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """One hash per band, each over ROWS MinHash values of the shingles."""
-    least = np.full(len(FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
+    shingles = shingles.astype(np.uint32)
+    least = np.full(len(FACTORS), np.iinfo(np.uint32).max, dtype=np.uint32)
     for at in range(0, len(shingles), CHUNK):
-        least = np.minimum(least, (shingles[at:at + CHUNK, None] * FACTORS).min(axis=0))
+        least = np.minimum(least, np.multiply.outer(FACTORS, shingles[at:at + CHUNK]).min(axis=1))
     total = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
+    for column in least.astype(np.uint64).reshape(BANDS, ROWS).T:
         total = mixed(total * np.uint64(BASE) + column)
     return total
 
 
+def shingle_set(words: list[bytes]) -> np.ndarray:
+    """The different shingles of a paragraph, as 32-bit hashes."""
+    hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    return np.unique(run_hashes(hashes, SHINGLE).astype(np.uint32))
+
+
+def words_of(line: str) -> list[bytes]:
+    """Lower-cased words of a line, between white space."""
+    return line.lower().encode("utf-8", "replace").split()
+
+
 def paragraphs(text: str) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """The text's paragraphs: id (hash of the words), start and end in words, and the different shingle hashes."""
+    """The text's paragraphs: id (hash of the line), start and end in words, and the different shingle hashes."""
     start = 0
-    for line in text.lower().encode("utf-8", "replace").split(b"\n"):
-        words = line.split()
+    for line in text.split("\n"):
+        words = words_of(line)
         if len(words) >= PARAGRAPH and len(set(words)) > VARIED:
-            hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-            key = int(np.uint64(xxh64_intdigest(hashes.tobytes())).view(np.int64))
-            yield key, start, start + len(words), np.unique(run_hashes(hashes, SHINGLE))
+            key = int(np.uint64(xxh64_intdigest(line.encode("utf-8", "replace"), SPARK_SEED)).view(np.int64))
+            yield key, start, start + len(words), shingle_set(words)
         start += len(words)
 
 
@@ -90,10 +103,10 @@ def _banded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for i, a, b, s in paragraphs(t or "")] for t in texts])
 
 
-@F.pandas_udf(_list_of(("id", T.LongType()), ("shingles", T.ArrayType(T.LongType()))))
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _shingled(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in parts:
-        yield pd.Series([[{"id": i, "shingles": s.view(np.int64)} for i, _, _, s in paragraphs(t or "")] for t in texts])
+    for lines in parts:
+        yield pd.Series([shingle_set(words_of(line)).view(np.int32) for line in lines])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -113,7 +126,7 @@ def similar_groups(found: DataFrame, texts: DataFrame) -> DataFrame:
     its size alone.  Then only paragraphs of one band that are still in
     different groups are compared with each other, so that no link between
     groups is lost.  ``texts`` has the one column that ``found`` was made from;
-    only paragraphs that share a band have their shingles stored.
+    only lines that share a band go to Python again, to have their shingles stored.
     """
     banded = found.select("id", "n", F.explode("bands").alias("band"))
     turned = F.col("id").bitwiseXOR(F.col("band"))  # another order of the ids in each band
@@ -125,9 +138,11 @@ def similar_groups(found: DataFrame, texts: DataFrame) -> DataFrame:
         banded.join(broadcast_if_small(hubs), F.col("band") == F.col("shared")).select("band", "id", "n", "hub").distinct(),
         "meeting-paragraphs")
     meeting = broadcast_if_small(stored(met.select(F.col("id").alias("meets")).distinct(), "meeting-ids"))
+    lines = texts.select(F.explode(F.split(texts.columns[0], "\n")).alias("line")).where(F.length("line") >= 2 * PARAGRAPH - 1)
     sets = stored(
-        texts.select(F.explode(_shingled(texts.columns[0])).alias("p")).select("p.*")
-        .join(meeting, F.col("id") == F.col("meets")).groupBy("id").agg(F.first("shingles").alias("shingles")),
+        lines.select(F.xxhash64("line").alias("id"), "line")
+        .join(meeting, F.col("id") == F.col("meets")).groupBy("id").agg(F.first("line").alias("line"))
+        .select("id", _shingled("line").alias("shingles")),
         "paragraph-shingles")
     groups = components(_verified(
         met.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")), sets))

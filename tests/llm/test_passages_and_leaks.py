@@ -153,3 +153,10 @@ def test_leaks_are_found_and_dropped(spark, monkeypatch):
     left = contamination.without_leaks(docs, bench)
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {*range(20, 40), 50, 51}
     assert contamination.without_leaks(docs, bench.limit(0)).count() == len(rows)
+
+
+def test_a_line_has_the_same_id_in_python_and_in_spark(spark):
+    lines = ["Sixty  words " + " ".join(f"w{i}é" for i in range(58)), " ".join(f"日本{i}" for i in range(70)) + "\r"]
+    found = [key for key, *_ in paragraphs.paragraphs("short\n" + "\n".join(lines))]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").selectExpr("xxhash64(line) AS id").collect()
+    assert found == [r["id"] for r in rows]
