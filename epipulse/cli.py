@@ -30,6 +30,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "global_daily_trend": cases.global_daily_trend,
     "weekly_new_cases": cases.weekly_new_cases,
     "country_latest": cases.country_latest,
+    "cases_per_100k": cases.cases_per_100k,
     "state_trend": cases.state_trend,
     "case_corrections": cases.case_corrections,
     "first_report_dates": cases.first_report_dates,
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "hashtag_counts_daily": posts.hashtag_counts_daily,
     "global_digest_daily": posts.global_digest_daily,
     "weekly_hashtags": posts.weekly_hashtags,
+    "post_language_mix": posts.post_language_mix,
     "hashtag_days": posts.hashtag_days,
     "post_volume_daily": posts.post_volume_daily,
     "late_post_audit": posts.late_post_audit,
@@ -66,6 +68,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "weekly_join_gaps": signals.weekly_join_gaps,
     "daily_signals": signals.daily_signals,
     "leaderboard_history": signals.leaderboard_history,
+    "signal_lag_correlation": signals.signal_lag_correlation,
     "chart_matrix": signals.chart_matrix,
     "weekly_to_database": signals.weekly_to_database,
     # run ledger

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +83,30 @@ def series_matrix(df: DataFrame, key: str = "date", group: str = "country",
     """
     fn = {"avg": F.avg, "sum": F.sum, "max": F.max, "min": F.min}[agg]
     return df.groupBy(key).pivot(group).agg(fn(value))
+
+
+def lag_correlation(cases: DataFrame, posts: DataFrame, max_lag: int) -> DataFrame:
+    """Pearson correlation of new cases with the post count some days later, per country and lag.
+
+    Days that either side lacks form no pair.  The sums are exact decimals, so
+    the result does not depend on the order of the rows, and a side that never
+    changes is recognised as such and gives NULL.
+    """
+    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag")
+    moved = cases.select("country", "date", "new_cases", lags).select(
+        "country", "lag", F.date_add("date", F.col("lag")).alias("date"), "new_cases")
+    number = "decimal(18,0)"
+    x = F.col("new_cases").cast(number)
+    y = F.when(x.isNotNull(), F.col("post_count").cast(number))
+    sums = moved.join(posts.select("country", "date", "post_count"), ["country", "date"]).groupBy("country", "lag").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count(y).alias("n"), F.sum(x).alias("x"), F.sum(y).alias("y"),
+        F.sum(x * x).alias("xx"), F.sum(y * y).alias("yy"), F.sum(x * y).alias("xy"))
+
+    def spread(both: str, a: str, b: str) -> Column:
+        return F.col("n") * F.col(both) - F.col(a) * F.col(b)
+
+    varied = (spread("xx", "x", "x") > 0) & (spread("yy", "y", "y") > 0)
+    size = F.sqrt(spread("xx", "x", "x").cast("double")) * F.sqrt(spread("yy", "y", "y").cast("double"))
+    return sums.select(
+        "country", "lag", "pairs",
+        F.when(varied, F.round(spread("xy", "x", "y").cast("double") / size, 6)).alias("correlation"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import datetime as dt
 import os
 from dataclasses import dataclass
@@ -330,3 +329,21 @@ def feed_overlap_daily(spark: SparkSession, root: str) -> DataFrame:
 def reporting_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per report date: countries reporting, and how many appeared or went silent since the previous date."""
     return ops.reporting_coverage(country_daily(spark, root))
+
+
+def cases_per_100k(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed cases per 100,000 people by country and report date.
+
+    A region's population follows from its own counts and incidence rate, so
+    no population table is needed.  Regions without cases or without a rate
+    above 0 count neither as cases nor as people; ``regions`` tells how many did.
+    """
+    rate = F.col("incidence_rate").cast("double")
+    # NaN sorts above infinity in Spark, so the upper bound leaves out both.
+    known = case_detail(spark, root).where((F.col("confirmed") > 0) & (rate > 0) & (rate < float("inf")))
+    totals = known.groupBy("country", "date").agg(
+        F.count(F.lit(1)).alias("regions"),
+        F.sum("confirmed").alias("confirmed"),
+        F.sum(F.col("confirmed") * F.lit(100000.0) / rate).alias("population"),
+    )
+    return totals.withColumn("cases_per_100k", F.col("confirmed") * F.lit(100000.0) / F.col("population"))

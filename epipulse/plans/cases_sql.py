@@ -343,3 +343,12 @@ SELECT d.date, d.prev_date,
              AND NOT EXISTS (SELECT 1 FROM present q WHERE q.country = p.country AND q.date = d.date))
             AS BIGINT) AS gone_countries
 FROM dates d"""
+
+CASES_PER_100K_SQL = "WITH " + DETAIL_CTE + """,
+known AS (
+  SELECT country, date, confirmed, confirmed * 100000::DOUBLE / incidence_rate::DOUBLE AS people
+  FROM detail WHERE confirmed > 0 AND incidence_rate > 0 AND isfinite(incidence_rate)
+)
+SELECT country, date, count(*) AS regions, CAST(sum(confirmed) AS BIGINT) AS confirmed, sum(people) AS population,
+       sum(confirmed) * 100000::DOUBLE / sum(people) AS cases_per_100k
+FROM known GROUP BY country, date"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,3 +240,22 @@ def post_country_quality(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(F.lit("unknown"))
     )
     return joined.select("country", kind.alias("kind"), "lines", "tagged", "first_date", "last_date")
+
+
+def post_language_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of post words per script, country and week, over the posts of both collectors.
+
+    A word belongs to the script of its first letter, whatever digits, signs
+    or emoji come before it; words without a letter are ``other``.
+    """
+    lines = post_lines(spark, root).unionByName(
+        tables.read_table(spark, root, tables.INTL_POST_LINES).select("path", "line_no", "line"))
+    posts = keep_tagged(parse_post_lines(lines)).withColumn("week_start", week_start(F.col("date")))
+    words = posts.select("country", "week_start", F.explode(dg.nonempty(word_tokens(F.col("tweet")))).alias("word"))
+    letter = F.regexp_extract("word", r"\p{L}", 0)
+    script = reduce(
+        lambda rest, name: F.when(letter.rlike(rf"\p{{Is{name}}}"), name.lower()).otherwise(rest),
+        ["Cyrillic", "Greek", "Latin"], F.lit("other"))
+    counts = words.groupBy("country", "week_start", script.alias("script")).agg(F.count(F.lit(1)).alias("words"))
+    week = Window.partitionBy("country", "week_start")  # at most four rows
+    return counts.withColumn("share", F.col("words") / F.sum("words").over(week))

@@ -181,3 +181,15 @@ SELECT u.country,
             ELSE 'unknown' END AS kind,
        u.lines, u.tagged, u.first_date, u.last_date
 FROM usage u"""
+
+POST_LANGUAGE_MIX_SQL = "WITH " + PARSED_CTE.replace(
+    "FROM post_lines", "FROM (SELECT * FROM post_lines UNION ALL SELECT * FROM intl_post_lines)") + """,
+scripts AS (
+  SELECT country, CAST(date_trunc('week', date) AS DATE) AS week_start,
+         CASE WHEN regexp_matches(letter, '\\p{Latin}') THEN 'latin' WHEN regexp_matches(letter, '\\p{Greek}') THEN 'greek'
+              WHEN regexp_matches(letter, '\\p{Cyrillic}') THEN 'cyrillic' ELSE 'other' END AS script
+  FROM (SELECT country, date, regexp_extract(word, '\\p{L}') AS letter FROM words)
+)
+SELECT country, week_start, script, count(*) AS words,
+       count(*) / CAST(sum(count(*)) OVER (PARTITION BY country, week_start) AS DOUBLE) AS share
+FROM scripts GROUP BY country, week_start, script"""

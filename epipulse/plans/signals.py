@@ -157,3 +157,12 @@ def weekly_to_database(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     if url:
         write_jdbc(rows, url, table, properties)
     return rows
+
+
+def signal_lag_correlation(spark: SparkSession, root: str, max_lag: int = 14) -> DataFrame:
+    """How closely new cases and post volume move together when shifted by up to ``max_lag`` days.
+
+    A high value at a positive lag means that posts follow cases.
+    """
+    posts = ops.valid_country(post_counts(spark, root))
+    return ops.lag_correlation(case_ops.case_trend(country_daily(spark, root)), posts, max_lag)

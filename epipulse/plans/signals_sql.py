@@ -68,3 +68,14 @@ SELECT w.as_of, d.country, d.date, g.post_count, d.confirmed, d.deaths, d.recove
 FROM wednesdays w
 JOIN daily d ON d.date BETWEEN w.as_of - 7 AND w.as_of - 1
 JOIN digest g ON d.country = g.country AND d.date = g.date AND g.country <> ''"""
+
+SIGNAL_LAG_CORRELATION_SQL = _BOTH + """,
+pairs AS (
+  SELECT t.country, l.lag, t.new_cases, g.post_count
+  FROM trend t, generate_series(-14, 14) l(lag), digest g
+  WHERE g.country = t.country AND g.country <> '' AND g.date = t.date + CAST(l.lag AS INTEGER)
+)
+SELECT country, CAST(lag AS INTEGER) AS lag, count(*) AS pairs,
+       CASE WHEN min(new_cases) < max(new_cases) AND min(post_count) < max(post_count)
+            THEN round(corr(new_cases, post_count), 6) END AS correlation
+FROM pairs GROUP BY country, lag"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Landed raw inputs and dimension tables this package reads.
 POST_LINES = "post_lines"
+INTL_POST_LINES = "intl_post_lines"
 REPORT_LINES = "report_lines"
 COUNTRY_CODES = "country_codes"
 COUNTRY_ALIASES = "country_aliases"
@@ -28,6 +29,7 @@ def table_path(root: str, name: str) -> str:
 # inference (a footer-reading job per table) and fixes the types jobs rely on.
 SCHEMAS = {
     POST_LINES: "path string, line_no int, line string, landed_at timestamp",
+    INTL_POST_LINES: "path string, line_no int, line string, landed_at timestamp",
     REPORT_LINES: "path string, line_no int, line string, landed_at timestamp",
     COUNTRY_CODES: "code string, alpha3 string, name string, official_name string",
     COUNTRY_ALIASES: "name string, code string",

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "post_lines", "report_lines", "country_codes", "country_aliases", "run_updates",
+    "post_lines", "intl_post_lines", "report_lines", "country_codes", "country_aliases", "run_updates",
     "step_states", "ledger_changes",
 ]
 

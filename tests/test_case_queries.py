@@ -27,6 +27,7 @@ CASES = [
     ("country_name_history", cases.country_name_history, cases_sql.COUNTRY_NAME_HISTORY_SQL),
     ("feed_overlap_daily", cases.feed_overlap_daily, cases_sql.FEED_OVERLAP_DAILY_SQL),
     ("reporting_coverage_daily", cases.reporting_coverage_daily, cases_sql.REPORTING_COVERAGE_DAILY_SQL),
+    ("cases_per_100k", cases.cases_per_100k, cases_sql.CASES_PER_100K_SQL),
 ]
 
 

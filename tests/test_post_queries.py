@@ -20,6 +20,7 @@ POSTS = [
     ("hashtag_days", posts.hashtag_days, posts_sql.HASHTAG_DAYS_SQL),
     ("late_post_audit", posts.late_post_audit, posts_sql.LATE_POST_AUDIT_SQL),
     ("post_country_quality", posts.post_country_quality, posts_sql.POST_COUNTRY_QUALITY_SQL),
+    ("post_language_mix", posts.post_language_mix, posts_sql.POST_LANGUAGE_MIX_SQL),
 ]
 
 

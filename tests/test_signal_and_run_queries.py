@@ -15,6 +15,7 @@ SIGNALS = [
     ("weekly_join_gaps", signals.weekly_join_gaps, signals_sql.WEEKLY_JOIN_GAPS_SQL),
     ("daily_signals", signals.daily_signals, signals_sql.DAILY_SIGNALS_SQL),
     ("leaderboard_history", signals.leaderboard_history, signals_sql.LEADERBOARD_HISTORY_SQL),
+    ("signal_lag_correlation", signals.signal_lag_correlation, signals_sql.SIGNAL_LAG_CORRELATION_SQL),
 ]
 
 RUNS = [
