@@ -69,6 +69,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "daily_signals": signals.daily_signals,
     "leaderboard_history": signals.leaderboard_history,
     "signal_lag_correlation": signals.signal_lag_correlation,
+    "weekly_revisions": signals.weekly_revisions,
     "chart_matrix": signals.chart_matrix,
     "weekly_to_database": signals.weekly_to_database,
     # run ledger

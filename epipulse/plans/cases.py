@@ -80,9 +80,12 @@ def conformed_rows(spark: SparkSession, root: str, start: str | None = None,
 def case_detail(spark: SparkSession, root: str, start: str | None = None,
                 end: str | None = None) -> DataFrame:
     """Typed case-detail rows of every accepted report file (the plan, nothing written)."""
-    codes, aliases = country_tables(spark, root)
-    resolved = resolve_column(conformed_rows(spark, root, start, end), codes, aliases)
-    return ops.type_detail(resolved)
+    return detail_of(report_lines(spark, root, start, end), *country_tables(spark, root))
+
+
+def detail_of(lines: DataFrame, codes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Typed case-detail rows of the given report lines."""
+    return ops.type_detail(resolve_column(conform_rows(lines), codes, aliases))
 
 
 def country_daily(spark: SparkSession, root: str, start: str | None = None,
@@ -259,8 +262,7 @@ def load_case_reports(spark: SparkSession, lines: DataFrame, codes: DataFrame,
     """
     files = report_files(lines)
     rejected = files.filter(~F.col("accepted")).select("path", "date")
-    resolved = resolve_column(conform_rows(lines), codes, aliases)
-    detail = ops.type_detail(resolved)
+    detail = detail_of(lines, codes, aliases)
     detail_path, daily_path = os.path.join(out, "case_detail"), os.path.join(out, "case_daily")
     days = days if days is not None else days_of(files)
     replace_days(detail, days, detail_path)

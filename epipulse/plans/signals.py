@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epipulse.functions.dates import due_at, folder_date, report_date
 from epipulse.operators import cases as case_ops
+from epipulse.operators import digest as digest_ops
 from epipulse.operators import signals as ops
-from epipulse.plans.cases import country_daily
-from epipulse.plans.posts import post_counts
+from epipulse.plans.cases import country_daily, country_tables, detail_of, report_lines
+from epipulse.plans.posts import post_counts, post_lines
 from epipulse.session import job_folder
+from epipulse.sources.posts import parse_post_lines, tagged_posts
 from epipulse.sources.sinks import blank_rows, day_range, read_partitioned, write_jdbc
 
 # Default reporting week: the Wednesday whose week ends on 2020-10-27.
@@ -118,14 +123,45 @@ def weekly_history(spark: SparkSession, root: str, start: str = SPAN_START,
     """
     first_day, last_day = ops.week_bounds(start)[0], ops.week_bounds(end)[1]
     cases = country_daily(spark, root, first_day, last_day)
-    posts = ops.valid_country(post_counts(spark, root, first_day, last_day))
-    joined = ops.join_signals(cases, posts).withColumn("as_of", next_wednesday(F.col("date")))
+    return by_week(cases, post_counts(spark, root, first_day, last_day), start, end)
+
+
+def by_week(cases: DataFrame, posts: DataFrame, start: str, end: str) -> DataFrame:
+    """Case totals joined with post counts, under the Wednesday in ``[start, end]`` whose week holds the day."""
+    joined = ops.join_signals(cases, ops.valid_country(posts)).withColumn("as_of", next_wednesday(F.col("date")))
     in_span = F.col("as_of").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     return joined.filter(in_span).select(
         "as_of", "country", "date", "post_count", "confirmed", "deaths", "recovered"
     )
 
 
+def weekly_revisions(spark: SparkSession, root: str, start: str = SPAN_START,
+                     end: str = SPAN_END) -> DataFrame:
+    """Rows of the published weekly tables that late files have since added or changed.
+
+    A weekly table is published at 08:05 UTC on the day after its Wednesday,
+    from the files landed by then.  Each file's day belongs to one Wednesday,
+    so one filter on the lines gives what all the published tables rested on.
+    """
+    first_day, last_day = ops.week_bounds(start)[0], ops.week_bounds(end)[1]
+
+    def in_time(lines: DataFrame, date: Column) -> DataFrame:
+        return lines.where(F.col("landed_at") < due_at(next_wednesday(date))).drop("landed_at")
+
+    reports = in_time(report_lines(spark, root, first_day, last_day, landed=True), report_date(F.col("path")))
+    posts = in_time(post_lines(spark, root, first_day, last_day, landed=True), folder_date(F.col("path")))
+    totals = case_ops.country_totals(detail_of(reports, *country_tables(spark, root)))
+    counts = digest_ops.post_counts(tagged_posts(parse_post_lines(posts)))
+    keys, values = ["as_of", "country", "date"], ["post_count", "confirmed", "deaths", "recovered"]
+    published = by_week(totals, counts, start, end).select(
+        *keys, *[F.col(v).alias(f"published_{v}") for v in values], F.lit(True).alias("known"))
+    both = weekly_history(spark, root, start, end).join(published, keys, "left")
+    same = reduce(and_, [F.col(v).eqNullSafe(F.col(f"published_{v}")) for v in values])
+    return both.where(F.col("known").isNull() | ~same).select(
+        *keys, F.when(F.col("known"), "changed").otherwise("added").alias("change"),
+        *values, *[f"published_{v}" for v in values])
+
+
 def leaderboard_history(spark: SparkSession, root: str, start: str = SPAN_START,
                         end: str = SPAN_END, n: int = 10) -> DataFrame:
     """Top n per date of every Wednesday's weekly table, ranked by confirmed."""

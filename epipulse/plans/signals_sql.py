@@ -79,3 +79,24 @@ SELECT country, CAST(lag AS INTEGER) AS lag, count(*) AS pairs,
        CASE WHEN min(new_cases) < max(new_cases) AND min(post_count) < max(post_count)
             THEN round(corr(new_cases, post_count), 6) END AS correlation
 FROM pairs GROUP BY country, lag"""
+
+
+def _landed_in_time(table: str, day: str, form: str) -> str:
+    """The lines of files that landed before 08:05 UTC on the day after the next Wednesday."""
+    date = f"CAST(try_strptime(regexp_extract(path, '{day}', 1), '{form}') AS DATE)"
+    due = f"CAST({date} + CAST((9 - isodow({date})) % 7 + 2 AS INTEGER) AS TIMESTAMP) + INTERVAL 485 MINUTE"
+    return f"FROM (SELECT * FROM {table} WHERE landed_at < timezone('UTC', {due}))"
+
+
+_PUBLISHED_SQL = WEEKLY_HISTORY_SQL.replace(
+    "FROM post_lines", _landed_in_time("post_lines", "^([0-9]{4}/[0-9]{2}/[0-9]{2})/", "%Y/%m/%d")
+).replace("FROM report_lines", _landed_in_time("report_lines", "([0-9]{2}-[0-9]{2}-[0-9]{4})\\.csv$", "%m-%d-%Y"))
+
+WEEKLY_REVISIONS_SQL = f"""
+WITH now AS ({WEEKLY_HISTORY_SQL}), published AS ({_PUBLISHED_SQL})
+SELECT n.as_of, n.country, n.date, CASE WHEN p.as_of IS NULL THEN 'added' ELSE 'changed' END AS change,
+       n.post_count, n.confirmed, n.deaths, n.recovered, p.post_count AS published_post_count,
+       p.confirmed AS published_confirmed, p.deaths AS published_deaths, p.recovered AS published_recovered
+FROM now n LEFT JOIN published p ON n.as_of = p.as_of AND n.country = p.country AND n.date = p.date
+WHERE p.as_of IS NULL OR (n.post_count, n.confirmed, n.deaths, n.recovered)
+      IS DISTINCT FROM (p.post_count, p.confirmed, p.deaths, p.recovered)"""

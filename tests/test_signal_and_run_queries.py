@@ -16,6 +16,7 @@ SIGNALS = [
     ("daily_signals", signals.daily_signals, signals_sql.DAILY_SIGNALS_SQL),
     ("leaderboard_history", signals.leaderboard_history, signals_sql.LEADERBOARD_HISTORY_SQL),
     ("signal_lag_correlation", signals.signal_lag_correlation, signals_sql.SIGNAL_LAG_CORRELATION_SQL),
+    ("weekly_revisions", signals.weekly_revisions, signals_sql.WEEKLY_REVISIONS_SQL),
 ]
 
 RUNS = [
