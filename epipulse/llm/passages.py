@@ -77,37 +77,37 @@ def repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """Every occurrence of a passage that more than one document holds, with small edits or none.
 
     Returns ``doc_id``, ``start`` and ``end`` (words between white space, the
-    end excluded), ``passage_id`` and ``kept``.  Overlapping bands and similar
-    paragraphs form one span; spans that share one, directly or over others, are
-    one passage.
-    The occurrence in the document with the smallest key is kept.  Texts of
-    fewer than PARAGRAPH words, null texts and rows without a key have none.
+    end excluded), ``passage_id`` and ``kept``.  Each band or group of similar
+    paragraphs is kept in the document with the smallest key that holds it.  Only
+    those of a document that are kept in the same one form a span where they
+    touch or overlap; spans that share one, directly or over others, are one
+    passage.  So one document keeps all of a passage, and removing the spans that
+    are not kept takes no text from the whole collection.  Spans of two passages
+    may overlap where one goes over into the other.  Texts of fewer than
+    PARAGRAPH words, null texts and rows without a key have none.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), F.explode(_bands(text)).alias("b"))
     rows = stored(rows.select("doc_id", "b.*"), "bands").unionByName(similar_paragraphs(docs, key, text))
     shared = (
         rows.groupBy(F.col("band").alias("shared")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("shared")
+        .where("first < last").select("shared", "first")
     )
-    inside = Window.partitionBy("doc_id").orderBy("start", "end")  # as many rows as the document has places
+    inside = Window.partitionBy("doc_id", "first").orderBy("start", "end")  # at most as many rows as the document has places
     before = F.max("end").over(inside.rowsBetween(Window.unboundedPreceding, -1))
     rows = stored(
-        rows.join(shared, F.col("band") == F.col("shared")).select("doc_id", "band", "start", "end").distinct()
+        rows.join(shared, F.col("band") == F.col("shared")).select("doc_id", "first", "band", "start", "end").distinct()
         .withColumn("opens", F.coalesce(F.col("start") > before, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("opens").over(inside))
-        .withColumn("least", F.min("band").over(Window.partitionBy("doc_id", "span"))),
+        .withColumn("least", F.min("band").over(Window.partitionBy("doc_id", "first", "span"))),
         "repeated-bands")
     joined = components(rows.select("band", "least"))
-    spans = (
+    return (
         rows.join(joined, F.col("band") == F.col("node"), "left")
-        .groupBy("doc_id", "span")
+        .groupBy("doc_id", "first", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"),
              F.min(F.coalesce("component", "band")).alias("passage_id"))
+        .select("doc_id", "start", "end", "passage_id", (F.col("doc_id") == F.col("first")).alias("kept"))
     )
-    spans = stored(spans, "spans")
-    first = spans.groupBy(F.col("passage_id").alias("passage")).agg(F.min("doc_id").alias("first"))
-    return spans.join(first, F.col("passage_id") == F.col("passage")).select(
-        "doc_id", "start", "end", "passage_id", (F.col("doc_id") == F.col("first")).alias("kept"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

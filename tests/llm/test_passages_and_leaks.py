@@ -58,6 +58,23 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark):
     assert passages.repeated(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_removal_leaves_every_text_somewhere(spark):
+    a, u, v = ([f"{name}{i}" for i in range(80)] for name in "auv")
+    texts = {1: a, 2: a + u, 5: a + u, 7: u + v, 9: v + a}
+    docs = spark.createDataFrame([(i, " ".join(t), 0, "x", 1) for i, t in texts.items()], DOCS)
+    left = {i: dict(enumerate(t)) for i, t in texts.items()}
+    keepers = {}
+    for r in passages.repeated(docs).collect():
+        if r["kept"]:
+            keepers.setdefault(r["passage_id"], set()).add(r["doc_id"])
+        else:
+            for at in range(r["start"], r["end"]):
+                left[r["doc_id"]].pop(at, None)
+    assert {w for words in left.values() for w in words.values()} == {*a, *u, *v}
+    assert all(len(x) == 1 for x in keepers.values()) and {min(x) for x in keepers.values()} == {1, 2, 7}
+    assert len(left[1]) == 80 and len(left[5]) < 50
+
+
 def jaccard(a, b):
     """Similarity of two word lists by their five-word shingles."""
     a, b = ({tuple(x[i:i + 5]) for i in range(len(x) - 4)} for x in (a, b))
