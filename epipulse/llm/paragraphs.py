@@ -21,8 +21,6 @@ from epipulse.llm.frames import broadcast_if_small, stored
 
 PARAGRAPH = 50
 SHINGLE = 5
-# A paragraph or band has more than this many different words; fewer are a word or two said again and again.
-VARIED = 8
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
 BASE = 0x9E3779B97F4A7C15
@@ -83,7 +81,7 @@ def paragraphs(text: str) -> Iterator[tuple[int, int, int, np.ndarray]]:
     start = 0
     for line in text.split("\n"):
         words = words_of(line)
-        if len(words) >= PARAGRAPH and len(set(words)) > VARIED:
+        if len(words) >= PARAGRAPH:
             key = int(np.uint64(xxh64_intdigest(line.encode("utf-8", "replace"), SPARK_SEED)).view(np.int64))
             yield key, start, start + len(words), shingle_set(words)
         start += len(words)

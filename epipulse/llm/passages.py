@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 
 from epipulse.llm.components import components
 from epipulse.llm.frames import corpus_table, stored
-from epipulse.llm.paragraphs import PARAGRAPH, SHINGLE, VARIED, run_hashes, similar_paragraphs
+from epipulse.llm.paragraphs import PARAGRAPH, SHINGLE, run_hashes, similar_paragraphs
 
 HALF = PARAGRAPH // 2
 
@@ -49,7 +49,11 @@ def places(shingles: np.ndarray) -> np.ndarray:
 
 
 def bands(text: str) -> list[tuple[int, int, int]]:
-    """(band, first word, word after the last) at each place of the text's paragraphs."""
+    """(band, first word, word after the last) at the places of the text's paragraphs.
+
+    Places with the same band that touch or overlap give one row, so that words
+    said again and again give few.
+    """
     words = text.lower().encode("utf-8", "replace").split()
     if len(words) < PARAGRAPH:
         return []
@@ -57,10 +61,12 @@ def bands(text: str) -> list[tuple[int, int, int]]:
     at = places(run_hashes(hashes, SHINGLE))
     starts = np.unique(np.concatenate([at, at + SHINGLE - HALF]))
     starts = starts[(starts >= 0) & (starts + HALF <= len(words))]
-    sets = np.sort(hashes[starts[:, None] + np.arange(HALF)], axis=1)
-    starts = starts[(sets[:, 1:] != sets[:, :-1]).sum(axis=1) >= VARIED]
     found = run_hashes(hashes, HALF)[starts].view(np.int64)
-    return list(zip(found.tolist(), starts.tolist(), (starts + HALF).tolist()))
+    order = np.lexsort((starts, found))
+    found, starts = found[order], starts[order]
+    apart = (found[1:] != found[:-1]) | (starts[1:] > starts[:-1] + HALF)
+    opens, closes = np.append(True, apart), np.append(apart, True)
+    return list(zip(found[opens].tolist(), starts[opens].tolist(), (starts[closes] + HALF).tolist()))
 
 
 BAND = T.StructType([

@@ -35,6 +35,12 @@ def test_run_hashes_depend_on_the_run_alone():
         assert (passages.run_hashes(words, length)[70:90] == passages.run_hashes(words[70:90 + length - 1], length)).all()
 
 
+def test_a_refrain_has_one_row_for_each_of_its_bands():
+    refrain = "never gonna stop the song "
+    assert len(passages.bands(refrain * 1000)) <= 5
+    assert {(a, b) for _, a, b in passages.bands("again " * 700)} == {(0, 700)}
+
+
 def test_planted_passages_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(7)
     rows, planted = [], {}
@@ -48,7 +54,9 @@ def test_planted_passages_are_found_and_clean_documents_left_alone(spark):
     rows += [(100, None, 0, "x", 1), (101, "", 0, "x", 1), (102, "again " * 5000, 0, "x", 1),
              (103, "again " * 900, 0, "x", 1), (None, rows[0][1], 0, "x", 1), rows[5]]
     got = passages.repeated(spark.createDataFrame(rows, DOCS)).collect()
-    assert {r["doc_id"] for r in got} == set(range(40))
+    assert {r["doc_id"] for r in got} == {*range(40), 102, 103}
+    again = sorted((r["doc_id"], r["start"], r["end"], r["kept"]) for r in got if r["doc_id"] > 100)
+    assert again == [(102, 0, 5000, True), (103, 0, 900, False)]
     for a in range(0, 40, 2):
         spans = {r["doc_id"]: r for r in got if r["doc_id"] in (a, a + 1)}
         assert spans[a]["passage_id"] == spans[a + 1]["passage_id"]
