@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,8 @@ def tiles(item: np.ndarray, doc: np.ndarray, least: int = SEED_WORDS) -> int:
     """Words of ``item`` covered by greedy tiling with runs of ``doc``; -1 in ``doc`` matches nothing.
 
     The run length halves while no unmarked common run of that length exists.
-    Runs that match are extended, and the longest are marked first.
+    Runs that match are extended, and the longest are marked first.  What a longer
+    tile leaves of a run takes its turn by its new length.
     """
     free_item, free_doc = np.ones(len(item), dtype=bool), doc >= 0
     length = len(item)
@@ -66,9 +68,14 @@ def tiles(item: np.ndarray, doc: np.ndarray, least: int = SEED_WORDS) -> int:
                         n += 1
                     if n >= length:
                         found.append((-n, i, d))
-        for n, i, d in sorted(found):
-            if free_item[i:i - n].all() and free_doc[d:d - n].all():
+        heapify(found)
+        while found:
+            n, i, d = heappop(found)
+            taken = np.flatnonzero(~(free_item[i:i - n] & free_doc[d:d - n]))
+            if not len(taken):
                 free_item[i:i - n] = free_doc[d:d - n] = False
+            elif taken[0] >= length:
+                heappush(found, (-int(taken[0]), i, d))
         length = length // 2 if length >= 2 * least else length - 1 if length == least else least
     return int((~free_item).sum())
 

@@ -157,6 +157,9 @@ def test_tiling_matches_the_plain_rule(seed):
     cuts = np.split(item, np.sort(rng.choice(np.arange(1, 30), 3, replace=False)))
     doc = np.concatenate([np.append(cuts[i], -1) for i in rng.permutation(4)])
     assert contamination.tiles(item, doc) == plain_tiles(item.tolist(), doc.tolist(), 5)
+    item = np.arange(1, 21)  # the longer part takes the last word of the other one
+    doc = np.concatenate([item[7:16], [-1], item[:8]])
+    assert contamination.tiles(item, doc) == plain_tiles(item.tolist(), doc.tolist(), 5) == 16
 
 
 def test_leaks_are_found_and_dropped(spark, monkeypatch):
