@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from epipulse.llm.frames import corpus_table, stored
 
@@ -79,19 +80,20 @@ def randomness(token: str) -> float:
 
 
 def scan(text: str) -> dict:
-    """Spans of known formats, and the other long tokens with their length class and p-value."""
+    """Spans of known formats, and the other long tokens with their length class, p-value and hash."""
     base = known_formats(text)
     tokens = []
     for m in TOKEN.finditer(text):
         if not any(a < m.end() and m.start() < b for a, _, b in base):
             tokens.append({
                 "start": m.start(), "kind": 3, "end": m.end(),
-                "length": min(CLASSES - 1, (m.end() - m.start()).bit_length() - 5), "p": randomness(m[0])})
+                "length": min(CLASSES - 1, (m.end() - m.start()).bit_length() - 5), "p": randomness(m[0]),
+                "hash": xxh64_intdigest(m[0]) - (1 << 63)})
     return {"base": [{"start": a, "kind": k, "end": b} for a, k, b in base], "tokens": tokens}
 
 
 SPAN = "start: int, kind: int, end: int"
-FOUND = f"struct<base: array<struct<{SPAN}>>, tokens: array<struct<{SPAN}, length: int, p: double>>>"
+FOUND = f"struct<base: array<struct<{SPAN}>>, tokens: array<struct<{SPAN}, length: int, p: double, hash: long>>>"
 
 
 def _scan(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -102,13 +104,15 @@ def _scan(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 def limits(tokens: DataFrame, share: float = FALSE_SHARE) -> dict[int, float]:
     """Smallest p-value that is reported, per length class, from the p-values of all tokens of the corpus.
 
+    Each different token (``length``, ``p`` and ``hash``) counts once: copies
+    share one p-value, and counting them would bend the spread.
     Random tokens have evenly spread p-values, so twice those above one half
     estimates their number, and what exceeds their even spread above a limit is
     ordinary.  A class in which no limit is good enough reports nothing.
     """
     counts = np.zeros((CLASSES, BINS))
     bins = F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).alias("bin")
-    for r in tokens.groupBy("length", bins).count().collect():  # at most CLASSES * BINS rows
+    for r in tokens.select("length", "p", "hash").distinct().groupBy("length", bins).count().collect():  # at most CLASSES * BINS rows
         counts[r["length"], r["bin"]] = r["count"]
     found = {}
     for length, row in enumerate(counts):
@@ -129,7 +133,7 @@ def secrets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     empty; a document without secrets has empty lists.
     """
     scanned = stored(docs.select(F.col(key).alias("id"), F.pandas_udf(_scan, FOUND)(text).alias("found")), "secrets")
-    limit = limits(scanned.select(F.explode("found.tokens").alias("token")).select("token.length", "token.p"))
+    limit = limits(scanned.select(F.explode("found.tokens").alias("token")).select("token.*"))
     least = F.create_map(*[F.lit(x) for n in range(CLASSES) for x in (n, limit.get(n, 2.0))])
     random = F.filter("found.tokens", lambda t: t["p"] >= F.element_at(least, t["length"]))
     plain = F.transform(random, lambda t: F.struct(t["start"].alias("start"), t["kind"].alias("kind"), t["end"].alias("end")))

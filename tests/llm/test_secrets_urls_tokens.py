@@ -62,6 +62,20 @@ def test_random_tokens_are_told_from_words(spark):
     assert got[900] == got[901] == got[None] == []
 
 
+def test_copies_do_not_move_the_limits(spark):
+    """The keys here are drawn for the test."""
+    rng = random.Random(6)
+    keys = ["".join(rng.choice(secret_scan.ENCODINGS[3]) for _ in range(40)) for _ in range(300)]
+    copied = next(k for k in keys if 0.25 < secret_scan.randomness(k) < 0.35)
+    once = [(i, k) for i, k in enumerate(keys)]
+    spans = lambda rows: {r["id"]: r["spans"] for r in secret_scan.secrets(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected, got = spans(once), spans(once + [(1000 + i, copied) for i in range(200)])
+    assert sum(map(bool, expected.values())) > 250
+    assert {i: got[i] for i in expected} == expected
+    assert all(got[1000 + i] for i in range(200))
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.example.net/en/1": ("example.net/en/", "allow"), "https://EXAMPLE.net/en/?q": ("example.net/en/", "allow"),
