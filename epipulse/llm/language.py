@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epipulse.llm.frames import broadcast_if_small, corpus_table, stored
 
@@ -234,12 +235,21 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+@F.pandas_udf(T.BooleanType())
+def _has_letter(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in parts:
+        yield pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents whose text is in one of the languages that their labels name, with their own columns.
 
     Only documents without any letter are rejected: the network tells languages
     apart, and a low score alone does not show that a text is in none of them.
+    So it is, too, where no document has a label to learn from.
     """
     network = trained(docs.where(~held_out("doc_id")))
+    if not network.languages:
+        return docs.where(_has_letter("text"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), predicted(network, F.col("text")).alias("found"))
     return rows.where(F.col("found.lang") != UNKNOWN).select("row.*")

@@ -57,3 +57,10 @@ def test_texts_without_letters_are_unknown():
     langs, scores = reader.predict([None, "", "12 !? 34", "… 😀", "wort", "é"])
     assert langs[:4] == ["und"] * 4 and scores[:4] == [0.0] * 4
     assert set(langs[4:]) <= {"a", "b"} and min(scores[4:]) > 0
+
+
+def test_documents_stay_where_none_has_a_label(spark):
+    rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "é", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = language.in_known_language(docs)
+    assert known.columns == docs.columns and {r["doc_id"] for r in known.collect()} == {1, 4}
