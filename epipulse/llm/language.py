@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from epipulse.llm.frames import broadcast_if_small, corpus_table, stored
 
-# Labelled rows that training reads: so many per language, and so many characters of each.
+# Labelled texts that training reads: so many per language, and so many characters of each.
 ROWS_PER_LANGUAGE = 400
 EXCERPT = 1500
 HIDDEN = 12
@@ -180,22 +180,28 @@ class Reader:
 
 
 def trained(labelled: DataFrame, text: str = "text", lang: str = "lang", order: Column | None = None) -> Network:
-    """A network fitted to a bounded sample: ROWS_PER_LANGUAGE rows of each language in the order of a hash.
+    """A network fitted to a bounded sample: ROWS_PER_LANGUAGE different texts of each language in the order of a hash.
 
-    Rows without text or language are not used.  Without any labelled row the
-    network knows no language.
+    Copies of a text count once.  Rows without text or language are not used.
+    Without any labelled row the network knows no language.
     """
     named = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), (order if order is not None else F.xxhash64(text)).alias("order"))
-    # A share of each language that holds several times the rows wanted, so that ranking them stays small.
-    share = named.groupBy(F.col("lang").alias("of")).agg((F.lit(8.0 * ROWS_PER_LANGUAGE) / F.count(F.lit(1))).alias("share"))
-    share = broadcast_if_small(stored(share, "languages"))
-    body = F.left("text", F.lit(EXCERPT))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("order", "body"))
+    named = named.where("lang IS NOT NULL AND text IS NOT NULL").withColumn("id", F.xxhash64("text"))
+    texts = named.groupBy("lang", "id").agg(F.min("order").alias("order")).withColumn("digits", F.length(F.bin("order")))
+    texts = stored(texts, "labelled-texts")
+    # Each binary digit less halves the texts; the fewest digits that leave enough of a language keep ranking them small.
+    upto = F.sum("count").over(Window.partitionBy("lang").orderBy("digits")) - F.col("count")
+    enough = texts.groupBy("lang", "digits").count().withColumn("fewer", upto).where(F.col("fewer") < ROWS_PER_LANGUAGE)
+    enough = enough.groupBy(F.col("lang").alias("of")).agg(F.max("digits").alias("most"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("digits", "order", "id"))
+    chosen = (
+        texts.join(broadcast_if_small(stored(enough, "languages")), (F.col("lang") == F.col("of")) & (F.col("digits") <= F.col("most")))
+        .withColumn("turn", turn).where(F.col("turn") <= ROWS_PER_LANGUAGE)
+        .select(F.col("lang").alias("of"), F.col("id").alias("chosen"), "turn")
+    )
     rows = (
-        named.join(share, F.col("lang") == F.col("of"))
-        .where(F.pmod("order", F.lit(1_000_000)) < F.col("share") * 1_000_000)
-        .select(body.alias("body"), "lang", "order").where("lang IS NOT NULL AND body IS NOT NULL")
-        .withColumn("turn", turn).where(F.col("turn") <= ROWS_PER_LANGUAGE).orderBy("lang", "turn").collect()
+        named.join(broadcast_if_small(stored(chosen, "chosen-texts")), (F.col("lang") == F.col("of")) & (F.col("id") == F.col("chosen")))
+        .groupBy("lang", "turn").agg(F.min(F.left("text", F.lit(EXCERPT))).alias("body")).orderBy("lang", "turn").collect()
     )
     languages = sorted({r["lang"] for r in rows})
     network = Network.new(languages)

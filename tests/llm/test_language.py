@@ -59,6 +59,20 @@ def test_texts_without_letters_are_unknown():
     assert set(langs[4:]) <= {"a", "b"} and min(scores[4:]) > 0
 
 
+def test_copies_and_nulls_take_no_place_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "ROWS_PER_LANGUAGE", 4)
+    seen = []
+    monkeypatch.setattr(language.Network, "train", lambda self, words, labels: seen.extend(zip(words, labels.tolist())))
+    names = ["alpha", "beta", "gamma", "delta", "omega", "sigma"]
+    rows = [(name, lang) for lang in ("aa", "bb", "cc", "dd") for name in names[:3] for _ in range(300)]
+    rows += [(None, "ee")] * 2000 + [(name, "ee") for name in names] + [("kappa", None)]
+    network = language.trained(spark.createDataFrame(rows, "text string, lang string"))
+    assert network.languages == ["aa", "bb", "cc", "dd", "ee"]
+    words = [{w.decode() for w, i in seen if i == n} for n in range(5)]
+    assert words[:4] == [set(names[:3])] * 4
+    assert len(words[4]) == 4 and words[4] < set(names)
+
+
 def test_documents_stay_where_none_has_a_label(spark):
     rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "é", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
