@@ -4,25 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 import os
 from collections import Counter
 
 import duckdb
 
-TABLES = [
-    "post_lines", "intl_post_lines", "report_lines", "country_codes", "country_aliases", "run_updates",
-    "step_states", "ledger_changes",
-]
-
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
