@@ -27,7 +27,7 @@ def folder_prefix(day: str) -> str:
 
 def report_date(path) -> Column:
     """Report date from a file name ``MM-DD-YYYY.csv``; NULL if the name has none."""
-    text = F.regexp_extract(_col(path), r"([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv$", 1)
+    text = F.regexp_extract(_col(path), r"([0-9]{2}-[0-9]{2}-[0-9]{4})\.csv\z", 1)
     return F.when(text != "", F.try_to_date(text, "MM-dd-yyyy"))
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z, as $ also matches before a final line separator.
 # Count text: optional sign, digits, optional dot with digits; at least one digit.
-_COUNT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_COUNT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Float text: decimal with an optional exponent.
-_FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole-number text: optional sign and digits only.
-_WHOLE_TEXT = r"^[+-]?[0-9]+$"
+_WHOLE_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:

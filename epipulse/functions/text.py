@@ -22,7 +22,7 @@ def word_tokens(text) -> Column:
 
 # The outer brackets and every apostrophe of a printed tag list such as
 # "['covid19', 'stayhome']".
-_TAG_NOISE = r"^\[|\]$|'"
+_TAG_NOISE = r"^\[|\]\z|'"
 
 
 def hashtag_tokens(tags) -> Column:

@@ -37,9 +37,13 @@ def token_units(tagged: DataFrame, by, words: bool = True, tags: bool = True) ->
     return tagged.select(*by, F.explode(F.concat(*parts)).alias("u")).select(*by, "u.kind", "u.token")
 
 
-def top_tokens(units: DataFrame, by, k: int = 10) -> DataFrame:
-    """The k most frequent tokens per (by, kind): count desc, token asc; adds n and rank."""
-    counts = units.groupBy(*by, "kind", "token").agg(F.count(F.lit(1)).alias("n"))
+def token_counts(tagged: DataFrame, by, words: bool = True, tags: bool = True) -> DataFrame:
+    """How often each token occurs: by + kind + token + n.  Counts of several batches add up."""
+    return token_units(tagged, by, words, tags).groupBy(*by, "kind", "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def top_tokens(counts: DataFrame, by, k: int = 10) -> DataFrame:
+    """The k most frequent tokens per (by, kind): count desc, token asc; adds the rank."""
     w = Window.partitionBy(*by, "kind").orderBy(F.desc("n"), F.asc("token"))
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
@@ -51,7 +55,12 @@ def _ordered(kind: str) -> Column:
 
 def digest(tagged: DataFrame, by, k: int = 10, words: bool = True, tags: bool = True) -> DataFrame:
     """by + post_count (bigint) + top_words + top_hashtags (never NULL, maybe empty)."""
-    ranked = top_tokens(token_units(tagged, by, words, tags), by, k)
+    return digest_of_counts(token_counts(tagged, by, words, tags), by, k, words, tags)
+
+
+def digest_of_counts(counts: DataFrame, by, k: int = 10, words: bool = True, tags: bool = True) -> DataFrame:
+    """The digest from token counts (by + kind + token + n, one row per token)."""
+    ranked = top_tokens(counts, by, k)
     cols = [F.sum(F.when(F.col("kind") == POST, F.col("n"))).alias("post_count")]
     if words:
         cols.append(_ordered(WORD).alias("top_words"))
@@ -62,7 +71,12 @@ def digest(tagged: DataFrame, by, k: int = 10, words: bool = True, tags: bool =
 
 def post_digest(tagged: DataFrame, k: int = 10) -> DataFrame:
     """Per (country, date): post_count, top_words, top_hashtags."""
-    d = digest(tagged, ["country", "date"], k)
+    return daily_digest(token_counts(tagged, ["country", "date"]), k)
+
+
+def daily_digest(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Per (country, date): post_count, top_words, top_hashtags, from token counts."""
+    d = digest_of_counts(counts, ["country", "date"], k)
     return d.select(
         "country", "date", F.col("post_count").cast("int").alias("post_count"),
         "top_words", "top_hashtags",

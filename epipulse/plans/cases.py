@@ -266,9 +266,9 @@ def load_case_reports(spark: SparkSession, lines: DataFrame, codes: DataFrame,
     detail_path, daily_path = os.path.join(out, "case_detail"), os.path.join(out, "case_daily")
     days = days if days is not None else days_of(files)
     replace_days(detail, days, detail_path)
-    stored = read_partitioned(spark, detail_path, DETAIL_SCHEMA).where(F.col("date").isin(days))
+    stored = read_partitioned(spark, detail_path, DETAIL_SCHEMA, days)
     replace_days(ops.country_totals(stored), days, daily_path)
-    totals = read_partitioned(spark, daily_path, DAILY_SCHEMA).where(F.col("date").isin(days))
+    totals = read_partitioned(spark, daily_path, DAILY_SCHEMA, days)
     return CaseLoad(
         detail=stored.select(*ops.DETAIL_COLUMNS),
         totals=totals.select("country", "date", *ops.MEASURES),

@@ -104,7 +104,7 @@ def post_digest_daily(spark: SparkSession, root: str, out: str | None = None,
 def write_digest(spark: SparkSession, rows: DataFrame, path: str, days: list[dt.date]) -> DataFrame:
     """Store digest rows as all there is for ``days``; returns the stored rows of those days."""
     replace_days(rows, days, path)
-    stored = read_partitioned(spark, path, DIGEST_SCHEMA).where(F.col("date").isin(days))
+    stored = read_partitioned(spark, path, DIGEST_SCHEMA, days)
     return stored.select("country", "date", "post_count", "top_words", "top_hashtags")
 
 

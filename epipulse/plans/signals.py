@@ -19,7 +19,7 @@ from epipulse.plans.cases import country_daily, country_tables, detail_of, repor
 from epipulse.plans.posts import post_counts, post_lines
 from epipulse.session import job_folder
 from epipulse.sources.posts import parse_post_lines, tagged_posts
-from epipulse.sources.sinks import blank_rows, day_range, read_partitioned, write_jdbc
+from epipulse.sources.sinks import day_range, read_partitioned, replace_partitions, write_jdbc
 
 # Default reporting week: the Wednesday whose week ends on 2020-10-27.
 DEFAULT_AS_OF = "2020-10-28"
@@ -40,11 +40,7 @@ WEEKLY_SCHEMA = T.StructType([
 
 def write_weekly(spark: SparkSession, rows: DataFrame, path: str, weeks: list[dt.date]) -> DataFrame:
     """Store rows by ``as_of`` as all that the table holds for ``weeks``; returns the stored rows."""
-    old = read_partitioned(spark, path, WEEKLY_SCHEMA).where(F.col("as_of").isin(weeks))
-    emptied = [r[0] for r in old.select("as_of").distinct().collect()]  # at most one row per week
-    for part in ([blank_rows(spark, rows.schema, "as_of", emptied)] if emptied else []) + [rows]:
-        part.repartition("as_of").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "as_of").parquet(path)
+    replace_partitions(rows, path, ["as_of"], [(w.isoformat(),) for w in weeks])
     return read_partitioned(spark, path, WEEKLY_SCHEMA).where(F.col("as_of").isin(weeks))
 
 

@@ -64,3 +64,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def files_in(spark: SparkSession, folder: str) -> set[str]:
+    """Data files right in ``folder``, none if it does not exist."""
+    if not path_exists(spark, folder):
+        return set()
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return {str(f.getPath()) for f in found if not f.getPath().getName().startswith(("_", "."))}

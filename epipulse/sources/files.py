@@ -55,29 +55,30 @@ def _numbered(lines: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_daily_reports(spark: SparkSession, root: str, start: str, end: str,
+def read_daily_reports(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                        pattern: str = "*/*") -> DataFrame:
-    """Lines of the report files named ``MM-DD-YYYY.csv`` for ``[start, end]`` under ``root``.
+    """Lines of the report files named ``MM-DD-YYYY.csv`` under ``root``, all or those of ``[start, end]``.
 
     Only the files of those dates are listed, through one glob per day.
     ``pattern`` selects the feed folders below ``root`` (default ``*/*``, as in
     ``feeds/<feed>/``).
     """
-    globs = [os.path.join(root, pattern, d.strftime("%m-%d-%Y") + ".csv") for d in _days(start, end)]
+    names = [d.strftime("%m-%d-%Y") for d in _days(start, end)] if start and end else ["*"]
+    globs = [os.path.join(root, pattern, name + ".csv") for name in names]
     found = [g for g in globs if _matches(spark, g)]
     if not found:
         return spark.createDataFrame([], "path string, line_no int, line string, landed_at timestamp")
     return _numbered(spark.read.option("lineSep", "\n").text(found), root)
 
 
-def read_dated_dirs(spark: SparkSession, root: str, start: str, end: str) -> DataFrame:
-    """Lines of the post files in the day folders ``root/yyyy/MM/dd/`` of ``[start, end]``.
+def read_dated_dirs(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Lines of the post files in the day folders ``root/yyyy/MM/dd/``, all or those of ``[start, end]``.
 
     Folders are plain ``yyyy/MM/dd`` rather than ``key=value``, so partition
     discovery cannot prune them; listing the day folders does, and
     ``recursiveFileLookup`` takes files in their subfolders too.
     """
-    folders = [os.path.join(root, d.strftime("%Y/%m/%d")) for d in _days(start, end)]
+    folders = [os.path.join(root, d.strftime("%Y/%m/%d")) for d in _days(start, end)] if start and end else [root]
     found = [f for f in folders if path_exists(spark, f)]
     if not found:
         return spark.createDataFrame([], "path string, line_no int, line string, landed_at timestamp")

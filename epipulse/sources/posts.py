@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from epipulse.functions.dates import folder_date, folder_prefix
 from epipulse.sources.lines import parse_lines
 
-# The line pattern of a post record; groups are lazy, a dot also matches line
-# separators within a text, and the match ends where the line does.
-POST_LINE_PATTERN = r"(?s)^(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]\z"
+# The line pattern of a post record.  Each field ends at the first separator that
+# can end it; a later one would only leave less of the line for the others.  The
+# atomic groups say so, and spare a line that does not match all combinations.  A
+# dot also matches line separators within a text, and the match ends where the line does.
+POST_LINE_PATTERN = r"(?s)^(?>(.*?);')(?>(.*?)';)(?>(.*?);)(?>(.*?);)(?>(.*?);\[)(.*)\]\z"
 
 # Parsed post columns, in output order.
 POST_COLUMNS = [

@@ -55,8 +55,8 @@ def _column_of(header_name: str) -> str:
 
 
 def clean_line(line) -> Column:
-    """Drop a trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    """Drop one trailing carriage return."""
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def clean_header(line) -> Column:

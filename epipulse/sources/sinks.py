@@ -8,12 +8,15 @@ rerun of a day replaces exactly that day's files and never duplicates rows.
 from __future__ import annotations
 
 import datetime as dt
+import os
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from epipulse.session import path_exists
+from epipulse.session import files_in, path_exists
 
 
 def with_date_parts(df: DataFrame, date: str = "date") -> DataFrame:
@@ -51,28 +54,40 @@ def days_of(dates: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in dates.select("date").where("date IS NOT NULL").distinct().collect())
 
 
-def blank_rows(spark: SparkSession, schema: StructType, column: str, days: list[dt.date]) -> DataFrame:
-    """A row for each day, NULL in all columns but ``column``."""
-    return spark.createDataFrame([(d,) for d in days], "_value date").select(*[
-        F.col("_value").alias(f.name) if f.name == column else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in schema])
+def in_days(days: list[dt.date]) -> Column:
+    """Whether a stored row is of one of ``days``, by its ``month`` and ``day``: other folders are not opened."""
+    months: dict[str, list[str]] = {}
+    for d in sorted(days):
+        months.setdefault(f"{d:%Y-%m}", []).append(f"{d:%d}")
+    return reduce(or_, [(F.col("month") == m) & F.col("day").isin(ds) for m, ds in months.items()], F.lit(False))
 
 
-def replace_days(rows: DataFrame, days: list[dt.date], path: str) -> None:
-    """Store ``rows`` by month and day as all that the table holds for ``days``.
+def since(day: dt.date) -> Column:
+    """Whether a stored row is of ``day`` or later, by its ``month`` and ``day``."""
+    return (F.col("month") > f"{day:%Y-%m}") | ((F.col("month") == f"{day:%Y-%m}") & (F.col("day") >= f"{day:%d}"))
+
 
-    Dynamic overwrite replaces only partitions that receive a row.  So the days
-    that the table holds already are emptied first, by a blank row each, which
-    :func:`read_partitioned` leaves out; a run that breaks off leaves them empty
-    until it is repeated, never half old.
+def replace_partitions(rows: DataFrame, path: str, by: list[str], keys: list[tuple[str, ...]]) -> None:
+    """Store ``rows`` partitioned by ``by`` as all that the table holds for the partitions ``keys``.
+
+    Dynamic overwrite replaces only partitions that receive a row.  A partition
+    whose old files are still there afterwards has none, so an empty file takes
+    their place.  Only the folders of ``keys`` are looked at; a run that breaks
+    off is completed by repeating it.
     """
     spark = rows.sparkSession
-    stored = StructType([StructField("date", DateType()), StructField("month", StringType()), StructField("day", StringType())])
-    old = days_of(read_partitioned(spark, path, stored).where(F.col("date").isin(days)))
-    if old:
-        dated = rows.withColumn("_day", F.col("date"))
-        write_partitioned(with_date_parts(blank_rows(spark, dated.schema, "_day", old), "_day").drop("_day"), path)
-    write_partitioned(with_date_parts(rows), path)
+    folders = [os.path.join(path, *(f"{b}={v}" for b, v in zip(by, key))) for key in keys]
+    old = {folder: files_in(spark, folder) for folder in folders}
+    write_partitioned(rows, path, by)
+    nothing = spark.createDataFrame([], StructType([f for f in rows.schema if f.name not in by])).coalesce(1)
+    for folder, files in old.items():
+        if files & files_in(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+
+def replace_days(rows: DataFrame, days: list[dt.date], path: str) -> None:
+    """Store ``rows`` by month and day as all that the table holds for ``days``."""
+    replace_partitions(with_date_parts(rows), path, ["month", "day"], [(f"{d:%Y-%m}", f"{d:%d}") for d in days])
 
 
 def write_compact(df: DataFrame, path: str, files: int = 1, mode: str = "append") -> None:
@@ -80,16 +95,27 @@ def write_compact(df: DataFrame, path: str, files: int = 1, mode: str = "append"
     df.repartition(files).write.mode(mode).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, days: list[dt.date] | None = None) -> DataFrame:
     """Read a stored output with an explicit schema, so ``day='05'`` stays text.
 
-    Every stored table has a ``date``; rows without one only mark a partition
-    as replaced and are left out.  A table that was never written (an empty result writes no files) reads as
-    no rows of the same schema.
+    With ``days`` only their folders are opened; the table is then one stored by
+    ``month`` and ``day``.  Rows without a date are left out.  A table that was
+    never written (an empty result writes no files) reads as no rows of the same
+    schema.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).where("date IS NOT NULL")
+    rows = spark.read.schema(schema).parquet(path).where("date IS NOT NULL")
+    return rows if days is None else rows.where(in_days(days))
+
+
+def publish_table(spark: SparkSession, name: str, path: str, schema: StructType, by: list[str]) -> None:
+    """Make the stored table at ``path`` known to the catalogue as ``name`` (may name a database)."""
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipulse.functions.dates import due_at, folder_date
-from epipulse.operators.digest import post_digest
+from epipulse.operators.digest import daily_digest, token_counts
 from epipulse.sources.posts import parse_post_lines, tagged_posts
 from epipulse.sources.sinks import read_partitioned, replace_days
 from epipulse.streaming.common import (
-    LINE_SCHEMA, latest_per_key, read_batches, read_lines_stream, run_available, touched_values,
-    write_batch,
+    latest_per_key, read_batches, read_lines_stream, run_available, write_batch,
 )
 
-# The line log of the digest refresh, stored by folder date.
-LOG_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("log_date", T.DateType())])
-
 POSTS_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -119,34 +116,56 @@ def post_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: s
     return read_post_counts(spark, out)
 
 
+COUNTS_SCHEMA = T.StructType([
+    T.StructField("country", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("token", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("log_date", T.DateType()),
+])
+
+
+def count_batch(batch: DataFrame, batch_id: int, counts_log: str, digest_out: str) -> dict[dt.date, dt.datetime]:
+    """Take a micro-batch of post files into the digests; returns the folder dates it touched and their last arrival.
+
+    The batch adds its own token counts to a log stored by folder date.  The
+    digests of the touched dates then come from the sums of their counts, not
+    from the text of all their posts.  Repeating a batch replaces its own counts.
+    """
+    spark = batch.sparkSession
+    dated = batch.groupBy(folder_date(F.col("path")).alias("date")).agg(F.max("landed_at").alias("landed_at"))
+    touched = {r["date"]: r["landed_at"] for r in dated.where("date IS NOT NULL").collect()}  # bounded by the calendar
+    counts = token_counts(tagged_posts(parse_post_lines(batch)), ["country", "date"]).withColumnRenamed("date", "log_date")
+    write_batch(counts, counts_log, batch_id, by=("log_date",))
+    logged = read_batches(spark, counts_log, COUNTS_SCHEMA, upto=batch_id, by=("log_date",))
+    sums = logged.where(F.col("log_date").isin(list(touched))).groupBy(
+        "country", F.col("log_date").alias("date"), "kind", "token").agg(F.sum("n").alias("n"))
+    replace_days(daily_digest(sums), sorted(touched), digest_out)
+    return touched
+
+
 @dataclass
 class DigestRefresh:
+    """The stored digest and the dates that were rebuilt for late files."""
+
     digest: DataFrame
     rebuilt_dates: DataFrame
 
 
-def refresh_digests(spark: SparkSession, source: str, lines_log: str, digest_out: str,
+def refresh_digests(spark: SparkSession, source: str, counts_log: str, digest_out: str,
                     rebuilt_log: str, checkpoint: str, max_files: int | None = None) -> DigestRefresh:
     """Keep the daily post digest correct as post files land, late ones included.
 
-    Each micro-batch of landed files is kept in a line log stored by folder
-    date; the dates it touches are then rebuilt from all of their logged
-    lines (a pruned read of those date folders) and their digest partitions
-    replaced.  Dates touched by a file that landed after the
-    date's digest was due are recorded as rebuilt.  Only touched dates are
-    recomputed, and replaying a batch repeats the same replacement.
+    Only the digests of dates that a micro-batch touches are renewed, from stored
+    token counts (:func:`count_batch`).  Dates touched by a file that landed
+    after the date's digest was due are recorded as rebuilt.  Replaying a batch
+    repeats the same replacement.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("log_date", folder_date(F.col("path")))
-        write_batch(dated, lines_log, batch_id, by=("log_date",))
-        touched = touched_values(dated, F.col("log_date"))
-        logged = read_batches(spark, lines_log, LOG_SCHEMA, upto=batch_id, by=("log_date",))
-        day_lines = logged.filter(F.col("log_date").isin(touched)).select(*LINE_SCHEMA.fieldNames())
-        digest = post_digest(tagged_posts(parse_post_lines(day_lines)))
-        replace_days(digest, touched, digest_out)
-        late = batch.filter(F.col("landed_at") >= due_at(folder_date(F.col("path"))))
-        write_batch(late.select(folder_date(F.col("path")).alias("date")).distinct(), rebuilt_log, batch_id)
+        touched = count_batch(batch, batch_id, counts_log, digest_out)
+        dates = spark.createDataFrame(list(touched.items()), "date date, landed_at timestamp")
+        write_batch(dates.where(F.col("landed_at") >= due_at(F.col("date"))).select("date"), rebuilt_log, batch_id)
 
     query = (
         read_lines_stream(spark, source, max_files).writeStream

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from epipulse.operators.cases import DETAIL_COLUMNS, MEASURES
 from epipulse.plans.cases import DAILY_SCHEMA, DETAIL_SCHEMA, load_case_reports
 from epipulse.sources.sinks import read_partitioned
 from epipulse.streaming.common import (
-    LINE_SCHEMA, read_batches, read_lines_stream, run_available, touched_values, write_batch,
+    BATCH, LINE_SCHEMA, read_batches, read_lines_stream, run_available, touched_values, write_batch,
 )
 
 # The line log, stored by report date so a batch reads only its dates' folders.
@@ -28,27 +29,41 @@ class ReportIngest:
     rejected: DataFrame
 
 
+def load_report_batch(batch: DataFrame, batch_id: int, codes: DataFrame, aliases: DataFrame, out: str) -> list[dt.date]:
+    """Take a micro-batch of whole report files into the stored tables in ``out``; returns the dates it touched.
+
+    The lines are kept in a log stored by report date, and every date that the
+    batch touches is reloaded from all its logged lines (only those folders are
+    read), so rows repeated in several files of a date are removed however the
+    files arrived.  Repeating a batch replaces the same partitions.
+    """
+    spark = batch.sparkSession
+    lines_log = os.path.join(out, "lines_log")
+    write_batch(batch.withColumn("log_date", report_date(F.col("path"))), lines_log, batch_id, by=("log_date",))
+    logged = read_batches(spark, lines_log, LOG_SCHEMA, upto=batch_id, by=("log_date",))
+    touched = sorted(touched_values(logged.where(F.col(BATCH) == batch_id), F.col("log_date")))
+    day_lines = logged.where(F.col("log_date").isin(touched)).select("path", "line_no", "line")
+    load = load_case_reports(spark, day_lines, codes, aliases, out, touched)
+    write_batch(load.rejected, os.path.join(out, "rejected_log"), batch_id)
+    return touched
+
+
+def rejected_files(spark: SparkSession, out: str) -> DataFrame:
+    """Report files left out for their unknown header: ``path`` and ``date``."""
+    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("date", T.DateType())])
+    return read_batches(spark, os.path.join(out, "rejected_log"), schema).select("path", "date").distinct()
+
+
 def ingest_new_reports(spark: SparkSession, source: str, codes: DataFrame, aliases: DataFrame,
                        out: str, checkpoint: str, max_files: int | None = None) -> ReportIngest:
     """Load newly landed report files, keeping case_detail and case_daily current.
 
-    A micro-batch holds whole report files.  It is kept in a line log stored
-    by report date, and every report date it touches is reloaded from all
-    logged lines of that date (a pruned read of those folders), so duplicate rows are removed across all files of a date however
-    they arrived.  The reload replaces those date partitions of both tables;
-    replaying a batch after a failure repeats the same replacement.
+    Each file is loaded once, however late (:func:`load_report_batch`); replaying
+    a batch after a failure repeats the same replacement.
     """
-    lines_log = os.path.join(out, "lines_log")
-    rejected_log = os.path.join(out, "rejected_log")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("log_date", report_date(F.col("path")))
-        write_batch(dated, lines_log, batch_id, by=("log_date",))
-        touched = touched_values(dated, F.col("log_date"))
-        logged = read_batches(spark, lines_log, LOG_SCHEMA, upto=batch_id, by=("log_date",))
-        day_lines = logged.filter(F.col("log_date").isin(touched)).select("path", "line_no", "line")
-        load = load_case_reports(spark, day_lines, codes, aliases, out)
-        write_batch(load.rejected, rejected_log, batch_id)
+        load_report_batch(batch, batch_id, codes, aliases, out)
 
     query = (
         read_lines_stream(spark, source, max_files).writeStream
@@ -58,12 +73,8 @@ def ingest_new_reports(spark: SparkSession, source: str, codes: DataFrame, alias
     run_available(query)
     detail = read_partitioned(spark, os.path.join(out, "case_detail"), DETAIL_SCHEMA)
     totals = read_partitioned(spark, os.path.join(out, "case_daily"), DAILY_SCHEMA)
-    rejected = read_batches(
-        spark, rejected_log,
-        T.StructType([T.StructField("path", T.StringType()), T.StructField("date", T.DateType())]),
-    )
     return ReportIngest(
         detail=detail.select(*DETAIL_COLUMNS),
         totals=totals.select("country", "date", *MEASURES),
-        rejected=rejected.select("path", "date").distinct(),
+        rejected=rejected_files(spark, out),
     )
