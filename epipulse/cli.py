@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "country_latest": cases.country_latest,
     "cases_per_100k": cases.cases_per_100k,
     "state_trend": cases.state_trend,
+    "country_trend_by_alias_tier": cases.country_trend_by_alias_tier,
     "case_corrections": cases.case_corrections,
     "first_report_dates": cases.first_report_dates,
     "map_snapshot": cases.map_snapshot,

@@ -35,11 +35,11 @@ def dedup_rows(df: DataFrame, cols=None) -> DataFrame:
     return df.dropDuplicates(list(cols) if cols else ["date", *RAW_COLUMNS])
 
 
-def cast_lenient(df: DataFrame) -> DataFrame:
-    """Typed detail columns from raw text; unreadable values become NULL, never an error."""
+def cast_lenient(df: DataFrame, keep=()) -> DataFrame:
+    """Typed detail columns from raw text, then those in ``keep``; unreadable values become NULL, never an error."""
     typed = {c: count_int(F.col(c)).alias(c) for c in COUNT_COLUMNS}
     typed.update({c: float_value(F.col(c)).alias(c) for c in FLOAT_COLUMNS})
-    return df.select(*[typed.get(c, F.col(c)) for c in DETAIL_COLUMNS])
+    return df.select(*[typed.get(c, F.col(c)) for c in DETAIL_COLUMNS], *keep)
 
 
 def type_detail(resolved: DataFrame, token: str | None = MISSING_TEXT) -> DataFrame:
@@ -97,6 +97,29 @@ def case_trend(daily: DataFrame) -> DataFrame:
     )
 
 
+def trend_by_match(resolved: DataFrame, matches: list[str]) -> DataFrame:
+    """Daily totals and new counts per country and way of resolving its name, with the share of the day's cases.
+
+    ``resolved`` has the conformed rows with the resolved country and ``match``.
+    Repeated rows may have spelled the country in different ways; the first of
+    ``matches`` among them holds.  Its place is a minimum, so repeats collapse
+    before they are shuffled.
+    """
+    tier = F.array_position(F.array(*map(F.lit, matches)), F.col("match"))
+    rows = fill_missing(resolved).groupBy("date", *RAW_COLUMNS).agg(F.min(tier).alias("tier"))
+    rows = rows.withColumn("match", F.element_at(F.array(*map(F.lit, matches)), F.col("tier").cast("int")))
+    totals = cast_lenient(rows, keep=["match"]).groupBy("country", "date", "match").agg(
+        F.count(F.lit(1)).alias("rows"), *sum_measures(["confirmed", "deaths"]))
+    changes = deltas(totals, ["country", "match"], ["confirmed", "deaths"])
+    whole = F.sum("confirmed").over(Window.partitionBy("date"))  # one row per country and match
+    return changes.select(
+        "country", "date", "match", "rows",
+        "confirmed", clamp_nonnegative(F.col("confirmed_change")).alias("new_cases"),
+        "deaths", clamp_nonnegative(F.col("deaths_change")).alias("new_deaths"),
+        F.try_divide(F.col("confirmed").cast("double"), whole.cast("double")).alias("share"),
+    )
+
+
 def state_trend(state_daily: DataFrame) -> DataFrame:
     """Daily new cases and deaths per (state, country)."""
     d = deltas(state_daily, ["state", "country"], ["confirmed", "deaths"])

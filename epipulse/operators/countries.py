@@ -142,6 +142,10 @@ class CountryLookups:
         )
 
 
+# How a name was resolved, the surest way first.
+MATCHES = ["alias", "exact", "substring", "none"]
+
+
 def name_resolution(rows: DataFrame, codes: DataFrame, aliases: DataFrame,
                     col: str = "country") -> DataFrame:
     """One row per distinct non-NULL ``col`` text: raw_name, code, match, rows."""

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from epipulse.functions.dates import due_at, report_date
 from epipulse.operators import cases as ops
-from epipulse.operators.countries import CountryLookups, name_resolution, resolve_column
+from epipulse.operators.countries import MATCHES, CountryLookups, name_resolution, resolve_column
 from epipulse.sources import tables
 from epipulse.sources.reports import clean_line, conform_rows, report_files
 from epipulse.sources.sinks import day_range, days_of, read_partitioned, replace_days
@@ -349,3 +349,15 @@ def cases_per_100k(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("confirmed") * F.lit(100000.0) / rate).alias("population"),
     )
     return totals.withColumn("cases_per_100k", F.col("confirmed") * F.lit(100000.0) / F.col("population"))
+
+
+def country_trend_by_alias_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Daily trend per country, split by how its reported name was resolved, over all feeds.
+
+    Shows how much of a country's figures rests on names matched in part only.
+    """
+    loose = tables.read_table(spark, root, tables.LOOSE_REPORT_LINES).select("path", "line_no", "line")
+    rows = conform_rows(report_lines(spark, root).unionByName(loose))
+    resolved = CountryLookups(*country_tables(spark, root)).resolve(rows, "country")
+    named = resolved.withColumn("country", F.col("_code")).withColumn("match", F.coalesce("_match", F.lit("none")))
+    return ops.trend_by_match(named.drop("_code", "_match"), MATCHES)

@@ -352,3 +352,26 @@ known AS (
 SELECT country, date, count(*) AS regions, CAST(sum(confirmed) AS BIGINT) AS confirmed, sum(people) AS population,
        sum(confirmed) * 100000::DOUBLE / sum(people) AS cases_per_100k
 FROM known GROUP BY country, date"""
+
+COUNTRY_TREND_BY_ALIAS_TIER_SQL = f"""
+WITH report_lines AS (
+  SELECT path, line_no, line FROM report_lines UNION ALL SELECT path, line_no, line FROM loose_report_lines
+), {RESOLUTION_CTE},
+tiers AS (
+  SELECT c.date, c.fips, c.admin2, coalesce(c.state, 'null') AS state, coalesce(r.code, 'null') AS country,
+         coalesce(c.last_update, 'null') AS last_update, c.latitude, c.longitude, c.confirmed, c.deaths, c.recovered,
+         c.active, c.combined_key, c.incidence_rate, c.case_fatality_ratio,
+         min(list_position(['alias', 'exact', 'substring', 'none'], coalesce(r.match, 'none'))) AS tier
+  FROM conformed c LEFT JOIN resolution r ON c.country = r.raw_name GROUP BY ALL
+),
+daily AS (
+  SELECT country, date, ['alias', 'exact', 'substring', 'none'][tier] AS match, count(*) AS rows,
+         CAST(sum({_COUNT.format(x='confirmed')}) AS BIGINT) AS confirmed,
+         CAST(sum({_COUNT.format(x='deaths')}) AS BIGINT) AS deaths
+  FROM tiers GROUP BY country, date, tier
+)
+SELECT country, date, match, rows, confirmed,
+       CAST(greatest(coalesce(confirmed - lag(confirmed) OVER w, 0), 0) AS BIGINT) AS new_cases, deaths,
+       CAST(greatest(coalesce(deaths - lag(deaths) OVER w, 0), 0) AS BIGINT) AS new_deaths,
+       confirmed / nullif(sum(confirmed) OVER (PARTITION BY date), 0) AS share
+FROM daily WINDOW w AS (PARTITION BY country, match ORDER BY date)"""

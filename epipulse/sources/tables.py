@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 POST_LINES = "post_lines"
 INTL_POST_LINES = "intl_post_lines"
 REPORT_LINES = "report_lines"
+LOOSE_REPORT_LINES = "loose_report_lines"
 COUNTRY_CODES = "country_codes"
 COUNTRY_ALIASES = "country_aliases"
 RUN_UPDATES = "run_updates"
@@ -31,6 +32,7 @@ SCHEMAS = {
     POST_LINES: "path string, line_no int, line string, landed_at timestamp",
     INTL_POST_LINES: "path string, line_no int, line string, landed_at timestamp",
     REPORT_LINES: "path string, line_no int, line string, landed_at timestamp",
+    LOOSE_REPORT_LINES: "path string, line_no int, line string, landed_at timestamp",
     COUNTRY_CODES: "code string, alpha3 string, name string, official_name string",
     COUNTRY_ALIASES: "name string, code string",
     RUN_UPDATES: (
