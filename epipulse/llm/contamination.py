@@ -9,21 +9,21 @@ put in another order, too.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipulse.llm.frames import corpus_table
+from epipulse.llm.frames import corpus_table, stored
 
 SEED_WORDS = 5
 COVERAGE = 0.5
 # Benchmark text that is compared with the corpus in one pass; a larger benchmark takes several.
 BLOCK_BYTES = 32 * 1024 * 1024
+# Pairs of equal runs held in memory at a time.
+PAIRS = 1 << 21
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,41 +41,73 @@ def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
+def open_runs(free: np.ndarray, length: int) -> np.ndarray:
+    """Starts of the runs of ``length`` free words."""
+    taken = np.concatenate([[0], np.cumsum(~free)])
+    return np.flatnonzero(taken[length:] == taken[:len(taken) - length]) if len(free) >= length else np.empty(0, np.int64)
+
+
+def matches(item: np.ndarray, doc: np.ndarray, free_item: np.ndarray, free_doc: np.ndarray, length: int) -> np.ndarray:
+    """Common runs of at least ``length`` free words: rows of their length, start in ``item`` and start in ``doc``.
+
+    Runs of equal hashes are compared word by word.  A run starts where the words
+    before it differ or are taken, so a refrain is not extended from each of its places.
+    """
+    at_item, at_doc = open_runs(free_item, length), open_runs(free_doc, length)
+    found = [np.empty((0, 3), dtype=np.int64)]
+    if not len(at_item) or not len(at_doc):
+        return found[0]
+    hashes = run_hashes(item, length)[at_item]
+    order = np.argsort(hashes, kind="stable")
+    hashes, at_item = hashes[order], at_item[order]
+    wanted = run_hashes(doc, length)[at_doc]
+    low, high = (np.searchsorted(hashes, wanted, side) for side in ("left", "right"))
+    at_doc, low, many = at_doc[high > low], low[high > low], (high - low)[high > low]
+    for some in np.array_split(np.arange(len(at_doc)), many.sum() // PAIRS + 1):
+        d = np.repeat(at_doc[some], many[some])
+        i = at_item[np.repeat(low[some] - np.cumsum(many[some]) + many[some], many[some]) + np.arange(len(d))]
+        before = (i > 0) & (d > 0)
+        before &= free_item[i - 1] & free_doc[d - 1] & (item[i - 1] == doc[d - 1])
+        i, d = i[~before], d[~before]
+        size, going = np.zeros(len(i), dtype=np.int64), np.arange(len(i))
+        while len(going):
+            x, y = i[going] + size[going], d[going] + size[going]
+            inside = (x < len(item)) & (y < len(doc))
+            going, x, y = going[inside], x[inside], y[inside]
+            going = going[free_item[x] & free_doc[y] & (item[x] == doc[y])]
+            size[going] += 1
+        found.append(np.stack([size, i, d], axis=1)[size >= length])
+    return np.concatenate(found)
+
+
+def without(runs: np.ndarray, side: int, start: int, size: int, least: int) -> np.ndarray:
+    """What is left of ``runs`` when ``size`` words from ``start`` on are taken on one side (1: item, 2: document)."""
+    before, after = start - runs[:, side], runs[:, side] + runs[:, 0] - start - size
+    whole = (before >= runs[:, 0]) | (after >= runs[:, 0])
+    left, right = runs[~whole & (before >= least)], runs[~whole & (after >= least)]
+    left[:, 0] = before[~whole & (before >= least)]
+    rest = after[~whole & (after >= least)]
+    right[:, 1:] += (right[:, 0] - rest)[:, None]
+    right[:, 0] = rest
+    return np.concatenate([runs[whole], left, right])
+
+
 def tiles(item: np.ndarray, doc: np.ndarray, least: int = SEED_WORDS) -> int:
     """Words of ``item`` covered by greedy tiling with runs of ``doc``; -1 in ``doc`` matches nothing.
 
     The run length halves while no unmarked common run of that length exists.
     Runs that match are extended, and the longest are marked first.  What a longer
-    tile leaves of a run takes its turn by its new length.
+    tile leaves of a run, on either side, takes its turn by its new length.
     """
     free_item, free_doc = np.ones(len(item), dtype=bool), doc >= 0
     length = len(item)
     while length >= least:
-        places = defaultdict(list)
-        open_runs = np.convolve(free_item, np.ones(length), "valid") == length if len(item) >= length else []
-        for at, (h, is_open) in enumerate(zip(run_hashes(item, length).tolist(), open_runs)):
-            if is_open:
-                places[h].append(at)
-        found = []
-        if places and len(doc) >= length:
-            hashes = run_hashes(doc, length)
-            known = np.isin(hashes, np.fromiter(places, dtype=np.uint64, count=len(places)))
-            for d in np.flatnonzero(known).tolist():
-                for i in places[int(hashes[d])]:
-                    n = 0
-                    while (i + n < len(item) and d + n < len(doc) and free_item[i + n] and free_doc[d + n]
-                           and item[i + n] == doc[d + n]):
-                        n += 1
-                    if n >= length:
-                        found.append((-n, i, d))
-        heapify(found)
-        while found:
-            n, i, d = heappop(found)
-            taken = np.flatnonzero(~(free_item[i:i - n] & free_doc[d:d - n]))
-            if not len(taken):
-                free_item[i:i - n] = free_doc[d:d - n] = False
-            elif taken[0] >= length:
-                heappush(found, (-int(taken[0]), i, d))
+        runs = matches(item, doc, free_item, free_doc, length)
+        while len(runs):
+            longest = runs[runs[:, 0] == runs[:, 0].max()]
+            n, i, d = longest[np.lexsort((longest[:, 2], longest[:, 1]))[0]].tolist()
+            free_item[i:i + n] = free_doc[d:d + n] = False
+            runs = without(without(runs, 1, i, n, length), 2, d, n, length)
         length = length // 2 if length >= 2 * least else length - 1 if length == least else least
     return int((~free_item).sum())
 
@@ -131,24 +163,27 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", coverage: f
 
     ``leaks`` lists the benchmark items (``item_id``) of which at least
     ``coverage`` of the words are found in the document.  The benchmark is read
-    in blocks of at most BLOCK_BYTES, so that what each task holds is bounded;
-    each block is compared with every document.  Null or empty texts and items
+    in blocks of at most BLOCK_BYTES; each block is compared with every document
+    and the result stored before the next is read, so what the driver and each
+    task hold is bounded.  Null or empty texts and items
     match nothing.  Items shorter than a seed must occur as a whole.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    found = F.array().cast("array<struct<item_id: long, coverage: double>>")
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.array().cast("array<struct<item_id: long, coverage: double>>").alias("leaks"))
+
+    def compared(rows: DataFrame, block: list[tuple[int, str]]) -> DataFrame:
+        return rows.select("row", F.concat("leaks", _compare(block, coverage)(F.col(f"row.{text}"))).alias("leaks"))
+
     block, size = [], 0
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     for item in items.distinct().toLocalIterator():
         if not words_of(item["text"]):
             continue
         if block and size + len(item["text"]) > BLOCK_BYTES:
-            found, block, size = F.concat(found, _compare(block, coverage)(F.col(f"row.{text}"))), [], 0
+            rows, block, size = stored(compared(rows, block), "leaks"), [], 0
         block.append((item["item_id"], item["text"]))
         size += len(item["text"])
-    if block:
-        found = F.concat(found, _compare(block, coverage)(F.col(f"row.{text}")))
-    return rows.select("row", found.alias("leaks"))
+    return compared(rows, block) if block else rows
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

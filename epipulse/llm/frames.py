@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,33 @@ def same(left: Column, right: Column) -> Column:
     return left.eqNullSafe(right)
 
 
+def whole_groups(keys: list[str], work: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """``work`` on batches of rows sorted by ``keys``, each time with all rows of the groups that it gets.
+
+    For many small groups this is far cheaper than a call for each.  The last
+    group of a batch may go on in the next one, so it waits for that.
+    """
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for rows in parts:
+            rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+            last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1)
+            rest = rows[last].reset_index(drop=True)
+            if not last.all():
+                yield work(rows[~last])
+        if rest is not None:
+            yield work(rest)
+
+    return run
+
+
+def group_starts(rows: pd.DataFrame, keys: list[str]) -> list[int]:
+    """Positions at which a new group begins, then the number of rows."""
+    new = (rows[keys] != rows[keys].shift()).any(axis=1).to_numpy()
+    return [*new.nonzero()[0].tolist(), len(rows)]
+
+
 def numbered(rows: DataFrame, group: str, order: list[str], number: str) -> DataFrame:
     """Add ``number``: each row's 0-based position within its ``group``, by ``order``.
 

@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from epipulse.llm.frames import broadcast_if_small, corpus_table, stored
 
-# Labelled texts that training reads: so many per language, and so many characters of each.
+# Bounds of the training sample: different texts per language, and words drawn from the whole of each.
 ROWS_PER_LANGUAGE = 400
-EXCERPT = 1500
+WORDS_PER_TEXT = 250
 HIDDEN = 12
 LONGEST = 20
 STEPS = 500
@@ -179,10 +179,20 @@ class Reader:
         return languages, scores
 
 
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
+def _drawn_words(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """At most WORDS_PER_TEXT words of each text, drawn evenly from the whole of it."""
+    for texts in parts:
+        found = map(words_of, texts)
+        yield pd.Series([
+            w if len(w) <= WORDS_PER_TEXT else [w[i] for i in np.random.default_rng(len(w)).choice(len(w), WORDS_PER_TEXT, replace=False)]
+            for w in found])
+
+
 def trained(labelled: DataFrame, text: str = "text", lang: str = "lang", order: Column | None = None) -> Network:
     """A network fitted to a bounded sample: ROWS_PER_LANGUAGE different texts of each language in the order of a hash.
 
-    Copies of a text count once.  Rows without text or language are not used.
+    WORDS_PER_TEXT words are drawn from the whole of each text.  Copies of a text count once.  Rows without text or language are not used.
     Without any labelled row the network knows no language.
     """
     named = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), (order if order is not None else F.xxhash64(text)).alias("order"))
@@ -201,11 +211,12 @@ def trained(labelled: DataFrame, text: str = "text", lang: str = "lang", order:
     )
     rows = (
         named.join(broadcast_if_small(stored(chosen, "chosen-texts")), (F.col("lang") == F.col("of")) & (F.col("id") == F.col("chosen")))
-        .groupBy("lang", "turn").agg(F.min(F.left("text", F.lit(EXCERPT))).alias("body")).orderBy("lang", "turn").collect()
+        .groupBy("lang", "turn").agg(F.min("text").alias("body"))
+        .select("lang", "turn", _drawn_words("body").alias("words")).orderBy("lang", "turn").collect()
     )
     languages = sorted({r["lang"] for r in rows})
     network = Network.new(languages)
-    pairs = [(w, languages.index(r["lang"])) for r in rows for w in words_of(r["body"])]
+    pairs = [(w, languages.index(r["lang"])) for r in rows for w in map(bytes, r["words"])]
     if pairs and len(languages) > 1:
         labels = np.array([i for _, i in pairs])
         weight = 1 / np.bincount(labels)[labels]  # languages count alike
@@ -258,4 +269,4 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     if not network.languages:
         return docs.where(_has_letter("text"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), predicted(network, F.col("text")).alias("found"))
-    return rows.where(F.col("found.lang") != UNKNOWN).select("row.*")
+    return rows.where(F.col("found.score") > 0).select("row.*")  # only texts without a letter score 0

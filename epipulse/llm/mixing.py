@@ -22,8 +22,8 @@ SEED = 17
 
 def word_count(text: str):
     """Number of words between white space; a null text has none."""
-    words = F.size(F.split(F.regexp_replace(F.col(text), f"^{SPACE}|{SPACE}$", ""), SPACE))
-    return F.when(F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]"), words).otherwise(0).cast("long")
+    trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\v\f\r"))
+    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SPACE))).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -64,13 +64,13 @@ def mix(docs: DataFrame, size, source: str = "source", tie: str = "doc_id", weig
     a source without words has target 0 and is not taken.  Documents are ranked
     by size within their source, which spreads the copies over all sizes and
     keeps the source's taken size next to its target; ``tie`` orders equal sizes.
-    Reruns with the same ``seed`` agree.  An empty table gives an empty result.
+    Only their sizes and keys are sorted, the documents themselves are stored once.  Reruns with the same ``seed`` agree.  An empty table gives an empty result.
     """
-    rows = docs.select(
+    rows = stored(docs.select(
         F.struct(*docs.columns).alias("row"), size.cast("long").alias("size"),
-        F.col(source).alias("source"), F.col(tie).alias("tie"),
-    )
-    ranked = numbered(rows, "source", ["size", "tie"], "rank")
+        F.col(source).alias("source"), F.col(tie).alias("tie"), F.monotonically_increasing_id().alias("at"),
+    ), "sized-documents")
+    ranked = numbered(rows.select("at", "size", "source", "tie"), "source", ["size", "tie"], "rank")
     sizes = ranked.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = broadcast_if_small(stored(source_targets(sizes, weights, most), "targets"))
     targets = targets.withColumnRenamed("source", "of_source")
@@ -78,11 +78,12 @@ def mix(docs: DataFrame, size, source: str = "source", tie: str = "doc_id", weig
     offset = F.lit(random.Random(seed).random())
     crossed = F.floor((F.col("rank") + 1) * F.col("expected") + offset) - F.floor(
         F.col("rank") * F.col("expected") + offset)
-    return (
+    taken = (
         ranked.join(targets, same(F.col("source"), F.col("of_source")))
         .withColumn("expected", expected)
-        .select("row", "size", "source_size", "target", crossed.alias("copies"))
+        .select(F.col("at").alias("of"), "source_size", "target", crossed.alias("copies"))
     )
+    return rows.join(taken, F.col("at") == F.col("of")).select("row", "size", "source_size", "target", "copies")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from epipulse.llm.components import components
-from epipulse.llm.frames import broadcast_if_small, stored
+from epipulse.llm.frames import broadcast_if_small, group_starts, stored, whole_groups
 
 PARAGRAPH = 50
 SHINGLE = 5
@@ -28,6 +28,10 @@ BASE = 0x9E3779B97F4A7C15
 FACTORS = np.random.default_rng(1).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 # Shingles of a paragraph that are multiplied at a time.
 CHUNK = 4096
+# Paragraphs of a band that are compared in one piece, what one comparison takes, and cells held in memory at a time.
+BLOCK = 256
+PLACE = ["band", "low", "high"]
+CELLS = 1 << 22
 # Spark's xxhash64 starts from this seed, so that a line has the same id in Python and in SQL functions.
 SPARK_SEED = 42
 
@@ -76,29 +80,16 @@ def words_of(line: str) -> list[bytes]:
     return line.lower().encode("utf-8", "replace").split()
 
 
-def paragraphs(text: str) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """The text's paragraphs: id (hash of the line), start and end in words, and the different shingle hashes."""
-    start = 0
+def hashed(text: str) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Hashes of the text's words, and id, first word and end of each line that is a paragraph."""
+    words, lines = [], []
     for line in text.split("\n"):
-        words = words_of(line)
-        if len(words) >= PARAGRAPH:
+        found = words_of(line)
+        if len(found) >= PARAGRAPH:
             key = int(np.uint64(xxh64_intdigest(line.encode("utf-8", "replace"), SPARK_SEED)).view(np.int64))
-            yield key, start, start + len(words), shingle_set(words)
-        start += len(words)
-
-
-def _list_of(*fields: tuple[str, T.DataType]) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField(name, kind) for name, kind in fields]))
-
-
-@F.pandas_udf(_list_of(
-    ("id", T.LongType()), ("start", T.IntegerType()), ("end", T.IntegerType()), ("n", T.IntegerType()),
-    ("bands", T.ArrayType(T.LongType()))))
-def _banded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in parts:
-        yield pd.Series([[
-            {"id": i, "start": a, "end": b, "n": len(s), "bands": signature(s).view(np.int64)}
-            for i, a, b, s in paragraphs(t or "")] for t in texts])
+            lines.append((key, len(words), len(words) + len(found)))
+        words += found
+    return np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words)), lines
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -107,6 +98,44 @@ def _shingled(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([shingle_set(words_of(line)).view(np.int32) for line in lines])
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, value = owner[times[value] > 1], value[times[value] > 1]
+    value = np.unique(value, return_inverse=True)[1]
+    total = np.zeros((len(sets), len(sets)))
+    width = CELLS // len(sets)
+    for at in range(0, int(value.max(initial=-1)) + 1, width):  # shingles by sets, some shingles at a time
+        some = (value >= at) & (value < at + width)
+        holds = np.zeros((len(sets), width), dtype=np.float32)
+        holds[owner[some], value[some] - at] = 1
+        total += holds @ holds.T
+    return total
+
+
+def joined_parts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Parts that similar paragraphs join: ``a`` and the smallest part ``b`` that it reaches in its band."""
+    starts = group_starts(rows, PLACE)
+    found = []
+    for at, end in zip(starts, starts[1:]):
+        part = rows["part"].to_numpy()[at:end]
+        if (part == part[0]).all():
+            continue
+        sets = rows["shingles"].iloc[at:end].tolist()
+        both, size = common_shingles(sets), np.array([len(x) for x in sets])
+        near = both >= SIMILARITY * (size[:, None] + size[None, :] - both)
+        near |= part[:, None] == part[None, :]
+        root = part
+        while True:
+            lower = np.where(near, root[None, :], np.iinfo(np.int64).max).min(axis=1)
+            if (lower == root).all():
+                break
+            root = lower
+        found += set(zip(part[part != root].tolist(), root[part != root].tolist()))
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of paragraph ids whose shingles have a Jaccard similarity of at least SIMILARITY."""
     both = pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
@@ -121,19 +150,19 @@ def similar_groups(found: DataFrame, texts: DataFrame) -> DataFrame:
 
     Each band first compares its paragraphs with one of them, another one in
     each band.  That joins nearly all of a large group at a cost that grows with
-    its size alone.  Then only paragraphs of one band that are still in
-    different groups are compared with each other, so that no link between
-    groups is lost.  ``texts`` has the one column that ``found`` was made from;
+    its size alone.  Then the bands whose paragraphs are still in different
+    groups compare them all, block by block and within the task, so that no link
+    between groups is lost and no pair becomes a row.  ``texts`` has the one column that ``found`` was made from;
     only lines that share a band go to Python again, to have their shingles stored.
     """
-    banded = found.select("id", "n", F.explode("bands").alias("band"))
+    banded = found.select("id", F.explode("bands").alias("band"))
     turned = F.col("id").bitwiseXOR(F.col("band"))  # another order of the ids in each band
     hubs = stored(
         banded.groupBy(F.col("band").alias("shared")).agg(F.min(turned).alias("low"), F.max(turned).alias("high"))
         .where("low < high").select("shared", F.col("low").bitwiseXOR(F.col("shared")).alias("hub")),
         "paragraph-hubs")
     met = stored(
-        banded.join(broadcast_if_small(hubs), F.col("band") == F.col("shared")).select("band", "id", "n", "hub").distinct(),
+        banded.join(broadcast_if_small(hubs), F.col("band") == F.col("shared")).select("band", "id", "hub").distinct(),
         "meeting-paragraphs")
     meeting = broadcast_if_small(stored(met.select(F.col("id").alias("meets")).distinct(), "meeting-ids"))
     lines = texts.select(F.explode(F.split(texts.columns[0], "\n")).alias("line")).where(F.length("line") >= 2 * PARAGRAPH - 1)
@@ -145,20 +174,25 @@ def similar_groups(found: DataFrame, texts: DataFrame) -> DataFrame:
     groups = components(_verified(
         met.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")), sets))
     placed = met.join(groups, F.col("id") == F.col("node"), "left").select(
-        "band", "id", "n", F.coalesce("component", "id").alias("part"))
-    split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band")
-    apart = stored(placed.join(split, "band"), "paragraphs-apart")
-    left, right = (apart.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "part")]) for side in ("a", "b"))
-    rest = left.join(right, "band").where(
-        (F.col("a_part") < F.col("b_part")) & (F.least("a_n", "b_n") >= SIMILARITY * F.greatest("a_n", "b_n")))
-    more = _verified(rest.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")), sets)
+        "band", "id", F.coalesce("component", "id").alias("part"))
+    split = placed.groupBy(F.col("band").alias("split")).agg(
+        F.min("part").alias("first"), F.max("part").alias("last"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("first < last")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    apart = placed.join(split, F.col("band") == F.col("split")).select(
+        "band", "part", F.col("id").alias("member"), block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    apart = apart.select("band", "part", "member", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rest = apart.join(sets, F.col("member") == F.col("id")).select(*PLACE, "part", "shingles")
+    more = stored(
+        rest.repartition(*PLACE).sortWithinPartitions(*PLACE).mapInPandas(whole_groups(PLACE, joined_parts), "a long, b long"),
+        "joined-parts")
     return groups if more.isEmpty() else components(groups.toDF("a", "b").union(more))
 
 
-def similar_paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Paragraphs that are similar to another: ``doc_id``, ``band`` (their group), ``start`` and ``end``."""
-    docs = docs.where(F.col(key).isNotNull())
-    rows = docs.select(F.col(key).alias("doc_id"), F.explode(_banded(text)).alias("p"))
-    found = stored(rows.select("doc_id", "p.*"), "paragraphs")
-    groups = broadcast_if_small(stored(similar_groups(found, docs.select(text)), "paragraph-groups"))
+def similar_paragraphs(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Paragraphs that are similar to another: ``doc_id``, ``band`` (their group), ``start`` and ``end``.
+
+    ``found`` is a stored table of all paragraphs (``doc_id``, ``id``, ``start``,
+    ``end`` and their MinHash ``bands``); ``texts`` has the one column that they were found in.
+    """
+    groups = broadcast_if_small(stored(similar_groups(found, texts), "paragraph-groups"))
     return found.join(groups, F.col("id") == F.col("node")).select("doc_id", F.col("component").alias("band"), "start", "end")

@@ -6,12 +6,12 @@ and keeps the pairs whose word shingles are similar enough, edits included.
 
 A passage may also stand anywhere inside a line or run over several.  For it, a
 paragraph is any run of PARAGRAPH words.  Its MinHash is the smallest hash of
-its word shingles, which also marks a place in the text; a passage of more than
+its word shingles, which also marks a place in the text; a passage of at least
 PARAGRAPH words has the same places wherever it stands, whatever surrounds it.
-Each place gives two bands: the words from it onwards, and those up to it, half
-a paragraph each.  At least one of them lies within the repeated passage, so
-equal bands find every such passage.  These bands are equal word for word, that
-is, their Jaccard similarity is 1.
+Each place gives three bands of BAND words: from it onwards, around it and up to
+it.  At least one of them lies within the repeated passage, so equal bands find
+every such passage, and none that is shorter than a band.  These bands are equal
+word for word, that is, their Jaccard similarity is 1.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from xxhash import xxh64_intdigest
 
 from epipulse.llm.components import components
 from epipulse.llm.frames import corpus_table, stored
-from epipulse.llm.paragraphs import PARAGRAPH, SHINGLE, run_hashes, similar_paragraphs
+from epipulse.llm.paragraphs import PARAGRAPH, SHINGLE, hashed, run_hashes, signature, similar_paragraphs
 
-HALF = PARAGRAPH // 2
+# Words of a band, and where the bands of a place start.  A passage of 50 words with a place in it has at least 35
+# words from the place on, or 15 before it and 20 from it on, or 30 before the end of the place's shingle.
+BAND = 35
+BAND_STARTS = (0, -15, SHINGLE - BAND)
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -48,35 +49,54 @@ def places(shingles: np.ndarray) -> np.ndarray:
     return np.flatnonzero(sliding(padded, width, np.maximum) == shingles)
 
 
-def bands(text: str) -> list[tuple[int, int, int]]:
-    """(band, first word, word after the last) at the places of the text's paragraphs.
+def bands(hashes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bands at the places of a text's paragraphs: their hash, first word and the word after the last.
 
     Places with the same band that touch or overlap give one row, so that words
     said again and again give few.
     """
-    words = text.lower().encode("utf-8", "replace").split()
-    if len(words) < PARAGRAPH:
-        return []
-    hashes = np.fromiter(map(xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    at = places(run_hashes(hashes, SHINGLE))
-    starts = np.unique(np.concatenate([at, at + SHINGLE - HALF]))
-    starts = starts[(starts >= 0) & (starts + HALF <= len(words))]
-    found = run_hashes(hashes, HALF)[starts].view(np.int64)
+    at = places(shingles)
+    starts = np.unique(np.concatenate([at + shift for shift in BAND_STARTS]))
+    starts = starts[(starts >= 0) & (starts + BAND <= len(hashes))]
+    found = run_hashes(hashes, BAND)[starts].view(np.int64)
     order = np.lexsort((starts, found))
     found, starts = found[order], starts[order]
-    apart = (found[1:] != found[:-1]) | (starts[1:] > starts[:-1] + HALF)
+    apart = (found[1:] != found[:-1]) | (starts[1:] > starts[:-1] + BAND)
     opens, closes = np.append(True, apart), np.append(apart, True)
-    return list(zip(found[opens].tolist(), starts[opens].tolist(), (starts[closes] + HALF).tolist()))
-
-
-BAND = T.StructType([
-    T.StructField("band", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
-
-
-@F.pandas_udf(T.ArrayType(BAND))
-def _bands(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for texts in parts:
-        yield pd.Series([[dict(zip(BAND.names, b)) for b in bands(t)] if t else [] for t in texts])
+    return found[opens], starts[opens], starts[closes] + BAND
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to rows of two kinds: paragraphs with their MinHash ``bands``, and bands of passages without."""
+    for batch in batches:
+        doc, ids, starts, ends, signatures = [], [], [], [], []
+        for i, text in enumerate(batch.column("text").to_pylist()):
+            hashes, lines = hashed(text)
+            if len(hashes) < PARAGRAPH:
+                continue
+            shingles = run_hashes(hashes, SHINGLE)
+            for key, start, end in lines:
+                signatures.append(signature(np.unique(shingles[start:end - SHINGLE + 1].astype(np.uint32))))
+                doc.append([i]), ids.append([key]), starts.append([start]), ends.append([end])
+            found, first, last = bands(hashes, shingles)
+            signatures += [()] * len(found)
+            doc.append(np.full(len(found), i)), ids.append(found), starts.append(first), ends.append(last)
+        if not doc:
+            continue
+        sizes = np.fromiter(map(len, signatures), dtype=np.int32, count=len(signatures))
+        values = np.concatenate([s for s in signatures if len(s)] or [np.empty(0, np.uint64)]).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))), pa.array(values))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(pa.array(np.concatenate(doc).astype(np.int64))), pa.array(np.concatenate(ids).astype(np.int64)),
+             *(pa.array(np.concatenate(x).astype(np.int32)) for x in (starts, ends)), lists],
+            ["doc_id", "id", "start", "end", "bands"])
+
+
+def text_bands(docs: DataFrame) -> DataFrame:
+    """Paragraphs and bands of passages of all texts (``doc_id``, ``text``), stored; see :func:`_bands`."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text").mapInArrow(_bands, f"doc_id {kind}, id long, start int, end int, bands array<long>")
+    return stored(rows, "bands")
 
 
 def repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -92,8 +112,10 @@ def repeated(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     may overlap where one goes over into the other.  Texts of fewer than
     PARAGRAPH words, null texts and rows without a key have none.
     """
-    rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), F.explode(_bands(text)).alias("b"))
-    rows = stored(rows.select("doc_id", "b.*"), "bands").unionByName(similar_paragraphs(docs, key, text))
+    docs = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    found = text_bands(docs)
+    rows = found.where(F.size("bands") == 0).select("doc_id", F.col("id").alias("band"), "start", "end").unionByName(
+        similar_paragraphs(found.where(F.size("bands") > 0), docs.select("text")))
     shared = (
         rows.groupBy(F.col("band").alias("shared")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where("first < last").select("shared", "first")

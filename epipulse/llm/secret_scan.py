@@ -82,9 +82,11 @@ def randomness(token: str) -> float:
 def scan(text: str) -> dict:
     """Spans of known formats, and the other long tokens with their length class, p-value and hash."""
     base = known_formats(text)
-    tokens = []
+    tokens, at, reach = [], 0, 0
     for m in TOKEN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in base):
+        while at < len(base) and base[at][0] < m.end():  # both are in the order of their starts
+            at, reach = at + 1, max(reach, base[at][2])
+        if reach <= m.start():
             tokens.append({
                 "start": m.start(), "kind": 3, "end": m.end(),
                 "length": min(CLASSES - 1, (m.end() - m.start()).bit_length() - 5), "p": randomness(m[0]),

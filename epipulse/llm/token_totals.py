@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,6 +25,8 @@ TOKENIZER = "byte_bpe_50k.tiktoken"
 # How the byte-pair vocabularies split a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
+# White space is encoded in pieces of at most this many characters; a run of a million would stop the tokenizer.
+LONG_SPACE = re.compile(r"(\s{100000})")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -32,26 +35,33 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def number_of_tokens(encoding: tiktoken.Encoding, text: str | None) -> int:
+    """Tokens of a text; a null text has none."""
+    return sum(len(encoding.encode_ordinary(part)) for part in LONG_SPACE.split(text) if part) if text else 0
+
+
 def token_count(ranks: dict[bytes, int], text: Column) -> Column:
     """Number of tokens of each text; a null text has none."""
 
     def count(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = tiktoken.Encoding("counted", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         for texts in parts:
-            yield pd.Series([len(encoding.encode_ordinary(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([number_of_tokens(encoding, t) for t in texts], dtype="int64")
 
     return F.pandas_udf(count, "long")(text)
 
 
 def commit(changes: DataFrame, store: str, batch: str, tokenizer: str) -> bool:
-    """Add a batch of changes to the totals in the folder ``store``; False if it was committed before.
+    """Add a batch of changes to the totals in the folder ``store``; False if it was committed before with this tokenizer.
 
     ``changes`` has two structs, ``before`` and ``after``, each with ``text``,
     ``source`` and ``lang``, and null where there was or is no document.
     ``tokenizer`` is the path of a vocabulary file; its name is the version that
-    the totals are kept under.  A batch that broke off is written anew.
+    the totals are kept under; the same batch may be committed once with each.  A
+    batch that broke off is written anew.  An empty batch changes no total.
     """
-    path = os.path.join(store, f"batch={batch}")
+    version = os.path.basename(tokenizer).partition(".")[0]
+    path = os.path.join(store, f"batch={batch}", f"tokenizer={version}")
     if path_exists(changes.sparkSession, os.path.join(path, "_SUCCESS")):
         return False
     signed = F.array(*[
@@ -59,11 +69,9 @@ def commit(changes: DataFrame, store: str, batch: str, tokenizer: str) -> bool:
                  *[F.col(f"{side}.{c}").alias(c) for c in ("source", "lang", "text")])
         for side, sign in (("before", -1), ("after", 1))])
     rows = changes.select(F.explode(F.filter(signed, lambda x: x["there"])).alias("doc")).select("doc.*")
-    version = os.path.basename(tokenizer).partition(".")[0]
     (
-        rows.select("source", "lang", F.lit(version).alias("tokenizer"), "sign",
-                    token_count(load_ranks(tokenizer), F.col("text")).alias("tokens"))
-        .groupBy(*KEYS).agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
+        rows.select("source", "lang", "sign", token_count(load_ranks(tokenizer), F.col("text")).alias("tokens"))
+        .groupBy("source", "lang").agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
         .write.mode("overwrite").parquet(path)
     )
     return True
@@ -71,7 +79,7 @@ def commit(changes: DataFrame, store: str, batch: str, tokenizer: str) -> bool:
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """Documents and tokens per source, language and tokenizer over all committed batches."""
-    schema = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
+    schema = "source string, lang string, documents long, tokens long, batch string, tokenizer string"
     return (
         spark.read.schema(schema).parquet(store).groupBy(*KEYS)
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -35,10 +36,26 @@ def test_run_hashes_depend_on_the_run_alone():
         assert (passages.run_hashes(words, length)[70:90] == passages.run_hashes(words[70:90 + length - 1], length)).all()
 
 
+def bands_of(text):
+    hashes, _ = paragraphs.hashed(text)
+    return list(zip(*(x.tolist() for x in passages.bands(hashes, paragraphs.run_hashes(hashes, passages.SHINGLE)))))
+
+
 def test_a_refrain_has_one_row_for_each_of_its_bands():
     refrain = "never gonna stop the song "
-    assert len(passages.bands(refrain * 1000)) <= 5
-    assert {(a, b) for _, a, b in passages.bands("again " * 700)} == {(0, 700)}
+    assert len(bands_of(refrain * 1000)) <= 5
+    assert {(a, b) for _, a, b in bands_of("again " * 700)} == {(0, 700)}
+
+
+def test_bands_find_all_shared_runs_of_a_paragraph_and_none_of_30_words():
+    rng = random.Random(5)
+    for n, expected in ((50, 1.0), (30, 0.0)):
+        met = 0
+        for _ in range(300):
+            shared = made_up(rng, n)
+            a, b = (made_up(rng, rng.randrange(80)) + shared + made_up(rng, rng.randrange(30, 80)) for _ in "ab")
+            met += bool({x[0] for x in bands_of(" ".join(a))} & {x[0] for x in bands_of(" ".join(b))})
+        assert met / 300 == expected
 
 
 def test_planted_passages_are_found_and_clean_documents_left_alone(spark):
@@ -98,6 +115,21 @@ def test_bands_meet_nearly_always_at_the_limit_of_similarity():
     assert met >= 980
 
 
+def similar(spark, rows):
+    docs = spark.createDataFrame(rows, DOCS)
+    return paragraphs.similar_paragraphs(passages.text_bands(docs).where("size(bands) > 0"), docs.select("text")).collect()
+
+
+def test_a_crowded_band_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(paragraphs, "BLOCK", 16)
+    rng = random.Random(12)
+    head = made_up(rng, 40)  # half of each line is common to all, so most share a band but few are similar
+    texts = [head + made_up(rng, 40) for _ in range(60)]
+    texts += [[*t[:-3], "edited", *t[-2:]] for t in texts[:40]]
+    got = {r["doc_id"]: r["band"] for r in similar(spark, [(i, " ".join(t), 0, "x", 1) for i, t in enumerate(texts)])}
+    assert set(got) == {*range(40), *range(60, 100)} and all(got[i] == got[i + 60] for i in range(40)) and len(set(got.values())) == 40
+
+
 def test_edited_paragraphs_group_as_by_comparing_all_pairs(spark):
     rng = random.Random(11)
     texts = []
@@ -117,7 +149,7 @@ def test_edited_paragraphs_group_as_by_comparing_all_pairs(spark):
                 group = [new if g == old else g for g in group]
     plain = {i: g for i, g in enumerate(group) if group.count(g) > 1}
     rows = [(i, "\n".join(["One short line.", " ".join(t), f"end {i}"]), 0, "x", 1) for i, t in enumerate(texts)]
-    got = paragraphs.similar_paragraphs(spark.createDataFrame(rows, DOCS), "doc_id", "text").collect()
+    got = similar(spark, rows)
     differing = {i for i, g in plain.items() if len({tuple(texts[j]) for j in plain if plain[j] == g}) > 1}
     assert {r["doc_id"] for r in got} == differing
     assert len({(plain[r["doc_id"]], r["band"]) for r in got}) == len({r["band"] for r in got}) == len({plain[i] for i in differing})
@@ -162,6 +194,22 @@ def test_tiling_matches_the_plain_rule(seed):
     assert contamination.tiles(item, doc) == plain_tiles(item.tolist(), doc.tolist(), 5) == 16
 
 
+def test_tiling_of_refrains_takes_seconds():
+    item = np.zeros(199, dtype=np.int64)
+    started = time.monotonic()
+    assert contamination.tiles(item, np.zeros(400_000, dtype=np.int64)) == 199
+    assert contamination.tiles(item, np.tile([0] * 20 + [-1], 20_000)) == 199 // 20 * 20 + 199 % 20
+    assert contamination.tiles(np.arange(200) % 7, np.tile(np.arange(7), 50_000)[3:]) == 200
+    assert time.monotonic() - started < 60
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_tiling_of_repetitive_words_matches_the_plain_rule(seed):
+    rng = np.random.default_rng(seed)
+    item, doc = rng.integers(0, 2, 24), rng.integers(-1, 2, 40)
+    assert contamination.tiles(item, doc) == plain_tiles(item.tolist(), [x if x >= 0 else "none" for x in doc.tolist()], 5)
+
+
 def test_leaks_are_found_and_dropped(spark, monkeypatch):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 400)  # several blocks
     rng = random.Random(9)
@@ -185,6 +233,6 @@ def test_leaks_are_found_and_dropped(spark, monkeypatch):
 
 def test_a_line_has_the_same_id_in_python_and_in_spark(spark):
     lines = ["Sixty  words " + " ".join(f"w{i}é" for i in range(58)), " ".join(f"日本{i}" for i in range(70)) + "\r"]
-    found = [key for key, *_ in paragraphs.paragraphs("short\n" + "\n".join(lines))]
+    found = [key for key, *_ in paragraphs.hashed("short\n" + "\n".join(lines))[1]]
     rows = spark.createDataFrame([(x,) for x in lines], "line string").selectExpr("xxhash64(line) AS id").collect()
     assert found == [r["id"] for r in rows]
