@@ -105,8 +105,9 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     owner, value = owner[times[value] > 1], value[times[value] > 1]
     value = np.unique(value, return_inverse=True)[1]
     total = np.zeros((len(sets), len(sets)))
-    width = CELLS // len(sets)
-    for at in range(0, int(value.max(initial=-1)) + 1, width):  # shingles by sets, some shingles at a time
+    different = int(value.max(initial=-1)) + 1
+    width = max(1, min(different, CELLS // len(sets)))
+    for at in range(0, different, width):  # shingles by sets, some shingles at a time
         some = (value >= at) & (value < at + width)
         holds = np.zeros((len(sets), width), dtype=np.float32)
         holds[owner[some], value[some] - at] = 1
