@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epipulse.functions.dates import folder_date
 from epipulse.operators import cases as case_ops
-from epipulse.operators.digest import unnest_ranked
+from epipulse.operators.digest import post_digest, unnest_ranked
 from epipulse.operators.signals import valid_country
 from epipulse.plans.cases import DAILY_SCHEMA, DETAIL_SCHEMA, load_case_reports
 from epipulse.plans.posts import DIGEST_SCHEMA, write_digest
 from epipulse.plans.signals import SPAN_END, SPAN_START, WEEKLY_SCHEMA, by_week, write_weekly
-from epipulse.operators.digest import post_digest
 from epipulse.sources.files import read_daily_reports, read_dated_dirs
 from epipulse.sources.posts import parse_post_lines, tagged_posts
 from epipulse.sources.sinks import days_of, in_days, publish_table, read_partitioned, register_views, replace_days, since
-from epipulse.functions.dates import folder_date
 
 TREND_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),

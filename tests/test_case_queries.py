@@ -28,6 +28,7 @@ CASES = [
     ("feed_overlap_daily", cases.feed_overlap_daily, cases_sql.FEED_OVERLAP_DAILY_SQL),
     ("reporting_coverage_daily", cases.reporting_coverage_daily, cases_sql.REPORTING_COVERAGE_DAILY_SQL),
     ("cases_per_100k", cases.cases_per_100k, cases_sql.CASES_PER_100K_SQL),
+    ("country_trend_by_alias_tier", cases.country_trend_by_alias_tier, cases_sql.COUNTRY_TREND_BY_ALIAS_TIER_SQL),
 ]
 
 

@@ -7,12 +7,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
+from epipulse.functions.numbers import count_int, float_value, whole_number
 from epipulse.operators import runs as run_ops
 from epipulse.plans import backfill, cases, posts, signals
 from epipulse.sources.posts import parse_post_lines
+from epipulse.sources.reports import clean_line
 
 HEADER = "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered"
 DAY = dt.date(2020, 2, 3)
@@ -83,3 +89,32 @@ def test_post_counts_do_not_split_words(spark, sf001):
                signals.weekly_join_gaps(spark, sf001), posts.hashtag_rows(spark, sf001), posts.hashtag_days(spark, sf001)):
         assert "split(lower(tweet" not in plan(df)
     assert "EndsWith(path,10-27-2020.csv)" in plan(cases.map_snapshot(spark, sf001, "2020-10-28"))
+
+
+def test_post_lines_match_as_the_plain_pattern_does(spark):
+    rng = random.Random(3)
+    parts = [";", "'", ";'", "';", ";[", "]", "a", "\n"]
+    lines = ["".join(rng.choice(parts) for _ in range(rng.randint(8, 22))) for _ in range(3000)]
+    lines += [f"1;'{a}';FR;2;3;[{b}]" for a, b in zip(lines, lines[1:])]
+    plain = re.compile(r"(.*?);'(.*?)';(.*?);(.*?);(.*?);\[(.*?)\]", re.DOTALL)
+    rows = spark.createDataFrame([("2020/02/03/a.txt", i, x) for i, x in enumerate(lines)], "path string, line_no int, line string")
+    got = {r["line_no"]: (r["tweet"], r["country"], r["hashtags"]) for r in parse_post_lines(rows).collect()}
+    found = [plain.fullmatch(x) for x in lines]
+    assert sum(m is not None for m in found) > 1000
+    assert got == {i: (m[2], m[3], m[6]) if m else (None, None, None) for i, m in enumerate(found)}
+
+
+def test_a_long_line_without_a_match_is_read_at_once(spark):
+    rows = spark.createDataFrame([("2020/02/03/a.txt", 0, "1;" + "'a';" * 200_000)], "path string, line_no int, line string")
+    started = time.monotonic()
+    assert parse_post_lines(rows).first()["tweet"] is None
+    assert time.monotonic() - started < 60
+
+
+def test_numbers_before_a_line_separator_are_not_numbers(spark):
+    texts = ["12", "12\r", "12\u2028", "12\n", " 12 "]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, x string").select(
+        "i", count_int("x").alias("count"), whole_number("x").alias("whole"), float_value("x").alias("float"), clean_line("x").alias("line"))
+    got = [tuple(r)[1:4] for r in rows.orderBy("i").collect()]
+    assert got == [(12, 12, 12.0), (None,) * 3, (None,) * 3, (None,) * 3, (12, None, 12.0)]
+    assert spark.range(1).select(clean_line(F.lit("a\r\r"))).first()[0] == "a\r"
