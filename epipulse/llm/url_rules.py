@@ -1,93 +1,99 @@
 """URL filtering with pattern rules that are indexed by their rarest literal token.
 
-Every rule is a regular expression with the literal tokens that a matching URL
-must contain.  The token that fewest URLs hold becomes the rule's index entry.
-A URL's tokens fetch the rules that can match it, and only these are tried.
+A rule names a host and the start of a path, such as ``example.com/de/``.  It
+fits that host and all its subdomains; ``*`` stands for any characters, and a
+pattern without a slash says nothing of what follows.  A rule's literal tokens
+are the words that every URL must hold that it fits.  The token that fewest URLs
+hold becomes the rule's index entry.  A URL's tokens fetch the rules that can
+match it, and only these are tried.
 """
 
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
+import string
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipulse.llm.frames import corpus_table, stored
 
-
-class Rule(NamedTuple):
-    """``pattern`` is searched in host and path; ``name`` is null for rules that only serve as a fallback."""
-
-    name: str | None
-    verdict: str
-    pattern: str
-    tokens: list[str]
+LOWER = (string.ascii_uppercase, string.ascii_lowercase)
+RULES = "pattern string, verdict string, named boolean"
+SITE_RULES = [
+    ("net/", "block", True), ("example.net/en/", "allow", True), ("example.com/de/", "block", True), ("org/fr/", "allow", True),
+]
+# Trades whose hosts rarely hold text worth keeping.
+HOST_WORDS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
+# A word is a part of a host name between dots and hyphens.
+PLACES = ["{}.", "{}-", "*-{}.", "*-{}-"]
+FALLBACK_RULES = [(place.format(word), "block", False) for word in HOST_WORDS for place in PLACES]
 
 
-def site_rule(verdict: str, site: str) -> Rule:
-    """A rule for a host, its subdomains and the paths that start with what follows the host in ``site``."""
-    host, slash, path = site.partition("/")
-    whole = path.rpartition("/")[0]  # the path's last token may go on in a URL
-    tokens = [t for t in re.split("[^a-z0-9]+", f"{host}/{whole}".lower()) if t]
-    return Rule(site, verdict, rf"^([^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", tokens)
+def regular_expression(pattern: str) -> str:
+    """The expression that finds a rule's pattern in a host and path; ``*`` does not leave the host."""
+    host, slash, path = pattern.partition("/")
+    parts = ["[^/]*".join(map(re.escape, host.lower().split("*"))), ".*".join(map(re.escape, path.split("*")))]
+    return r"(?s)^([^/]*\.)?" + slash.join(parts)
 
 
-def host_word(word: str) -> Rule:
-    """A fallback rule that blocks hosts with ``word`` as a part of their name."""
-    return Rule(None, "block", rf"^([^/]*[.-])?{word}[.-]", [word])
+def literal_tokens(pattern: str) -> list[str]:
+    """Lower-cased words of a pattern that stand whole in every match: no wildcard or open end touches them."""
+    return [m[0].lower() for m in re.finditer(r"(?<![*A-Za-z0-9])[A-Za-z0-9]+(?![*A-Za-z0-9]|$)", pattern)]
 
 
-SITE_RULES = [
-    site_rule("block", "net/"), site_rule("allow", "example.net/en/"),
-    site_rule("block", "example.com/de/"), site_rule("allow", "org/fr/"),
-]
-# Trades whose hosts rarely hold text worth keeping.
-HOST_WORDS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
-RULES = SITE_RULES + [host_word(w) for w in HOST_WORDS]
+def _compiled(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rules in parts:
+        yield rules.assign(expression=rules["pattern"].map(regular_expression), literals=[
+            literal_tokens(p) or [""] for p in rules["pattern"]])
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
     """Lower-cased host and the path of a URL column; both empty without ``://``."""
     rest = r"^(?s).*?://"
     known = F.coalesce(F.col(url).contains("://"), F.lit(False))
-    host = F.translate(F.regexp_extract(url, rest + r"([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    host = F.translate(F.regexp_extract(url, rest + r"([^/?#]*)", 1), *LOWER)
     path = F.regexp_extract(url, rest + r"[^/?#]*([^?#]*)", 1)
     return F.when(known, host).otherwise(""), F.when(known, path).otherwise("")
 
 
-def verdicts(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url") -> DataFrame:
+def verdicts(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url") -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
-    Of the named rules that match, the longest name decides; without one,
-    any matching fallback rule does, and else the page is allowed.  Equal hosts
-    and paths are judged once.  Null urls have an empty host and path.
+    ``rules`` has ``pattern``, ``verdict`` and ``named``.  Of the named rules that
+    match, the longest pattern decides and is given as ``rule``; without one, the
+    longest other rule that matches does, and else the page is allowed.  Equal
+    hosts and paths are judged once.  Null urls have an empty host and path;
+    rules without a pattern are left out.
     """
-    spark = pages.sparkSession
     host, path = host_and_path(url)
     rows = pages.select(F.col(key).alias("page_id"), host.alias("host"), path.alias("path"))
     # Every place has the token '', under which rules without a literal are found.
-    tokens = F.array_distinct(F.split(F.lower(F.concat(F.lit("/"), "host", F.lit("/"), "path")), "[^a-z0-9]+"))
+    tokens = F.array_distinct(F.split(F.translate(F.concat(F.lit("/"), "host", F.lit("/"), "path"), *LOWER), "[^a-z0-9]+"))
     seen = rows.groupBy("host", "path").count().select("host", "path", "count", F.explode(tokens).alias("token"))
-    table = spark.createDataFrame(
-        [(i, r.name, r.verdict, r.pattern, r.tokens or [""]) for i, r in enumerate(rules)],
-        "id int, rule string, verdict string, pattern string, literals array<string>")
+    table = stored(
+        rules.select("pattern", "verdict", "named").where("pattern IS NOT NULL").distinct()
+        .mapInPandas(_compiled, RULES + ", expression string, literals array<string>")
+        .withColumn("id", F.monotonically_increasing_id()), "url-rules")
     literals = table.select("id", F.explode("literals").alias("literal"))
     used = seen.join(literals.select("literal").distinct(), F.col("token") == F.col("literal")).groupBy("literal").agg(
         F.sum("count").alias("urls"))
     index = literals.join(used, "literal", "left").groupBy("id").agg(
         F.min(F.struct(F.coalesce("urls", F.lit(0)), "literal"))["literal"].alias("literal"))
-    index = stored(table.join(index, "id").select("rule", "verdict", "pattern", "literal"), "url-rules")
+    index = stored(table.join(index, "id").select("pattern", "verdict", "named", "expression", "literal"), "rule-index")
     matched = (
         seen.join(index, F.col("token") == F.col("literal"))
-        .where(F.regexp_like(F.concat("host", "path"), F.col("pattern")))
+        .where(F.regexp_like(F.concat("host", "path"), F.col("expression")))
         .groupBy(F.col("host").alias("of_host"), F.col("path").alias("of_path"))
-        .agg(F.max(F.struct(F.coalesce(F.length("rule"), F.lit(-1)), "rule", "verdict")).alias("best"))
+        .agg(F.max(F.struct("named", F.length("pattern").alias("length"), "pattern", "verdict")).alias("best"))
     )
     return rows.join(matched, (F.col("host") == F.col("of_host")) & (F.col("path") == F.col("of_path")), "left").select(
-        "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
+        "page_id", "host", "path", F.when(F.col("best.named"), F.col("best.pattern")).alias("rule"),
+        F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether the URL of each crawled page is allowed or blocked, and by which rule."""
-    return verdicts(corpus_table(spark, root, "pages"), RULES)
+    return verdicts(corpus_table(spark, root, "pages"), spark.createDataFrame(SITE_RULES + FALLBACK_RULES, RULES))

@@ -109,3 +109,9 @@ def test_shards_of_odd_rows(spark):
     docs = spark.createDataFrame(ODD, DOCS)
     assert Counter(tuple(r["row"]) for r in sharding.sharded(docs).collect()) == Counter(ODD)
     assert sharding.sharded(docs.limit(0)).count() == 0
+
+
+def test_words_end_at_ascii_white_space_alone(spark):
+    texts = ["a \u2028", " a\tb\x0b", "", " \n ", None, "\x85", "x" + " " * 2_000_000 + "y"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in rows.orderBy("i").select(mixing.word_count("t")).collect()] == [2, 2, 0, 0, 0, 1, 2]

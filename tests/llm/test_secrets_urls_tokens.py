@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -86,14 +87,64 @@ def test_url_rules(spark):
         "http://a.net": (None, "allow"), "x://h\nost.net/a\nb?c": ("net/", "block"),
     }
     pages = spark.createDataFrame([(i % 9, u, "h") for i, u in enumerate(urls)] * 2, "page_id long, url string, host string")
-    got = url_rules.verdicts(pages, url_rules.RULES).collect()
+    rules = spark.createDataFrame(url_rules.SITE_RULES + url_rules.FALLBACK_RULES + [(None, "block", True)], url_rules.RULES)
+    got = url_rules.verdicts(pages, rules).collect()
     split = lambda u: re.match(r"(?s).*?://([^/?#]*)([^?#]*)", u or "")
     expected = Counter()
     for i, (u, v) in enumerate(urls.items()):
         m = split(u)
         expected[i % 9, m[1].lower() if m else "", m[2] if m else "", *v] += 2
     assert Counter(map(tuple, got)) == expected
-    assert url_rules.verdicts(pages.limit(0), url_rules.RULES).count() == 0
+    assert url_rules.verdicts(pages.limit(0), rules).count() == 0
+    assert {r["verdict"] for r in url_rules.verdicts(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_indexed_rules_judge_as_trying_every_rule(spark):
+    rng = random.Random(8)
+    words = ["shop", "news", "a", "b2", "Img", "cdn", "x", "de", "en", "ads"]
+
+    def some(sign, n, ends):
+        return sign.join(rng.choice(words) for _ in range(rng.randint(1, n))) + rng.choice(ends)
+
+    patterns = {some(rng.choice([".", "-", ".*", "*."]), 3, [".com", ".net", "*", "."]) + rng.choice(["", "/", "/" + some(rng.choice("/-*"), 3, ["", "/", "*"])])
+                for _ in range(14_000)}
+    rules = [(p, rng.choice(["allow", "block"]), rng.random() < 0.5) for p in sorted(patterns)][:10_000]
+    urls = ["http://" + some(rng.choice(".-"), 3, [".com", ".net", ".x"]) + "/" + some(rng.choice("/-"), 4, ["", "/", ".html"]) for _ in range(150)]
+    got = url_rules.verdicts(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), spark.createDataFrame(rules, url_rules.RULES)).collect()
+    compiled = [(re.compile(url_rules.regular_expression(p)), p, v, named) for p, v, named in rules]
+    assert len(got) == len(urls)
+    for row in got:
+        place = row["host"] + row["path"]
+        best = max(((named, len(p), p, v) for x, p, v, named in compiled if x.search(place)), default=(False, 0, None, "allow"))
+        assert (row["rule"], row["verdict"]) == (best[2] if best[0] else None, best[3]), place
+
+
+def test_pages_are_judged_by_the_longest_site_rule(spark, odd):
+    rules = [p.partition("/") for p, _, _ in url_rules.SITE_RULES]
+    got = url_rules.page_verdicts(spark, odd).collect()
+    assert len(got) == corpus_table(spark, odd, "pages").count()
+    for row in got:
+        fitting = [h + "/" + p for h, _, p in rules if ("." + row["host"]).endswith("." + h) and row["path"].startswith("/" + p)]
+        assert row["rule"] == max(fitting, key=len, default=None)
+
+
+def test_a_batch_counts_once_with_each_tokenizer_and_long_blanks_pass(spark, scratch):
+    folder, store = os.environ["TOKENIZER_DIR"], os.path.join(scratch, "totals")
+    changes = spark.createDataFrame(
+        [(None, ("a b " + " " * 1_500_000, "s", "en"))],
+        "before struct<text: string, source: string, lang: string>, after struct<text: string, source: string, lang: string>")
+    for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"):
+        assert token_totals.commit(changes, store, "a", os.path.join(folder, name))
+        assert not token_totals.commit(changes, store, "a", os.path.join(folder, name))
+    assert sorted((r["tokenizer"], r["documents"]) for r in token_totals.totals(spark, store).collect()) == [
+        ("byte_bpe_50k", 1), ("byte_bpe_multi_50k", 1)]
+
+
+def test_a_long_hex_dump_is_scanned_at_once():
+    started = time.monotonic()
+    found = secret_scan.scan(" ".join(f"{i:032x}" for i in range(60_000)))
+    assert len(found["base"]) == 60_000 and not found["tokens"] and time.monotonic() - started < 60
 
 
 def test_token_totals_follow_changes_once(spark, scratch):
