@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tokens that a sketch of frequent tokens keeps.  The error of a count is at most 3.5 / 4096 of all tokens.
+TRACKED = 3000
+
 
 def distinct_estimate(col: str, precision: int = 14) -> Column:
     """Aggregate: the estimated number of distinct non-NULL values of ``col``, 0 without any.
@@ -15,19 +18,30 @@ def distinct_estimate(col: str, precision: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, precision)).cast("double")
 
 
-def heavy_hitters(tokens: DataFrame, by, token: str, share: float = 0.01) -> DataFrame:
-    """Tokens whose count is at least ``share`` of their group's total.
+def token_sketches(tokens: DataFrame, by, token: str) -> DataFrame:
+    """Per group: the exact number of tokens (``total``) and a sketch of the frequent ones.
 
-    Counts are exact (partial aggregation keeps the shuffle to one row per
-    distinct token per task), so ``est_count`` equals the true count and the
-    threshold decides membership exactly.
+    The sketch keeps at most TRACKED tokens whatever the vocabulary, and merges
+    map-side.  Sketches can be stored, say by day, and merged later.
     """
-    counts = tokens.groupBy(*by, token).agg(F.count(F.lit(1)).alias("est_count"))
-    totals = counts.groupBy(*by).agg(F.sum("est_count").alias("_total"))
-    joined = counts.join(totals, list(by))
-    return joined.filter(F.col("est_count") >= F.col("_total") * share).select(
-        *by, token, "est_count", (F.col("est_count") / F.col("_total")).alias("share")
-    )
+    return tokens.groupBy(*by).agg(
+        F.count(token).alias("total"), F.expr(f"approx_top_k_accumulate({token}, {TRACKED})").alias("sketch"))
+
+
+def heavy_hitters(sketches: DataFrame, by, token: str, share: float = 0.01) -> DataFrame:
+    """Tokens whose estimated count is at least ``share`` of their group's total.
+
+    ``sketches`` has rows of :func:`token_sketches`, any number for each group.
+    A count is off by less than 0.1% of the total, so a token within that
+    distance of ``share`` may be in or out; the others are decided rightly.
+    """
+    merged = sketches.groupBy(*by).agg(
+        F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+    most = min(TRACKED, int(2 / share))  # no more tokens than this can reach the share
+    found = merged.select(*by, "total", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("_t"))
+    return found.where(F.col("_t.count") >= F.col("total") * share).select(
+        *by, F.col("_t.item").alias(token), F.col("_t.count").alias("est_count"),
+        (F.col("_t.count") / F.col("total")).alias("share"))
 
 
 def quantiles(df: DataFrame, by, col: str, probs=(0.5, 0.9), accuracy: int = 10000) -> DataFrame:

@@ -197,11 +197,16 @@ def approx_distinct_words_daily(spark: SparkSession, root: str) -> DataFrame:
     return words.groupBy("date", "country").agg(sketches.distinct_estimate("word").alias("distinct_words"))
 
 
+def hashtag_sketches(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Per country and folder date: the number of hashtags and a sketch of the frequent ones, to be merged over days."""
+    t = tagged(spark, root, start, end)
+    tokens = t.select("country", "date", F.explode(dg.nonempty(hashtag_tokens(F.col("hashtags")))).alias("hashtag"))
+    return sketches.token_sketches(tokens, ["country", "date"], "hashtag")
+
+
 def approx_top_hashtags(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Hashtags holding at least ``share`` of their country's hashtag tokens, over all dates."""
-    t = tagged(spark, root)
-    tokens = t.select("country", F.explode(dg.nonempty(hashtag_tokens(F.col("hashtags")))).alias("hashtag"))
-    return sketches.heavy_hitters(tokens, ["country"], "hashtag", share)
+    """Hashtags holding about ``share`` of their country's hashtag tokens or more, over all dates."""
+    return sketches.heavy_hitters(hashtag_sketches(spark, root), ["country"], "hashtag", share)
 
 
 def followers_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,7 @@ from pyspark.sql import types as T
 
 from epipulse.operators.runs import KEY, run_state, status_messages
 from epipulse.sources.sinks import read_partitioned
-from epipulse.streaming.common import (
-    latest_per_key, read_batches, run_available, touched_values, write_batch,
-)
+from epipulse.streaming.common import latest_per_key, merge_batch, read_merged, run_available, touched_values
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()),
@@ -92,7 +90,7 @@ def status_messages_stream(spark: SparkSession, source: str, out: str, checkpoin
 
 def read_run_state(spark: SparkSession, out: str) -> DataFrame:
     """Current run state: the newest stored row of each (date, etl)."""
-    log = read_batches(spark, os.path.join(out, "state_log"), STATE_SCHEMA)
+    log = read_merged(spark, os.path.join(out, "run_states"), STATE_SCHEMA)
     return latest_per_key(log, KEY, STATE_COLUMNS[2:]).select(*STATE_COLUMNS)
 
 
@@ -100,23 +98,23 @@ def run_state_stream(spark: SparkSession, source: str, out: str, checkpoint: str
                      max_files: int | None = None) -> DataFrame:
     """Merge arriving ledger updates into a run-state table keyed by (date, etl).
 
-    Each micro-batch is kept in an update log stored by data date; the keys
-    it touches are folded again from all of their logged updates (a pruned
-    read of their dates) (so updates of one key may arrive
-    in any batch) and stored as that batch's new state rows.  Readers take
-    the newest state per key.  A replayed batch rewrites its own partitions.
+    Each micro-batch is kept in an update log stored by data date; the keys it
+    touches are folded again from all of their logged updates (a pruned read of
+    their dates), so updates of one key may arrive in any batch.  Readers take
+    the newest state per key.  Both logs merge their older batches, so what a
+    batch or a reader opens hardly grows with the number of batches, and a
+    replayed batch changes nothing.
     """
-    updates_log = os.path.join(out, "updates_log")
-    state_log = os.path.join(out, "state_log")
+    updates_log, state_log = os.path.join(out, "run_updates"), os.path.join(out, "run_states")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("log_date", F.col("date")), updates_log, batch_id, by=("log_date",))
+        merge_batch(batch.withColumn("log_date", F.col("date")), updates_log, batch_id, LOG_SCHEMA, by=("log_date",))
         dates = touched_values(batch, F.col("date"))
-        logged = read_batches(spark, updates_log, LOG_SCHEMA, upto=batch_id, by=("log_date",))
+        logged = read_merged(batch.sparkSession, updates_log, LOG_SCHEMA, batch_id + 1)
         touched = batch.select(*KEY).distinct()
         day_updates = logged.filter(F.col("log_date").isin(dates)).select(*UPDATE_SCHEMA.fieldNames())
         folded = run_state(day_updates.join(touched, KEY, "left_semi"))
-        write_batch(folded, state_log, batch_id)
+        merge_batch(folded, state_log, batch_id, STATE_SCHEMA, key=tuple(KEY))
 
     reader = spark.readStream.schema(UPDATE_SCHEMA)
     if max_files:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from epipulse.operators import sketches
 from epipulse.plans import posts, posts_sql
 from tests.oracle import assert_same, duck_rows
 
@@ -75,9 +77,24 @@ def test_approx_distinct_words_within_ten_percent(spark, request, folder):
         assert abs(r["distinct_words"] - e[2]) <= 0.10 * e[2]
 
 
-def test_heavy_hitters_respect_share_bounds(spark, sf001):
-    exact = _exact(sf001, posts_sql.EXACT_HASHTAG_SHARES_SQL, 2)
-    got = {(r["country"], r["hashtag"]): r for r in posts.approx_top_hashtags(spark, sf001).collect()}
+def test_heavy_hitters_of_a_vocabulary_larger_than_the_sketch(spark):
+    """Two days of 60,000 tokens: one in 50 is the frequent one, one in 200 another, the others differ."""
+    n = F.col("id")
+    tokens = spark.range(120_000).select(
+        F.lit("GB").alias("country"), (n % 2).alias("date"),
+        F.when(n % 50 == 0, "often").when(n % 200 == 1, "seldom").otherwise(n.cast("string")).alias("tag"))
+    days = sketches.token_sketches(tokens, ["country", "date"], "tag")
+    found = sketches.heavy_hitters(days, ["country"], "tag").collect()
+    assert [r["tag"] for r in found] == ["often"]
+    assert abs(found[0]["est_count"] - 2400) <= 0.001 * 120_000
+    assert sketches.heavy_hitters(days.limit(0), ["country"], "tag").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_heavy_hitters_respect_share_bounds(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    exact = _exact(root, posts_sql.EXACT_HASHTAG_SHARES_SQL, 2)
+    got = {(r["country"], r["hashtag"]): r for r in posts.approx_top_hashtags(spark, root).collect()}
     for key, (_, _, n, total) in exact.items():
         if n >= 0.012 * total:
             assert key in got

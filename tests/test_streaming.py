@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from epipulse.sources.reports import LAYOUTS, conform_rows
 from epipulse.streaming import posts as post_streams
 from epipulse.streaming import reports as report_streams
 from epipulse.streaming import runs as run_streams
-from epipulse.streaming.common import LINE_SCHEMA
+from epipulse.streaming.common import LINE_SCHEMA, held_in_levels, read_merged
 
 LINE = "{t};'{text}';{c};5;{i};[{tags}]"
 
@@ -157,3 +159,39 @@ def test_replayed_batches_change_nothing(spark, scratch):
     _forget_last_commit(f["ck3"])
     state = run_streams.run_state_stream(spark, f["ulanding"], f["state"], f["ck3"])
     assert sorted(tuple(r) for r in state.collect()) == sorted(tuple(r) for r in run_ops.run_state(updates).collect())
+
+
+def test_run_state_reads_few_files_after_many_batches(spark, scratch):
+    statuses = ["SUBMITTED", "RUNNING", "COMPLETED", "SUBMITTED", "FAILED"]
+    updates = spark.createDataFrame(
+        [(i, f"2020-06-0{1 + i % 2}", 1 + i % 3, statuses[i % 5], float(i)) for i in range(11)],
+        "seq long, date string, etl int, status string, submit_time double",
+    ).select(*[F.col(x.name).cast(x.dataType) if x.name in ("seq", "date", "etl", "status", "submit_time")
+               else F.lit(None).cast(x.dataType).alias(x.name) for x in run_streams.UPDATE_SCHEMA.fields])
+    landing, out, ckpt = (os.path.join(scratch, k) for k in ("landing", "out", "ckpt"))
+    # The later updates land first, so that batches bring older updates, too.
+    rows = updates.collect()
+    for part in (rows[6:], rows[:6]):
+        for row in part:
+            spark.createDataFrame([row], run_streams.UPDATE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        run_streams.run_state_stream(spark, landing, out, ckpt, max_files=1)
+        _forget_last_commit(ckpt)
+    state = run_streams.run_state_stream(spark, landing, out, ckpt, max_files=1)
+    assert sorted(tuple(r) for r in state.collect()) == sorted(tuple(r) for r in run_ops.run_state(updates).collect())
+    levels = (11).bit_length()
+    assert len(read_merged(spark, os.path.join(out, "run_states"), run_streams.STATE_SCHEMA).inputFiles()) <= levels
+    assert len(read_merged(spark, os.path.join(out, "run_updates"), run_streams.LOG_SCHEMA).inputFiles()) <= 2 * levels
+
+
+def test_levels_hold_every_batch_once(spark):
+    """Follows the rule of merging for 50 batches; each level keeps its old rows, as partitions do that get no new ones."""
+    levels, stored = {}, []
+    for batch in range(50):
+        level = (batch + 1 & -(batch + 1)).bit_length() - 1
+        levels.setdefault(level, set()).update(range(batch + 1 - 2 ** level, batch + 1))
+        stored += [(batch + 1, n, b) for n, held in levels.items() for b in held]
+    rows = spark.createDataFrame(stored, "batches int, level int, batch_id long").cache()
+    tests = [(F.col("batches") == n) & held_in_levels(n) for n in (1, 2, 3, 7, 8, 31, 32, 49, 50)]
+    kept = rows.where(reduce(or_, tests)).collect()
+    for n in (1, 2, 3, 7, 8, 31, 32, 49, 50):
+        assert sorted(r["batch_id"] for r in kept if r["batches"] == n) == list(range(n))
