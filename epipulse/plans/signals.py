@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from epipulse.functions.dates import due_at, folder_date, report_date
 from epipulse.operators import cases as case_ops
 from epipulse.operators import digest as digest_ops
+from epipulse.operators import forecast
 from epipulse.operators import signals as ops
 from epipulse.plans.cases import country_daily, country_tables, detail_of, report_lines
 from epipulse.plans.posts import post_counts, post_lines
@@ -198,3 +199,9 @@ def signal_lag_correlation(spark: SparkSession, root: str, max_lag: int = 14) ->
     """
     posts = ops.valid_country(post_counts(spark, root))
     return ops.lag_correlation(case_ops.case_trend(country_daily(spark, root)), posts, max_lag)
+
+
+def case_forecast(spark: SparkSession, root: str, as_of: str = "2021-04-01") -> DataFrame:
+    """Expected new cases per country for the week from ``as_of`` on, from its earlier cases and post counts."""
+    posts = ops.valid_country(post_counts(spark, root))
+    return forecast.forecast_cases(case_ops.case_trend(country_daily(spark, root)), posts, as_of)
