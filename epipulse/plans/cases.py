@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from epipulse.functions.dates import due_at, report_date
 from epipulse.operators import cases as ops
+from epipulse.operators import nearby
 from epipulse.operators.countries import MATCHES, CountryLookups, name_resolution, resolve_column
 from epipulse.sources import tables
 from epipulse.sources.reports import clean_line, conform_rows, report_files
@@ -183,6 +184,16 @@ def map_history(spark: SparkSession, root: str) -> DataFrame:
     return ops.coordinate_totals(case_detail(spark, root))
 
 
+def cases_nearby(spark: SparkSession, root: str, radius_km: float = 500.0) -> DataFrame:
+    """New cases of the past seven days at each reported place and within ``radius_km`` of it.
+
+    The changes per place are stored first, as both the places and their sums come from them.
+    """
+    stored = os.path.join(job_folder(spark, "cases_nearby"), "changes")
+    nearby.place_changes(map_history(spark, root)).write.parquet(stored)
+    return nearby.cases_nearby(spark.read.parquet(stored), radius_km)
+
+
 def late_report_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per report date: files and data lines, and how many landed after the 08:05 UTC load."""
     lines = report_lines(spark, root, landed=True)

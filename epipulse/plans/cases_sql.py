@@ -375,3 +375,28 @@ SELECT country, date, match, rows, confirmed,
        CAST(greatest(coalesce(deaths - lag(deaths) OVER w, 0), 0) AS BIGINT) AS new_deaths,
        confirmed / nullif(sum(confirmed) OVER (PARTITION BY date), 0) AS share
 FROM daily WINDOW w AS (PARTITION BY country, match ORDER BY date)"""
+
+# Places are compared with all others; great-circle distances by the angle between them.
+CASES_NEARBY_SQL = "WITH located AS (" + MAP_HISTORY_SQL + """),
+totals AS (
+  SELECT latitude, longitude, date, CAST(sum(confirmed) AS BIGINT) AS confirmed FROM located
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL
+),
+changes AS (
+  SELECT latitude, longitude, date,
+         greatest(coalesce(confirmed - lag(confirmed) OVER w, 0), 0) AS new_cases
+  FROM totals WINDOW w AS (PARTITION BY latitude, longitude ORDER BY date)
+),
+near AS (
+  SELECT p.latitude, p.longitude, q.latitude AS lat2, q.longitude AS lon2
+  FROM (SELECT DISTINCT latitude, longitude FROM changes) p, (SELECT DISTINCT latitude, longitude FROM changes) q
+  WHERE (p.latitude = q.latitude AND p.longitude = q.longitude) OR 6371 * acos(least(1, greatest(-1,
+    sin(radians(p.latitude::DOUBLE)) * sin(radians(q.latitude::DOUBLE)) + cos(radians(p.latitude::DOUBLE))
+    * cos(radians(q.latitude::DOUBLE)) * cos(radians(p.longitude::DOUBLE - q.longitude::DOUBLE))))) <= 500
+)
+SELECT c.latitude, c.longitude, c.date,
+       CAST(sum(o.new_cases) FILTER (WHERE o.latitude = c.latitude AND o.longitude = c.longitude) AS BIGINT) AS own_7d,
+       count(DISTINCT (o.latitude, o.longitude)) AS places, CAST(sum(o.new_cases) AS BIGINT) AS nearby_7d
+FROM changes c JOIN near n ON n.latitude = c.latitude AND n.longitude = c.longitude
+JOIN changes o ON o.latitude = n.lat2 AND o.longitude = n.lon2 AND o.date BETWEEN c.date - 6 AND c.date
+GROUP BY c.latitude, c.longitude, c.date"""

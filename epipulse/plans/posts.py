@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from epipulse.functions.dates import due_at, folder_date, month_start, week_start
 from epipulse.functions.text import hashtag_tokens, word_tokens
+from epipulse.operators import associations, location, sketches
 from epipulse.operators import digest as dg
-from epipulse.operators import sketches
 from epipulse.operators.signals import valid_country
 from epipulse.session import job_folder
 from epipulse.sources import tables
@@ -52,6 +52,12 @@ def tagged(spark: SparkSession, root: str, start: str | None = None, end: str |
     return keep_tagged(parsed(spark, root, start, end))
 
 
+def parsed_everywhere(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines of both post collectors."""
+    intl = tables.read_table(spark, root, tables.INTL_POST_LINES).select("path", "line_no", "line")
+    return parse_post_lines(post_lines(spark, root).unionByName(intl))
+
+
 def digest_rows(spark: SparkSession, root: str, start: str | None = None,
                 end: str | None = None, k: int = 10) -> DataFrame:
     """Per (country, folder date): post_count, top_words, top_hashtags (the plan only)."""
@@ -253,9 +259,7 @@ def post_language_mix(spark: SparkSession, root: str) -> DataFrame:
     A word belongs to the script of its first letter, whatever digits, signs
     or emoji come before it; words without a letter are ``other``.
     """
-    lines = post_lines(spark, root).unionByName(
-        tables.read_table(spark, root, tables.INTL_POST_LINES).select("path", "line_no", "line"))
-    posts = keep_tagged(parse_post_lines(lines)).withColumn("week_start", week_start(F.col("date")))
+    posts = keep_tagged(parsed_everywhere(spark, root)).withColumn("week_start", week_start(F.col("date")))
     words = posts.select("country", "week_start", F.explode(dg.nonempty(word_tokens(F.col("tweet")))).alias("word"))
     letter = F.regexp_extract("word", r"\p{L}", 0)
     script = reduce(
@@ -264,3 +268,27 @@ def post_language_mix(spark: SparkSession, root: str) -> DataFrame:
     counts = words.groupBy("country", "week_start", script.alias("script")).agg(F.count(F.lit(1)).alias("words"))
     week = Window.partitionBy("country", "week_start")  # at most four rows
     return counts.withColumn("share", F.col("words") / F.sum("words").over(week))
+
+
+def related_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each hashtag, the ``k`` others most often used in the same posts: topics, and further terms to collect."""
+    return associations.related_hashtags(tagged(spark, root), k)
+
+
+def distinctive_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set a country's posts of a month apart from those of the others, from both collectors."""
+    posts = valid_country(keep_tagged(parsed_everywhere(spark, root)), "alpha2")
+    return associations.distinctive_words(posts.withColumn("month", month_start(F.col("date"))), k)
+
+
+def locate_posts(spark: SparkSession, root: str, test_from: str = "2021-01-01") -> DataFrame:
+    """Guess the country of each post that names none.
+
+    The guesses are learned from the posts dated before ``test_from``.  Later
+    posts with a country are guessed as well, to tell how far guesses can be trusted.
+    """
+    posts = parsed_everywhere(spark, root).where(F.col("tweet").isNotNull())
+    known = F.coalesce(F.length("country") == 2, F.lit(False))
+    later = F.coalesce(F.col("date") >= F.lit(test_from).cast("date"), F.lit(False))
+    learned = location.country_clues(posts.where(known & (F.col("date") < F.lit(test_from).cast("date"))))
+    return location.guess_countries(posts.where(~known | later), learned).select("path", "line_no", "date", "country", "guess")

@@ -182,8 +182,11 @@ SELECT u.country,
        u.lines, u.tagged, u.first_date, u.last_date
 FROM usage u"""
 
-POST_LANGUAGE_MIX_SQL = "WITH " + PARSED_CTE.replace(
-    "FROM post_lines", "FROM (SELECT * FROM post_lines UNION ALL SELECT * FROM intl_post_lines)") + """,
+# The same parts over the lines of both post collectors.
+EVERYWHERE_CTE = PARSED_CTE.replace(
+    "FROM post_lines", "FROM (SELECT * FROM post_lines UNION ALL SELECT * FROM intl_post_lines)")
+
+POST_LANGUAGE_MIX_SQL = "WITH " + EVERYWHERE_CTE + """,
 scripts AS (
   SELECT country, CAST(date_trunc('week', date) AS DATE) AS week_start,
          CASE WHEN regexp_matches(letter, '\\p{Latin}') THEN 'latin' WHEN regexp_matches(letter, '\\p{Greek}') THEN 'greek'
@@ -193,3 +196,39 @@ scripts AS (
 SELECT country, week_start, script, count(*) AS words,
        count(*) / CAST(sum(count(*)) OVER (PARTITION BY country, week_start) AS DOUBLE) AS share
 FROM scripts GROUP BY country, week_start, script"""
+
+RELATED_HASHTAGS_SQL = "WITH " + PARSED_CTE + """,
+numbered AS (SELECT row_number() OVER () AS post, hashtags FROM tagged),
+used AS (
+  SELECT DISTINCT post, h.hashtag
+  FROM numbered, unnest(string_split(regexp_replace(hashtags, '^\\[|\\]$|''', '', 'g'), ', ')) AS h(hashtag)
+  WHERE h.hashtag <> ''
+),
+pairs AS (
+  SELECT a.hashtag, b.hashtag AS related, count(*) AS together
+  FROM used a JOIN used b ON a.post = b.post AND a.hashtag <> b.hashtag GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY together DESC, related) AS rank FROM pairs)
+SELECT hashtag, CAST(rank AS INTEGER) AS rank, related, together, CAST(together AS DOUBLE) / n AS share
+FROM ranked JOIN (SELECT hashtag, count(*) AS n FROM used GROUP BY hashtag) USING (hashtag) WHERE rank <= 10"""
+
+DISTINCTIVE_WORDS_SQL = "WITH " + EVERYWHERE_CTE + """,
+seen AS (
+  SELECT country, CAST(date_trunc('month', date) AS DATE) AS month, word, count(*) AS a
+  FROM words WHERE length(country) = 2 GROUP BY ALL
+),
+whole AS (SELECT country, month, CAST(sum(a) AS DOUBLE) AS wa FROM seen GROUP BY ALL),
+months AS (SELECT month, sum(wa) AS w FROM whole GROUP BY ALL),
+both_sides AS (
+  SELECT s.country, s.month, s.word, s.a, CAST(t.n - s.a AS BIGINT) AS b, wa, w - wa AS wb
+  FROM seen s JOIN (SELECT month, word, sum(a) AS n FROM seen GROUP BY ALL) t USING (month, word)
+  JOIN whole USING (country, month) JOIN months USING (month)
+),
+scored AS (
+  SELECT *, round(2 * (a * ln(a / (wa * (a + b) / (wa + wb)))
+                       + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (wb * (a + b) / (wa + wb))) END), 6) AS score
+  FROM both_sides WHERE wb > 0 AND a * wb > b * wa
+)
+SELECT country, month, CAST(rank AS INTEGER) AS rank, word, a AS occurrences, b AS elsewhere, score
+FROM (SELECT *, row_number() OVER (PARTITION BY country, month ORDER BY score DESC, word) AS rank FROM scored)
+WHERE rank <= 10"""

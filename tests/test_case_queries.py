@@ -23,6 +23,7 @@ CASES = [
     ("first_report_dates", cases.first_report_dates, cases_sql.FIRST_REPORT_DATES_SQL),
     ("map_snapshot", cases.map_snapshot, cases_sql.MAP_SNAPSHOT_SQL),
     ("map_history", cases.map_history, cases_sql.MAP_HISTORY_SQL),
+    ("cases_nearby", cases.cases_nearby, cases_sql.CASES_NEARBY_SQL),
     ("late_report_audit", cases.late_report_audit, cases_sql.LATE_REPORT_AUDIT_SQL),
     ("country_name_history", cases.country_name_history, cases_sql.COUNTRY_NAME_HISTORY_SQL),
     ("feed_overlap_daily", cases.feed_overlap_daily, cases_sql.FEED_OVERLAP_DAILY_SQL),

@@ -23,6 +23,8 @@ POSTS = [
     ("late_post_audit", posts.late_post_audit, posts_sql.LATE_POST_AUDIT_SQL),
     ("post_country_quality", posts.post_country_quality, posts_sql.POST_COUNTRY_QUALITY_SQL),
     ("post_language_mix", posts.post_language_mix, posts_sql.POST_LANGUAGE_MIX_SQL),
+    ("related_hashtags", posts.related_hashtags, posts_sql.RELATED_HASHTAGS_SQL),
+    ("distinctive_words", posts.distinctive_words, posts_sql.DISTINCTIVE_WORDS_SQL),
 ]
 
 
