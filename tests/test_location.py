@@ -37,3 +37,24 @@ def test_equal_texts_get_equal_guesses_and_unknown_ones_the_largest_country(spar
     assert sorted(got) == sorted([("tag", "DE"), ("tag", "DE"), ("", "FR"), ("Monde", "FR"), ("你", "FR")])
     nothing = location.country_clues(known.where(F.lit(False)))
     assert location.guess_countries(asked, nothing).count() == 0
+
+
+def test_rare_clues_count_as_much_as_common_ones(spark, monkeypatch):
+    # Made-up posts of three countries.
+    texts = [("guten tag", "['hallo']", "DE"), ("guten abend", "['welt']", "DE"), ("bonjour monde", "['salut']", "FR"), ("god dag", "['hej']", "SE")]
+    known = spark.createDataFrame(texts * 3 + texts[2:3], "tweet string, hashtags string, country string")
+    learned = location.country_clues(known)
+    rows = [(a, b, None) for a, b, _ in texts] + [("abend", "[]", None), ("dag dag", "['hej']", None), ("", "[]", None), ("abend", "[]", None)]
+    asked = spark.createDataFrame(rows, "tweet string, hashtags string, country string")
+    whole = sorted(map(tuple, location.guess_countries(asked, learned).select("tweet", "guess").collect()))
+    assert len(whole) == len(rows) and {guess for _, guess in whole} == {"DE", "FR", "SE"}
+    for held in (1, 7, 20):
+        monkeypatch.setattr(location, "COMMON", held)
+        assert sorted(map(tuple, location.guess_countries(asked, learned).select("tweet", "guess").collect())) == whole
+
+
+def test_votes_of_common_clues_are_not_shuffled(spark, capsys):
+    # Made-up posts of two countries.
+    known = spark.createDataFrame([("guten tag", "[]", "DE"), ("bonjour", "[]", "FR")], "tweet string, hashtags string, country string")
+    location.guess_countries(known, location.country_clues(known)).explain()
+    assert "Exchange" not in capsys.readouterr().out
